@@ -409,3 +409,163 @@ def run_period_overview(spark, root: str) -> DataFrame:
 def run_subscription_dynamics(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return subscription_dynamics(t.charges, t.psp_subscriptions, DATA_START, DATA_END)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views under their names) stating what the jobs return.
+
+_FAILURE_CASE = """CASE WHEN status = 'succeeded' THEN NULL
+      WHEN failure_code IN ('insufficient_funds','card_velocity_exceeded') THEN 'insufficient_funds'
+      WHEN failure_code IN ('card_declined','generic_decline','do_not_honor') THEN 'card_declined'
+      WHEN failure_code IN ('fraudulent','merchant_blacklist','stolen_card','lost_card') THEN 'fraud_block'
+      WHEN failure_code IN ('authentication_required','card_not_supported') THEN 'authentication_required'
+      WHEN failure_code = 'expired_card' THEN 'expired_card'
+      WHEN failure_code IN ('invalid_card_number','invalid_cvc','invalid_expiry_month','invalid_expiry_year')
+        THEN 'invalid_card'
+      WHEN failure_code IN ('processing_error','try_again_later') THEN 'processing_error'
+      ELSE 'technical_error' END"""
+
+DAILY_PAYMENT_METRICS_SQL = f"""
+WITH c AS (
+  SELECT *, CAST(created AS DATE) AS date,
+         lower(json_extract_string(payment_method_details, '$.card.brand')) AS card_brand,
+         status = 'succeeded' AS ok, {_FAILURE_CASE} AS cat
+  FROM charges WHERE amount NOT IN (100, 200))
+SELECT date, card_brand, count(*) AS total_attempts,
+       count(*) FILTER (WHERE ok) AS successful_payments,
+       count(*) FILTER (WHERE NOT ok) AS failed_payments,
+       CAST(coalesce(sum(amount) FILTER (WHERE ok), 0) / 100.0 AS DECIMAL(18,2)) AS gross_revenue_usd,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT ok), 0) / 100.0 AS DECIMAL(18,2)) AS failed_revenue_usd,
+       CAST(coalesce(sum(coalesce(amount_refunded, 0)) FILTER (WHERE ok), 0) / 100.0 AS DECIMAL(18,2))
+         AS refunded_usd,
+       count(*) FILTER (WHERE refunded) AS refund_count,
+       CAST(coalesce(sum(amount - coalesce(amount_refunded, 0)) FILTER (WHERE ok), 0) / 100.0 AS DECIMAL(18,2))
+         AS net_revenue_usd,
+       count(*) FILTER (WHERE NOT ok AND cat = 'insufficient_funds') AS failures_insufficient_funds,
+       count(*) FILTER (WHERE NOT ok AND cat = 'card_declined') AS failures_card_declined,
+       count(*) FILTER (WHERE NOT ok AND cat = 'fraud_block') AS failures_fraud_block,
+       count(*) FILTER (WHERE NOT ok AND cat = 'authentication_required') AS failures_authentication_required,
+       count(*) FILTER (WHERE NOT ok AND cat IN ('expired_card','invalid_card','processing_error','technical_error'))
+         AS failures_technical_error,
+       CAST(0 AS BIGINT) AS failures_other
+FROM c GROUP BY date, card_brand
+"""
+
+CHARGE_FAILURE_CLASSES_SQL = f"""
+SELECT id AS charge_id, status, failure_code, {_FAILURE_CASE} AS failure_category,
+       CASE WHEN status = 'succeeded' THEN NULL
+            WHEN failure_code IN ('insufficient_funds','card_velocity_exceeded','processing_error','try_again_later')
+              THEN 'retry_eligible'
+            WHEN failure_code IN ('card_declined','generic_decline','do_not_honor','expired_card',
+                                  'invalid_card_number','invalid_cvc','invalid_expiry_month','invalid_expiry_year')
+              THEN 'request_new_card'
+            WHEN failure_code IN ('authentication_required','card_not_supported') THEN 'verify_3ds'
+            ELSE 'contact_support' END AS recovery_action,
+       failure_code IN ('fraudulent','merchant_blacklist','stolen_card','lost_card') AS is_fraud_decline,
+       json_extract_string(outcome, '$.type') = 'blocked' AS is_blocked,
+       json_extract_string(outcome, '$.risk_level') AS risk_level,
+       CAST(json_extract(outcome, '$.risk_score') AS INTEGER) AS risk_score,
+       CAST(amount / 100.0 AS DECIMAL(18,2)) AS amount_usd,
+       CAST(coalesce(amount_refunded, 0) / 100.0 AS DECIMAL(18,2)) AS refund_amount_usd,
+       CAST((amount - coalesce(amount_refunded, 0)) / 100.0 AS DECIMAL(18,2)) AS net_revenue_usd,
+       coalesce(amount_refunded, 0) >= amount AS is_fully_refunded,
+       CASE WHEN amount > 0 THEN coalesce(amount_refunded, 0) / amount ELSE 0.0 END AS refund_ratio,
+       coalesce(refunded, false) AS is_refunded, coalesce(disputed, false) AS is_disputed
+FROM charges WHERE amount NOT IN (100, 200)
+"""
+
+INTENT_RECOVERY_SQL = """
+WITH g AS (
+  SELECT CAST(created AS DATE) AS date,
+         lower(json_extract_string(payment_method_details, '$.card.brand')) AS card_brand, payment_intent,
+         count(*) AS n, bool_or(status = 'succeeded') AS ok, bool_or(status <> 'succeeded') AS bad
+  FROM charges WHERE amount NOT IN (100, 200) AND payment_intent IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT date, card_brand, count(*) FILTER (WHERE n > 1) AS intents_with_retry,
+       count(*) FILTER (WHERE ok AND bad) AS intents_recovered
+FROM g GROUP BY date, card_brand
+"""
+
+CHARGE_ATTEMPT_SEQUENCE_SQL = """
+WITH c AS (SELECT * FROM charges WHERE amount NOT IN (100, 200)),
+s AS (
+  SELECT id AS charge_id, payment_intent AS payment_intent_id,
+         CAST(row_number() OVER (PARTITION BY payment_intent ORDER BY created, id) AS INTEGER) AS attempt_number,
+         count(*) OVER (PARTITION BY payment_intent) AS n,
+         CASE WHEN payment_intent IS NULL THEN false
+              ELSE coalesce(bool_or(status = 'succeeded') OVER (PARTITION BY payment_intent), false) END AS ev
+  FROM c)
+SELECT charge_id, payment_intent_id, attempt_number, attempt_number = 1 AS is_first_attempt,
+       attempt_number = n AS is_final_attempt, ev AS intent_eventually_succeeded
+FROM s
+"""
+
+CHARGE_SUBSCRIPTION_ASOF_SQL = """
+WITH c AS (SELECT * FROM charges WHERE amount NOT IN (100, 200)),
+cand AS (
+  SELECT c.id AS charge_id, s.id AS sub_id, s.status AS sub_status, s.created AS sub_created,
+         json_extract_string(s.plan, '$.product') AS product_id,
+         row_number() OVER (PARTITION BY c.id ORDER BY s.created DESC, s.id DESC) AS rn
+  FROM c JOIN psp_subscriptions s ON s.customer = c.customer AND s.created <= c.created + INTERVAL 1 HOUR),
+m AS (SELECT * FROM cand WHERE rn = 1),
+firsts AS (
+  SELECT m.charge_id, m.sub_id,
+         NOT EXISTS (SELECT 1 FROM c c2, c c1
+                     WHERE c1.id = m.charge_id AND c2.customer = c1.customer
+                       AND c2.created >= m.sub_created - INTERVAL 1 HOUR
+                       AND (c2.created < c1.created OR (c2.created = c1.created AND c2.id < c1.id))) AS initial
+  FROM m)
+SELECT c.id AS charge_id, m.sub_id AS stripe_subscription_id, m.sub_status AS stripe_subscription_status,
+       m.sub_created AS subscription_created_at, m.product_id, f.initial AS is_initial_charge,
+       CASE WHEN f.initial THEN 'Initial' ELSE 'Not Initial' END AS charge_type
+FROM c LEFT JOIN m ON m.charge_id = c.id LEFT JOIN firsts f ON f.charge_id = c.id
+"""
+
+TRAILING_CHARGEBACK_RATE_SQL = """
+WITH c AS (
+  SELECT CAST(created AS DATE) AS date, status, disputed,
+         lower(json_extract_string(payment_method_details, '$.card.brand')) AS brand
+  FROM charges WHERE amount NOT IN (100, 200)),
+d AS (
+  SELECT date,
+         count(*) FILTER (WHERE status = 'succeeded' AND brand = 'mastercard') AS mc_ok,
+         count(*) FILTER (WHERE status = 'succeeded' AND brand = 'visa') AS visa_ok,
+         count(*) FILTER (WHERE disputed AND brand = 'mastercard') AS mc_chb,
+         count(*) FILTER (WHERE disputed AND brand = 'visa') AS visa_chb
+  FROM c GROUP BY date),
+w AS (
+  SELECT *, sum(mc_ok) OVER (ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS mc_prev,
+            sum(visa_ok) OVER (ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS visa_prev
+  FROM d)
+SELECT date, CAST(mc_prev AS BIGINT) AS mc_prev_30d_successful, CAST(visa_prev AS BIGINT) AS visa_prev_30d_successful,
+       CASE WHEN mc_prev > 0 THEN mc_chb / mc_prev END AS chb_rate_mastercard,
+       CASE WHEN visa_prev > 0 THEN visa_chb / visa_prev END AS chb_rate_visa
+FROM w
+"""
+
+FAILURE_BREAKDOWN_SQL = f"""
+WITH f AS (
+  SELECT amount, {_FAILURE_CASE} AS failure_category
+  FROM charges
+  WHERE amount NOT IN (100, 200) AND status <> 'succeeded'
+    AND CAST(created AS DATE) BETWEEN DATE '{DATA_START}' AND DATE '{DATA_END}')
+SELECT failure_category, count(*) AS failed_count,
+       CAST(sum(amount) / 100.0 AS DECIMAL(18,2)) AS lost_revenue_usd,
+       CASE failure_category WHEN 'insufficient_funds' THEN 'retry_eligible'
+         WHEN 'processing_error' THEN 'retry_eligible' WHEN 'authentication_required' THEN 'verify_3ds'
+         WHEN 'card_declined' THEN 'request_new_card' WHEN 'expired_card' THEN 'request_new_card'
+         WHEN 'invalid_card' THEN 'request_new_card' ELSE 'contact_support' END AS recovery_action
+FROM f GROUP BY failure_category
+"""
+
+SUBSCRIPTION_DYNAMICS_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS date
+              FROM generate_series(DATE '{DATA_START}', DATE '{DATA_END}', INTERVAL 1 DAY) t(d)),
+n AS (SELECT CAST(created AS DATE) AS date, count(*) AS k FROM charges
+      WHERE status = 'succeeded' AND description = 'Subscription creation' AND amount NOT IN (100, 200)
+      GROUP BY 1),
+x AS (SELECT CAST(canceled_at AS DATE) AS date, count(*) AS k FROM psp_subscriptions
+      WHERE status = 'canceled' AND canceled_at IS NOT NULL GROUP BY 1)
+SELECT days.date, coalesce(n.k, 0) AS new_subscriptions, coalesce(x.k, 0) AS cancelled_subscriptions,
+       coalesce(n.k, 0) - coalesce(x.k, 0) AS net_subscriptions
+FROM days LEFT JOIN n USING (date) LEFT JOIN x USING (date)
+"""
