@@ -1,66 +1,75 @@
-"""Temporal joins: interval, nearest, as-of and band.
-
-The four differ in direction, bounds and cardinality, so each has its own operator. All are equi-joins
-on an entity key with a time condition; none enumerates all pairs of a key when a one-pass window
-formulation exists (as-of), and the pair-producing ones (interval, band, nearest) bound the pairs by
-the time window on both sides of the condition.
+"""Temporal joins: interval, band (nearest) and as-of.
+
+All are equi-joins on an entity key with a time condition. A hot key (one customer or profile holding
+a large share of rows) must not turn into one task that compares all of its rows pairwise, so the
+pair-producing joins add a time bucket to the equi-key: the right side is keyed by the bucket of its
+time, and each left row is repeated once for every bucket its window touches (two or three). Every
+candidate pair then meets in exactly one (key, bucket) task, and a task holds one key's rows of one
+window's width. The as-of join builds no pairs at all: both sides are stacked and the last right row
+is carried forward.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import carry_last
 
 
-def interval_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], start: str, ts: str,
-                  length: str, how: str = "left") -> DataFrame:
-    """Rows of ``right`` whose ``ts`` lies in ``[left.start, left.start + length)``, per key.
-
-    ``length`` is an interval literal such as ``"1 day"``. Keys are qualified column pairs.
-    """
-    cond = [left[a] == right[b] for a, b in on]
-    cond.append(right[ts] >= left[start])
-    cond.append(right[ts] < left[start] + F.expr(f"INTERVAL {length}"))
-    return left.join(right, cond, how)
-
-
-def band_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lts: str, rts: str,
-              radius_seconds: int, how: str = "left") -> DataFrame:
-    """All pairs of the same key whose times are within ``radius_seconds`` of each other, ends included."""
-    cond = [left[a] == right[b] for a, b in on]
-    cond.append(right[rts] >= left[lts] - F.expr(f"INTERVAL {radius_seconds} SECONDS"))
-    cond.append(right[rts] <= left[lts] + F.expr(f"INTERVAL {radius_seconds} SECONDS"))
-    return left.join(right, cond, how)
-
-
 def seconds_between(a: Column, b: Column) -> Column:
     """Signed fractional seconds ``b - a`` of two timestamps."""
     return (F.unix_micros(b) - F.unix_micros(a)) / F.lit(1_000_000.0)
 
 
-def nearest_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, lts: str, rts: str,
-                 left_id: str, right_id: str, tolerance_seconds: float) -> DataFrame:
-    """Per left row, the right row of the same key closest in time, strictly within the tolerance.
+def _bucket(ts: Column, width_s: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(width_s * 1_000_000)).cast("bigint")
+
 
-    Inner: left rows without a candidate are absent. Ties go to the least right id. The range
-    condition bounds candidates to the tolerance window before the rank.
+def window_pairs(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lts: str, rts: str,
+                 before_s: float, after_s: float) -> DataFrame:
+    """Pairs of the same key with ``left.lts - before_s <= right.rts <= left.lts + after_s``.
+
+    Keys and times are given as column names of ``left`` and ``right``; the result carries the left
+    columns, then the right columns, so the two sides must not share column names. Inner: a left
+    row without a partner is absent (left-join the pairs back on a left id to keep it). The exact bound (strict or inclusive) is left to the caller's filter on the
+    returned pairs; this join returns every pair within the closed window.
+    """
+    width = max(int(before_s + after_s), 1)
+    lo = F.col(lts) - F.make_dt_interval(secs=F.lit(before_s))
+    hi = F.col(lts) + F.make_dt_interval(secs=F.lit(after_s))
+    lb = left.withColumn("_wb", F.explode(F.sequence(_bucket(lo, width), _bucket(hi, width))))
+    rb = right.withColumn("_wb", _bucket(F.col(rts), width))
+    cond = [lb[a] == rb[b] for a, b in on]
+    cond += [lb["_wb"] == rb["_wb"], rb[rts] >= lb[lts] - F.make_dt_interval(secs=F.lit(before_s)),
+             rb[rts] <= lb[lts] + F.make_dt_interval(secs=F.lit(after_s))]
+    return lb.join(rb, cond, "inner").drop(lb["_wb"]).drop(rb["_wb"])
+
+
+def interval_pairs(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], start: str, ts: str,
+                   length_s: int) -> DataFrame:
+    """Inner pairs with ``right.ts`` in ``[left.start, left.start + length_s)``."""
+    pairs = window_pairs(left, right, on, start, ts, 0, length_s)
+    return pairs.filter(F.col(ts) < F.col(start) + F.make_dt_interval(secs=F.lit(length_s)))
+
+
+def nearest_pairs(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], lts: str, rts: str,
+                  left_id: str, order_tail: Sequence[str], radius_s: float, strict: bool = True,
+                  gap: str = "gap_seconds") -> DataFrame:
+    """Per left row, the right row of the same key closest in time within ``radius_s``.
+
+    Inner: left rows without a candidate are absent. Ties go to the least ``order_tail`` columns. The
+    choice is a partial aggregation (``min`` of a struct), so a left row with many candidates is
+    reduced map-side.
     """
-    l, r = left.alias("l"), right.alias("r")
-    tol = F.expr(f"INTERVAL {int(tolerance_seconds * 1_000_000)} MICROSECONDS")
-    pairs = l.join(
-        r,
-        (F.col(f"l.{left_key}") == F.col(f"r.{right_key}"))
-        & (F.col(f"r.{rts}") > F.col(f"l.{lts}") - tol)
-        & (F.col(f"r.{rts}") < F.col(f"l.{lts}") + tol),
-        "inner",
-    ).withColumn("gap_seconds", F.abs(seconds_between(F.col(f"l.{lts}"), F.col(f"r.{rts}"))))
-    pairs = pairs.filter(F.col("gap_seconds") < tolerance_seconds)
-    w = Window.partitionBy(F.col(f"l.{left_id}")).orderBy(F.col("gap_seconds").asc(), F.col(f"r.{right_id}").asc())
-    return pairs.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    pairs = window_pairs(left, right, on, lts, rts, radius_s, radius_s)
+    pairs = pairs.withColumn(gap, F.abs(seconds_between(F.col(lts), F.col(rts))))
+    pairs = pairs.filter(F.col(gap) < radius_s if strict else F.col(gap) <= radius_s)
+    keep = [c for c in pairs.columns if c not in (left_id, gap, *order_tail)]
+    best = pairs.groupBy(left_id).agg(F.min(F.struct(gap, *order_tail, *keep)).alias("_b"))
+    return best.select(left_id, "_b.*")
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, lts: str, rts: str, right_tiebreak: str,
@@ -69,10 +78,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, lts: str, rts: str, ri
     """Per left row, the latest right row of the same key with ``rts <= lts + grace``.
 
     No lower bound; left join (``out`` is NULL without a candidate). Among right rows with the same
-    time the greatest ``right_tiebreak`` wins. ``left_id`` must be unique on the left. Both sides are stacked in one frame ordered by the
-    comparison time, with right rows first on ties, and the last right row is carried forward; no pairs
-    are built. The carry is bucketed by ``bucket`` of the comparison time so a hot key spreads over
-    many tasks. ``out`` is a struct of ``right_cols`` (default: all right columns).
+    time the greatest ``right_tiebreak`` wins. ``left_id`` must be unique on the left. Both sides are
+    stacked in one frame ordered by the comparison time, with right rows first on ties, and the last
+    right row is carried forward; no pairs are built. The carry is bucketed by ``bucket`` of the
+    comparison time so a hot key spreads over many tasks. ``out`` is a struct of ``right_cols``
+    (default: all right columns).
     """
     right_cols = list(right_cols or right.columns)
     grace = F.expr(f"INTERVAL {grace_seconds} SECONDS")

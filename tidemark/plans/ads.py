@@ -237,3 +237,91 @@ def run_compare_action_aliases(spark, root: str) -> DataFrame:
 
 def run_distinct_campaign_names(spark, root: str) -> DataFrame:
     return distinct_values(Tables(spark, root).ad_insights, "campaign_name", 100)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views under their names).
+
+def _duck_sum(arr: str, typ: str) -> str:
+    return (f"coalesce(list_sum(list_transform(list_filter({arr}, lambda a: a.action_type = '{typ}'), "
+            f"lambda a: coalesce(TRY_CAST(a.value AS DOUBLE), 0.0))), 0.0)")
+
+
+def _duck_first(arr: str, types: tuple[str, ...] | None) -> str:
+    if types is None:
+        return f"TRY_CAST({arr}[1].value AS DOUBLE)"
+    inlist = ", ".join(f"'{t}'" for t in types)
+    return f"TRY_CAST(list_filter({arr}, lambda a: a.action_type IN ({inlist}))[1].value AS DOUBLE)"
+
+
+AD_ACTION_SUMS_SQL = f"""
+SELECT ad_id, CAST(date_start AS DATE) AS date,
+       {_duck_sum('actions', PURCHASE)} AS purchases, {_duck_sum('actions', LEAD)} AS leads,
+       {_duck_sum('actions', REGISTRATION)} AS registrations, {_duck_sum('actions', VIDEO_VIEW)} AS video_3_sec_plays,
+       {_duck_sum('video_15_sec_watched_actions', VIDEO_VIEW)} AS thru_plays,
+       {_duck_first('cost_per_action_type', COST_PURCHASE_TYPES)} AS cost_per_purchase,
+       {_duck_first('cost_per_action_type', COST_LEAD_TYPES)} AS cost_per_lead,
+       {_duck_first('cost_per_action_type', COST_REGISTRATION_TYPES)} AS cost_per_registration,
+       {_duck_first('cost_per_thruplay', None)} AS cost_per_thruplay
+FROM ad_insights WHERE date_start IS NOT NULL
+"""
+
+AD_DAILY_STATS_SQL = f"""
+SELECT CAST(date_start AS DATE) AS date, campaign_id AS facebook_campaign_id, adset_id AS facebook_adset_id,
+       ad_id AS facebook_ad_id, campaign_name, adset_name, ad_name,
+       CAST(coalesce(sum(TRY_CAST(spend AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS spend_usd,
+       coalesce(sum(TRY_CAST(impressions AS BIGINT)), 0) AS impressions,
+       coalesce(sum(TRY_CAST(clicks AS BIGINT)), 0) AS clicks,
+       coalesce(sum(TRY_CAST(unique_clicks AS BIGINT)), 0) AS unique_clicks,
+       sum({_duck_sum('actions', VIDEO_VIEW)}) AS video_3_sec_plays,
+       sum({_duck_sum('video_15_sec_watched_actions', VIDEO_VIEW)}) AS thru_plays,
+       sum({_duck_sum('actions', REGISTRATION)}) AS fb_registrations,
+       sum({_duck_sum('actions', PURCHASE)}) AS fb_purchases,
+       sum({_duck_sum('actions', LEAD)}) AS fb_leads
+FROM ad_insights WHERE date_start IS NOT NULL AND ad_id IS NOT NULL
+GROUP BY ALL
+"""
+
+ACTION_TOTALS_SQL = """
+SELECT a.action_type, count(*) AS occurrences, sum(TRY_CAST(a.value AS DOUBLE)) AS total_value
+FROM (SELECT unnest(actions) AS a FROM ad_insights) GROUP BY a.action_type
+"""
+
+TOP_ACTION_TYPES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_value DESC NULLS LAST, action_type) AS INTEGER) AS rank, *
+FROM ({ACTION_TOTALS_SQL}) QUALIFY rank <= 10
+"""
+
+ACTION_BREAKDOWN_SQL = """
+WITH e AS (SELECT ad_id, date_start, unnest(actions) AS a FROM ad_insights)
+SELECT ad_id, date_start, sum(TRY_CAST(a.value AS DOUBLE)) AS total_value,
+       string_agg(a.action_type || '=' || a.value, ', ' ORDER BY a.action_type, a.value) AS breakdown
+FROM e WHERE a.action_type LIKE '%purchase%' GROUP BY ad_id, date_start
+"""
+
+AD_NAME_VARIANTS_SQL = """
+SELECT ad_id, count(DISTINCT ad_name) AS name_count, list_sort(list(DISTINCT ad_name)) AS names
+FROM ad_insights WHERE ad_name IS NOT NULL GROUP BY ad_id HAVING count(DISTINCT ad_name) >= 2
+"""
+
+AD_FAMILY_TOTALS_SQL = """
+SELECT date_start, count(*) AS rows, coalesce(sum(TRY_CAST(impressions AS BIGINT)), 0) AS impressions,
+       CAST(coalesce(sum(TRY_CAST(spend AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS spend_usd
+FROM ad_insights
+WHERE date_start IS NOT NULL AND (lower(ad_name) LIKE 'ugc\\_%' ESCAPE '\\' OR lower(ad_name) LIKE '%ugc%')
+GROUP BY date_start
+"""
+
+COMPARE_ACTION_ALIASES_SQL = """
+WITH fam(family, action_type, is_first) AS (VALUES
+  ('purchase', 'purchase', true), ('purchase', 'omni_purchase', false),
+  ('purchase', 'offsite_conversion.fb_pixel_purchase', false),
+  ('lead', 'lead', true), ('lead', 'offsite_conversion.fb_pixel_lead', false),
+  ('registration', 'complete_registration', true), ('registration', 'omni_complete_registration', false),
+  ('registration', 'offsite_conversion.fb_pixel_complete_registration', false)),
+e AS (SELECT CAST(date_start AS DATE) AS date, unnest(actions) AS a FROM ad_insights WHERE date_start IS NOT NULL),
+s AS (SELECT e.date, fam.family, fam.action_type, fam.is_first, sum(TRY_CAST(e.a.value AS DOUBLE)) AS alias_value
+      FROM e JOIN fam ON e.a.action_type = fam.action_type GROUP BY ALL)
+SELECT date, family, action_type, alias_value,
+       coalesce(max(CASE WHEN is_first THEN alias_value END) OVER (PARTITION BY date, family), 0.0) AS counted_value
+FROM s
+"""
