@@ -24,3 +24,46 @@ def write_mart(df: DataFrame, name: str, partition_by: Sequence[str] = (), path:
     w.parquet(target)
     back = spark.read.schema(df.schema).parquet(target)
     return back.select(*df.columns)
+
+
+def _versions(spark, path: str) -> list[int]:
+    """Committed versions of a keyed table: ``v=N`` folders that hold a ``_SUCCESS`` marker."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_keyed(spark, path: str, schema) -> DataFrame | None:
+    """The latest committed version of a keyed table, or None when nothing is committed yet."""
+    vs = _versions(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/v={vs[-1]}") if vs else None
+
+
+def upsert_keyed(batch: DataFrame, path: str, keys: Sequence[str], order: str = "line_id",
+                 version: int | None = None) -> DataFrame:
+    """Upsert ``batch`` into the keyed table at ``path`` and return the new version.
+
+    Per key the row with the greatest ``order`` wins, whole. The merge is ``max`` per key, so it is
+    commutative and idempotent: loading the same rows again, or in another order, gives the same table.
+    Each upsert writes a new ``v=N`` folder and the version counts only once Spark's commit has written
+    its ``_SUCCESS`` marker, so a failed write leaves the previous version current.
+    """
+    from tidemark.sources.tap import latest_per_key
+
+    spark = batch.sparkSession
+    vs = _versions(spark, path)
+    prior = [v for v in vs if version is None or v < version]
+    stored = spark.read.schema(batch.schema).parquet(f"{path}/v={prior[-1]}") if prior else None
+    merged = batch if stored is None else stored.unionByName(batch)
+    n = version if version is not None else (vs[-1] + 1 if vs else 0)
+    latest_per_key(merged, list(keys), order).write.mode("overwrite").parquet(f"{path}/v={n}")
+    return spark.read.schema(batch.schema).parquet(f"{path}/v={n}").select(*batch.columns)
