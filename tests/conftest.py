@@ -16,7 +16,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tidemark-test-")
-    s = build_session("local[4]", 8, extra={"spark.checkpoint.dir": ckpt})
+    s = build_session("local[4]", 8, extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

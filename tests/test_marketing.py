@@ -44,7 +44,9 @@ def test_url_param_takes_first_occurrence_undecoded(spark):
 
 @pytest.fixture(scope="module")
 def attribution(spark, tables_dir):
-    return marketing.attribution_of(Tables(spark, tables_dir)).cache()
+    df = marketing.attribution_of(Tables(spark, tables_dir)).cache()
+    yield df
+    df.unpersist()
 
 
 def test_attribution_covers_production_sessions_and_credits_once(spark, tables_dir, attribution):
