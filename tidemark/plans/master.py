@@ -18,6 +18,7 @@ from tidemark.plans.funnels import first_session_per_profile, funnel_conversions
 from tidemark.plans.payments import attempt_sequence, charge_facts, intent_groups, match_subscriptions, \
     payment_metrics
 from tidemark.sources import tap
+from tidemark.sources.sinks import write_mart
 from tidemark.sources.tables import Tables
 
 
@@ -30,9 +31,15 @@ def _first_funnel_profile(ff_subs: DataFrame) -> DataFrame:
 
 
 def master_rows(charges: DataFrame, psp_subs: DataFrame, ff_subs: DataFrame, sessions: DataFrame,
-                funnels: DataFrame, intents: DataFrame, products: DataFrame) -> DataFrame:
-    """Enriched charge rows with all working columns (the mart selects from these)."""
-    facts = attempt_sequence(charge_facts(charges))
+                funnels: DataFrame, intents: DataFrame, products: DataFrame, with_attempts: bool = True) -> DataFrame:
+    """Enriched charge rows with all working columns (the mart selects from these).
+
+    ``with_attempts`` adds each charge's place in its intent's retries; reports that only group
+    charges leave it out and skip that window.
+    """
+    facts = charge_facts(charges)
+    if with_attempts:
+        facts = attempt_sequence(facts)
     m = match_subscriptions(facts, psp_subs)
     it = intents.select(F.col("id").alias("_pi_id"), F.col("status").alias("intent_status"),
                         F.col("cancellation_reason").alias("intent_cancellation_reason"))
@@ -159,7 +166,12 @@ def revenue_consistency(master: DataFrame, conversions: DataFrame, daily: DataFr
 def _rows(t: Tables) -> DataFrame:
     lines = t.tap_messages
     return master_rows(t.charges, t.psp_subscriptions, t.funnel_subscriptions, t.funnel_sessions, t.funnels,
-                       tap.payment_intents(lines), tap.products(lines))
+                       tap.payment_intents(lines), tap.products(lines), with_attempts=False)
+
+
+# Columns of the enriched rows that the daily report and the consistency check read.
+_REPORT_COLUMNS = PAYMENTS_DAILY_DIMS + ["status", "amount", "amount_refunded", "refunded", "failure_category",
+                                         "payment_intent", "amount_usd"]
 
 
 def run_master_charges(spark, root: str) -> DataFrame:
@@ -176,7 +188,8 @@ def run_payments_daily(spark, root: str) -> DataFrame:
 def run_revenue_consistency(spark, root: str, as_of: str | None = None) -> DataFrame:
     """The check over the thirty days ending ``as_of`` (default: the latest charge date)."""
     t = Tables(spark, root)
-    rows = _rows(t)
+    # Both the master side and the daily report read these rows: written once, read twice.
+    rows = write_mart(_rows(t).select(*_REPORT_COLUMNS), "payment_rows")
     if as_of is None:
         as_of = t.charges.agg(F.max(F.to_date("created")).cast("string")).first()[0] or "1970-01-01"
     master = rows.select("date", "status", "amount_usd")
