@@ -170,7 +170,7 @@ def _rows(t: Tables) -> DataFrame:
 
 
 # Columns of the enriched rows that the daily report and the consistency check read.
-_REPORT_COLUMNS = PAYMENTS_DAILY_DIMS + ["status", "amount", "amount_refunded", "refunded", "failure_category",
+REPORT_COLUMNS = PAYMENTS_DAILY_DIMS + ["status", "amount", "amount_refunded", "refunded", "failure_category",
                                          "payment_intent", "amount_usd"]
 
 
@@ -189,7 +189,7 @@ def run_revenue_consistency(spark, root: str, as_of: str | None = None) -> DataF
     """The check over the thirty days ending ``as_of`` (default: the latest charge date)."""
     t = Tables(spark, root)
     # Both the master side and the daily report read these rows: written once, read twice.
-    rows = write_mart(_rows(t).select(*_REPORT_COLUMNS), "payment_rows")
+    rows = write_mart(_rows(t).select(*REPORT_COLUMNS), "payment_rows")
     if as_of is None:
         as_of = t.charges.agg(F.max(F.to_date("created")).cast("string")).first()[0] or "1970-01-01"
     master = rows.select("date", "status", "amount_usd")
