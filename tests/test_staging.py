@@ -99,3 +99,13 @@ def test_restate_job_over_unchanged_source_keeps_every_row(spark, tables_dir):
 def test_feed_agreement_runs_to_one_row(spark, tables_dir):
     (r,) = staging.run_feed_agreement(spark, tables_dir).collect()
     assert r.shared_days == r.old_days == r.new_days
+
+
+def test_statistics_row_ids_follow_date_then_ad(spark, tables_dir):
+    out = staging.stage_ad_statistics(Tables(spark, tables_dir).ad_insights, AS_OF)
+    rows = [(r.date, r.facebook_ad_id) for r in out.orderBy("id").select("date", "facebook_ad_id").collect()]
+
+    def key(x):
+        d, a = x
+        return (d is not None, d or 0, a is not None, a or "")
+    assert rows == sorted(rows, key=key)

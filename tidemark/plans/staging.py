@@ -114,8 +114,9 @@ def stage_ad_statistics(insights: DataFrame, as_of: Column | str | None = None)
     """
     ts = _as_of(as_of)
     rows = with_action_sums(insights.filter(F.col("date_start").isNotNull())).withColumn("date", ad_date())
-    rows = global_row_number(rows, [F.col("date"), F.col("ad_id"), F.col("date_start")], F.col("date"),
-                             out="id_num")
+    # Buckets of (date, ad id prefix) follow the numbering order and split a day that holds most rows.
+    bucket = F.struct(F.col("date"), F.substring("ad_id", 1, ID_BUCKET_CHARS))
+    rows = global_row_number(rows, [F.col("date"), F.col("ad_id"), F.col("date_start")], bucket, out="id_num")
     imps = F.coalesce(integer("impressions"), F.lit(0)).cast("bigint")
     plays = F.col("video_3_sec_plays")
     return rows.select(
