@@ -14,6 +14,7 @@ import re
 import sys
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 # Unicode White_Space, the ``\s`` of the tokenizer files' patterns.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -42,14 +43,21 @@ def little_endian(ids: list[int]) -> bytes:
 
 
 class PieceIds(dict):
-    """piece -> its ids as little-endian unsigned 32-bit integers; a miss is encoded and, if short, kept."""
+    """piece -> its ids as little-endian unsigned 32-bit integers; a miss is encoded and, if short, kept.
+
+    Marks after a letter are pre-tokens of their own, so ``word,`` is put together from ``word`` and ``,``.
+    """
 
     def __init__(self, encoder: "TextEncoder"):
         super().__init__()
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = little_endian(self.encoder.piece_ids(piece))
+        word = piece.rstrip(punctuation)
+        if len(word) != len(piece) and word[-1:].isalpha() and word[-1] <= "\xff":
+            ids = self[word] + self[piece[len(word):]]
+        else:
+            ids = little_endian(self.encoder.piece_ids(piece))
         if len(piece) <= CACHED_PIECE_CHARS:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -73,7 +81,6 @@ class TextEncoder:
         self.kind = self._kind(spec)
         self.alphabet = _byte_alphabet()
         self.tokenize = self.tokenizer.model.tokenize
-        self.marks: dict[str, list[int]] = {}
         self.cache = PieceIds(self)
         self.find_pieces = re.compile(BYTE_LEVEL_PIECES).findall
 
@@ -96,18 +103,11 @@ class TextEncoder:
         spelled = word if word.isascii() else "".join(map(self.alphabet.__getitem__, word.encode()))
         return [t.id for t in self.tokenize(self.alphabet[32] + spelled if blank else spelled)]
 
-    def _mark_ids(self, mark: str) -> list[int]:
-        if mark not in self.marks:
-            self.marks[mark] = self._word_ids(mark)
-        return self.marks[mark]
-
     def piece_ids(self, piece: str) -> list[int]:
-        """Ids of one white-space piece. Latin-1 words, with or without a closing mark, skip the pattern match."""
+        """Ids of one white-space piece. Latin-1 words skip the library's pattern match."""
         word = piece[1:] if piece[0] == " " else piece
-        body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",", ";", ":", "!", "?") else (word, "")
-        if body.isalpha() and (body.isascii() or max(body) <= "\xff"):
-            ids = self._word_ids(body.lower()) if self.kind == "lower_words" else self._word_ids(body, piece[:-len(word)])
-            return ids + self._mark_ids(mark) if mark else ids
+        if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
+            return self._word_ids(word.lower()) if self.kind == "lower_words" else self._word_ids(word, piece[:-len(word)])
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def pieces(self, text: str) -> list[str] | None:
