@@ -42,8 +42,9 @@ def frequent_pieces(docs: DataFrame, text: str = "text", size: int = FREQUENT_PI
                          F.explode(F.regexp_extract_all(F.col(text), F.lit(BYTE_LEVEL_PIECES), F.lit(0))).alias("piece"))
     sketches = pieces.filter("length(piece) <= 40").groupBy("grp").agg(
         F.expr(f"approx_top_k_accumulate(piece, {TRACKED_PIECES})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PIECES}), {size})").alias("top"))
-    return [r["item"] for r in top.first()["top"] or []]
+    top = sketches.groupBy((F.col("grp") >= 0).alias("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PIECES}), {size})").alias("top"))
+    found = top.first()  # None if there is no piece at all
+    return [r["item"] for r in found["top"]] if found else []
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "n_tokens") -> DataFrame:

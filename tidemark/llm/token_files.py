@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     def blocks(batches):
         encoder, shard = text_encoder(tokenizer), TaskContext.get().partitionId()
         bits = max(1, max(encoder.vocabulary_size - 1, end_id).bit_length())
-        number, start, held, keys, lengths = 0, 0, [], [], []
+        number, start, filled, held, keys, lengths = 0, 0, 0, [], [], []
 
         def block() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(held), "<u4")
@@ -70,9 +70,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
         for batch in batches:
             for doc, value in zip(batch["key"].array, batch["text"]):
                 ids = encoder.encode(value) + closing
-                if held and sum(lengths) + len(ids) // 4 > block_ids:
+                if held and filled + len(ids) // 4 > block_ids:
                     yield block()
-                    number, start, held, keys, lengths = number + 1, start + sum(lengths), [], [], []
+                    number, start, filled, held, keys, lengths = number + 1, start + filled, 0, [], [], []
+                filled += len(ids) // 4
                 held.append(ids)
                 keys.append(None if pd.isna(doc) else int(doc))
                 lengths.append(len(ids) // 4)
@@ -102,7 +103,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack_ids(r.packed, r.bits, 0, r.n_ids).tobytes()
                 ends = np.cumsum(np.asarray(r.lengths, np.int64))
                 starts = ends - np.asarray(r.lengths, np.int64)
-                yield pd.DataFrame({"doc_id": pd.array([None if k is None or k != k else int(k) for k in r.doc_ids], "Int64"),
+                yield pd.DataFrame({"doc_id": pd.array(r.doc_ids, "Int64"),
                                     "shard": r.shard, "local_start": starts + r.start,
                                     "ids": [ids[4 * a:4 * b] for a, b in zip(starts, ends)]})
 
