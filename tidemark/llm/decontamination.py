@@ -29,10 +29,10 @@ def template_words(text: Column, values: bool = False) -> Column:
     A capitalised word counts as a name unless it begins a sentence.
     """
     value = "$1" if values else ""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(\p{Lu}\p{L}*)", f" {NAME}{value} ")
-    plain = F.regexp_replace(F.lower(named), r"(?<=\p{N})[.,](?=\p{N})", "")
-    numbered = F.regexp_replace(plain, r"(\p{N}+)", f" {NUMBER}{value} ")
-    measured = F.regexp_replace(numbered, rf"(?<={NUMBER}[\p{{N}}]{{0,20}} {{1,2}})({UNITS})(?!\p{{L}})", f" {UNIT}{value} ")
+    named = F.lower(F.regexp_replace(text, r"(\p{Lu}(?<=[\p{Ll}\p{N},;:] .)\p{L}*)", f" {NAME}{value} "))
+    plain = F.regexp_replace(named, r"(\p{N})[.,](?=\p{N})", "$1") if values else named
+    numbered = F.regexp_replace(plain, r"(\p{N}+(?:[.,]\p{N}+)*)", f" {NUMBER}{value} ")
+    measured = F.regexp_replace(numbered, rf"{NUMBER}(\p{{N}}*) +({UNITS})(?!\p{{L}})", f"{NUMBER}$1 {UNIT}{'$2' if values else ''} ")
     return F.array_remove(F.split(measured, rf"[^\p{{L}}\p{{N}}%°$€£{NAME}{NUMBER}{UNIT}]+"), "")
 
 

@@ -66,8 +66,8 @@ def with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
     own = F.struct(F.col("range").alias("range"), F.lit(0).alias("guest"))
     extra = F.struct(F.col("into").alias("range"), F.when(F.col("wraps"), 2).otherwise(1).alias("guest"))
     spots = F.when(F.col("into").isNull(), F.array(own)).otherwise(F.array(own, extra))
-    placed = rows.join(F.broadcast(guests), "place", "left").select("key", "place", "text", F.explode(spots).alias("spot"))
-    window = Window.partitionBy("spot.range").orderBy("spot.guest", "place")
+    placed = rows.join(F.broadcast(guests), "place", "left").select("key", "place", "text", F.inline(spots))
+    window = Window.partitionBy("range").orderBy("guest", "place")
     return placed.withColumn("next_text", F.lead("text").over(window)), window
 
 
@@ -76,7 +76,7 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     rows, window = with_next(docs, key, text)
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - int(floor(length(text) / 4)))"), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
-    sketched = rows.withColumn("sketch", text_sketch(F.col("text"))).withColumn("next_sketch", F.lead("sketch").over(window)).filter("spot.guest = 0")
+    sketched = rows.withColumn("sketch", text_sketch(F.col("text"))).withColumn("next_sketch", F.lead("sketch").over(window)).filter("guest = 0")
     edits = sketched.withColumn("edited", edited).withColumn("edited_sketch", text_sketch(F.col("edited")))
     return edits.select(F.col("key").alias(key), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                         fingerprint(F.col("sketch")).alias("fingerprint"), fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
