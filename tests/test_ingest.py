@@ -128,3 +128,33 @@ def test_stream_resumes_to_single_batch_state(spark, sf_dir):
     q.awaitTermination()
     again = tap_stream.state(spark, state)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def _log(spark, *lines):
+    return spark.createDataFrame([(i, "made-up.jsonl", x) for i, x in enumerate(lines)], "line_id long, file_name string, line string")
+
+
+def test_only_lines_with_exactly_one_object_parse(spark):
+    # Made-up log lines, several of them deliberately broken.
+    good = ['{"type":"RECORD","stream":"s","record":{"id":"a\\\\ud83d"}}', '{"type":"SCHEMA","stream":"s","key_properties":"id"}',
+            ' {"type":"STATE"} ', '{"type":"RECORD","stream":"s","record":{"id":"\\ud83d"}}', '{"type":"RECORD","stream":"s","record":{"id":1,"id":2}}', '{}']
+    bad = ['{"type":"STATE"} tail', '{"type":"STATE"}{"type":"STATE"}', '{"type":"STATE"},{"type":"STATE"}', "{'type':'STATE'}", "[]", "1", '{"type":', "null"]
+    lines = _log(spark, *good, *bad)
+    assert {r["line"] for r in tap.rejects(lines).collect()} == set(bad)
+    assert [json.loads(r["record"])["id"] for r in tap.records(lines).orderBy("line_id").collect()] == ["a\\ud83d", "?", 2]
+
+
+def test_copies_are_equal_as_json(spark):
+    record = '{"type":"RECORD","stream":"s","record":%s}'
+    lines = _log(spark, *(record % r for r in ('{"id":"a","n":{"x":1,"y":2}}', '{"n":{"y":2,"x":1},"id":"a"}', '{"id":"b","n":1}', '{"id":"b","n":"1"}')))
+    assert {r["record_key"]: r["identical_copies"] for r in tap.duplicate_stream_records(lines).collect()} == {"a": True, "b": False}
+
+
+def test_declared_key_holds_in_later_batches(spark, tmp_path):
+    first = '{"type":"SCHEMA","stream":"s","key_properties":["code"]}'
+    record = '{"type":"RECORD","stream":"s","record":{"code":"k","id":"%s"}}'
+    batches = [_log(spark, first), _log(spark, "", record % 1, record % 2)]
+    write = tap_stream._batch_writer(f"{tmp_path}/state", f"{tmp_path}/rejects")
+    for n, batch in enumerate(batches):
+        write(batch, n)
+    assert [(r["record_key"], json.loads(r["record"])["id"]) for r in tap_stream.state(spark, f"{tmp_path}/state").collect()] == [("k", "2")]

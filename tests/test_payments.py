@@ -1,7 +1,12 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tests.oracle import assert_same
 from tidemark.plans import payments
+from tidemark.sources.tables import Tables
 
 CASES = [
     ("daily_payment_metrics", payments.run_daily_payment_metrics, payments.DAILY_PAYMENT_METRICS_SQL),
@@ -56,3 +61,12 @@ def test_asof_initial_charge_example(spark):
            for r in payments.charge_subscription_asof(ch, subs).collect()}
     assert got == {"ch_3": ("sub_2", True, "Initial"), "ch_4": ("sub_2", False, "Not Initial"),
                    "ch_x": (None, None, "Not Initial")}
+
+
+def test_reports_follow_the_data_past_any_date(spark, tmp_path):
+    charges = Tables(spark, os.path.join(data_root(), "sf0.001")).charges
+    later = charges.filter("status = 'failed' and amount not in (100, 200)").limit(1).withColumn("created", F.lit("2031-05-06 07:08:09").cast("timestamp_ntz"))
+    charges.unionByName(later).write.parquet(f"{tmp_path}/charges.parquet")
+    before = sum(r["failed_count"] for r in payments.failure_breakdown(charges, "2000-01-01", "2030-01-01").collect())
+    assert sum(r["failed_count"] for r in payments.run_failure_breakdown(spark, str(tmp_path)).collect()) == before + 1
+    assert {r["metric"]: r["current_value"] for r in payments.run_period_overview(spark, str(tmp_path)).collect()}["failed_count"] == 1

@@ -64,8 +64,8 @@ def session_engagement(events: DataFrame) -> DataFrame:
 
 
 def user_engagement(events: DataFrame) -> DataFrame:
-    """Per product user (non-NULL user id): event count, distinct event types, first and last event time."""
-    per_type = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id", "event_type")
+    """Per product user (user id neither NULL nor empty): event count, distinct event types, first and last event time."""
+    per_type = (events.filter(F.col("user_id") != "").groupBy("user_id", "event_type")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("t0"), F.max("event_time").alias("t1")))
     return per_type.groupBy("user_id").agg(
         F.sum("n").alias("event_count"), F.count(F.lit(1)).alias("distinct_event_types"),
@@ -153,7 +153,8 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     n = df.count()
     if n > 0:
         (df.write.option("header", True).option("encoding", "UTF-8").option("escape", '"')
-         .option("nullValue", "").option("emptyValue", '""').mode("errorifexists").csv(path))
+         .option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).mode("errorifexists").csv(path))
     return spark.createDataFrame([(n, n > 0)], "rows_written bigint, written boolean")
 
 

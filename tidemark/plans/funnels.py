@@ -99,7 +99,8 @@ def conversion_summary(conv: DataFrame) -> DataFrame:
     return (conv.groupBy("funnel_title")
             .agg(F.count(F.lit(1)).alias("total_sessions"), F.sum("converted").cast("bigint").alias("conversions"))
             .withColumn("conversion_rate_pct",
-                        F.round(F.lit(100.0) * F.col("conversions") / F.col("total_sessions"), 2)))
+                        F.round(F.lit(100.0) * F.col("conversions") / F.col("total_sessions"), 2))
+            .orderBy(F.col("conversion_rate_pct").desc(), "funnel_title"))
 
 
 def funnel_conversion_totals(conv: DataFrame) -> DataFrame:
@@ -196,11 +197,11 @@ def run_funnel_conversion_totals(spark, root: str) -> DataFrame:
     return funnel_conversion_totals(_conv(spark, root))
 
 
-DATA_END = "2026-01-14"
-
-
-def run_session_date_gaps(spark, root: str) -> DataFrame:
-    return session_date_gaps(Tables(spark, root).funnel_sessions, DATA_END, 90)
+def run_session_date_gaps(spark, root: str, as_of: str | None = None, days: int = 90) -> DataFrame:
+    """By default the period ends on the last day with a session."""
+    sessions = Tables(spark, root).funnel_sessions
+    last = as_of or sessions.agg(F.max(F.to_date("created_at")).cast("string")).first()[0]
+    return session_date_gaps(sessions, last, days)
 
 
 def run_onboarding_analytics(spark, root: str) -> DataFrame:
@@ -281,7 +282,7 @@ SELECT 'TOTAL', true, CAST(sum(total_sessions) AS BIGINT), CAST(sum(conversions)
 
 SESSION_DATE_GAPS_SQL = f"""
 WITH o AS (SELECT DISTINCT CAST(created_at AS DATE) AS d FROM funnel_sessions
-           WHERE created_at >= CAST(DATE '{DATA_END}' - INTERVAL 90 DAY AS TIMESTAMP)),
+           WHERE created_at >= (SELECT CAST(CAST(max(created_at) AS DATE) - INTERVAL 90 DAY AS TIMESTAMP) FROM funnel_sessions)),
 span AS (SELECT min(d) AS lo, max(d) AS hi FROM o)
 SELECT CAST(g AS DATE) AS missing_date FROM span, generate_series(lo, hi, INTERVAL 1 DAY) t(g)
 WHERE lo < hi AND CAST(g AS DATE) NOT IN (SELECT d FROM o)

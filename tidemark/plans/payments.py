@@ -6,6 +6,8 @@ are removed first. Aggregations sum integer cents and convert once, so totals ar
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -392,23 +394,34 @@ def run_risk_metrics(spark, root: str) -> DataFrame:
     return risk_metrics(Tables(spark, root).charges)
 
 
-# Reporting period of the dashboard jobs: the whole span of the data, and its last 30 days against
-# the 30 before them for the period comparison.
-DATA_START, DATA_END = "2025-09-01", "2026-01-14"
-RECENT_START = "2025-12-15"
+def charge_period(charges: DataFrame, start: str | None, end: str | None) -> tuple[str | None, str | None]:
+    """``start`` and ``end`` (dates), each by default the first or last day with a charge; None for no charges."""
+    if start and end:
+        return start, end
+    first, last = charges.agg(F.min(F.to_date("created")).cast("string"), F.max(F.to_date("created")).cast("string")).first()
+    return start or first, end or last
+
+
+RECENT_DAYS = 30
 
 
-def run_failure_breakdown(spark, root: str) -> DataFrame:
-    return failure_breakdown(Tables(spark, root).charges, DATA_START, DATA_END)
+def run_failure_breakdown(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    charges = Tables(spark, root).charges
+    return failure_breakdown(charges, *charge_period(charges, start, end))
 
 
-def run_period_overview(spark, root: str) -> DataFrame:
-    return period_overview(Tables(spark, root).charges, RECENT_START, DATA_END)
+def run_period_overview(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """By default the last 30 days with data against the days before them."""
+    charges = Tables(spark, root).charges
+    _, end = charge_period(charges, start, end)
+    if end and not start:
+        start = str(date.fromisoformat(end) - timedelta(days=RECENT_DAYS))
+    return period_overview(charges, start, end)
 
 
-def run_subscription_dynamics(spark, root: str) -> DataFrame:
+def run_subscription_dynamics(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return subscription_dynamics(t.charges, t.psp_subscriptions, DATA_START, DATA_END)
+    return subscription_dynamics(t.charges, t.psp_subscriptions, *charge_period(t.charges, start, end))
 
 
 # Reference SQL (DuckDB dialect, raw tables as views under their names) stating what the jobs return.
@@ -546,8 +559,7 @@ FAILURE_BREAKDOWN_SQL = f"""
 WITH f AS (
   SELECT amount, {_FAILURE_CASE} AS failure_category
   FROM charges
-  WHERE amount NOT IN (100, 200) AND status <> 'succeeded'
-    AND CAST(created AS DATE) BETWEEN DATE '{DATA_START}' AND DATE '{DATA_END}')
+  WHERE amount NOT IN (100, 200) AND status <> 'succeeded')
 SELECT failure_category, count(*) AS failed_count,
        CAST(sum(amount) / 100.0 AS DECIMAL(18,2)) AS lost_revenue_usd,
        CASE failure_category WHEN 'insufficient_funds' THEN 'retry_eligible'
@@ -558,8 +570,8 @@ FROM f GROUP BY failure_category
 """
 
 SUBSCRIPTION_DYNAMICS_SQL = f"""
-WITH days AS (SELECT CAST(d AS DATE) AS date
-              FROM generate_series(DATE '{DATA_START}', DATE '{DATA_END}', INTERVAL 1 DAY) t(d)),
+WITH days AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(created)), date_trunc('day', max(created)),
+                                                 INTERVAL 1 DAY)) AS DATE) AS date FROM charges),
 n AS (SELECT CAST(created AS DATE) AS date, count(*) AS k FROM charges
       WHERE status = 'succeeded' AND description = 'Subscription creation' AND amount NOT IN (100, 200)
       GROUP BY 1),

@@ -22,7 +22,7 @@ from tidemark.functions.payments import (
     real_charges,
 )
 from tidemark.operators.temporal import asof_join, nearest_pairs
-from tidemark.plans.payments import DATA_END, DATA_START, GRACE_SECONDS, attempt_sequence
+from tidemark.plans.payments import GRACE_SECONDS, attempt_sequence, charge_period
 from tidemark.sources import tap
 from tidemark.sources.tables import Tables
 
@@ -241,13 +241,14 @@ def run_session_recovery(spark, root: str) -> DataFrame:
     return session_recovery(t.charges, t.psp_subscriptions)
 
 
-# The explorer page the registered search shows: failed payments of the whole data span, second page.
-SEARCH_PARAMS = dict(start=DATA_START, end=DATA_END, status="Failed", brand="All", search="", page=2, page_size=50)
+# The explorer page shown by default: failed payments of the whole data span, second page.
+SEARCH_PARAMS = dict(status="Failed", brand="All", search="", page=2, page_size=50)
 
 
-def run_search_payments(spark, root: str) -> DataFrame:
+def run_search_payments(spark, root: str, start: str | None = None, end: str | None = None, **params) -> DataFrame:
     t = Tables(spark, root)
-    return search_payments(t.charges, t.psp_subscriptions, t.funnel_subscriptions, **SEARCH_PARAMS)
+    period = charge_period(t.charges, start, end)
+    return search_payments(t.charges, t.psp_subscriptions, t.funnel_subscriptions, *period, **SEARCH_PARAMS | params)
 
 
 # Reference SQL (DuckDB dialect, raw tables as views under their names) stating what the jobs return.
@@ -327,8 +328,7 @@ FROM t"""
 SEARCH_PAYMENTS_SQL = f"""
 WITH {_MATCHED_SUB_SQL.strip()},
 f AS (SELECT cp.*, lower(json_extract_string(payment_method_details, '$.card.brand')) AS card_brand FROM cp
-      WHERE CAST(created AS DATE) BETWEEN DATE '{SEARCH_PARAMS["start"]}' AND DATE '{SEARCH_PARAMS["end"]}'
-        AND status IS DISTINCT FROM 'succeeded'),
+      WHERE status IS DISTINCT FROM 'succeeded'),
 o AS (SELECT *, row_number() OVER (ORDER BY created DESC, id DESC) AS position, count(*) OVER () AS total_count
       FROM f)
 SELECT id AS charge_id, customer AS customer_id, charge_profile AS profile_id, created AS created_at,

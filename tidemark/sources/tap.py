@@ -1,10 +1,9 @@
 """The landed extractor log: one JSON message per line (SCHEMA, STATE or RECORD).
 
-Lines are parsed once with a declared envelope schema. A line that is not a JSON object is a reject
-and goes to quarantine; blank lines are skipped. A lone UTF-16 surrogate escape (half of a pair, as
-some extractors emit when they cut a string) is replaced by ``?`` before parsing, so it cannot make a
-line malformed or leak an unpaired surrogate into the tables. Records stay JSON text until a stream's
-loader parses them with that stream's schema.
+A line must hold exactly one JSON object. Any other line that is not blank is a reject and goes to
+quarantine whole, also if it starts with an object: text after it, or a second message, would be lost
+otherwise. Half of a UTF-16 surrogate pair, which some extractors leave when they cut a string, becomes
+``?``. Records stay JSON text, with sorted field names, until a stream's loader parses them.
 """
 
 from __future__ import annotations
@@ -14,25 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ENVELOPE = ("struct<type:string,stream:string,record:string,time_extracted:string,"
-            "key_properties:array<string>,_corrupt:string>")
-
-# A high surrogate escape not followed by a low one, and a low one not preceded by a high one.
-_LONE_HIGH = r"\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
-_LONE_LOW = r"(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
-
-
-def mend_surrogates(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _LONE_HIGH, "?"), _LONE_LOW, "?")
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their parsed envelope ``m`` and a ``malformed`` flag."""
+    """Non-blank lines with their parsed envelope ``m`` and a ``malformed`` flag; of repeated fields the last counts."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     nonblank = lines.filter(~F.col("line").rlike(r"(?U)^\s*$"))
-    env = F.from_json(mend_surrogates(F.col("line")), ENVELOPE,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = nonblank.withColumn("m", env)
-    return parsed.withColumn("malformed", F.col("m").isNull() | F.col("m._corrupt").isNotNull())
+    # In brackets, a line with anything beside one value has no or several elements.
+    parsed = nonblank.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]"))))
+    field = lambda name, kind: F.try_variant_get("_v", f"$[0].{name}", kind)
+    one_object = F.schema_of_variant("_v").startswith("ARRAY<OBJECT<") & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    record = field("record", "variant")
+    envelope = F.struct(field("type", "string").alias("type"), field("stream", "string").alias("stream"),
+                        F.when(~F.is_variant_null(record), F.to_json(record)).alias("record"),
+                        field("time_extracted", "string").alias("time_extracted"), field("key_properties", "array<string>").alias("key_properties"))
+    return parsed.withColumn("malformed", ~F.coalesce(one_object, F.lit(False))).withColumn("m", envelope).drop("_v")
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -48,22 +42,21 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def schema_keys(lines: DataFrame) -> DataFrame:
-    """Per stream, the first key property its SCHEMA messages declare (latest line wins)."""
+    """Per stream, the first key property its SCHEMA messages declare (latest line wins), with that line's id."""
     p = parse_lines(lines).filter(~F.col("malformed") & (F.col("m.type") == "SCHEMA"))
-    return (p.groupBy(F.col("m.stream").alias("stream"))
-            .agg(F.max_by(F.try_element_at(F.col("m.key_properties"), F.lit(1)), F.col("line_id")).alias("key_field")))
+    return latest_per_key(p.select(F.col("m.stream").alias("stream"), F.try_element_at(F.col("m.key_properties"), F.lit(1)).alias("key_field"), "line_id"), "stream")
 
 
 def record_key(stream: Column, rec_map: Column, key_field: Column) -> Column:
     """Key text of a record: alerts by alertId, else id; chargeback alerts by external_id; others by the
-    declared key field, else id. Empty keys are NULL."""
+    declared key field, or by id if none is declared. Empty keys are NULL."""
     def nz(c: Column) -> Column:
         return F.when(c != "", c)
 
     declared = nz(F.try_element_at(rec_map, F.coalesce(key_field, F.lit("id"))))
     return (F.when(stream == "alerts", F.coalesce(nz(rec_map["alertId"]), nz(rec_map["id"])))
             .when(stream == "chargeback_alerts", nz(rec_map["external_id"]))
-            .otherwise(F.coalesce(declared, nz(rec_map["id"]))))
+            .otherwise(declared))
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "line_id") -> DataFrame:
@@ -212,14 +205,16 @@ def fraud_alerts(lines: DataFrame, merchant_id: str) -> DataFrame:
     return latest_per_key(out, "alert_id")
 
 
-def keyed_records(lines: DataFrame) -> DataFrame:
-    """Every parsed record with its stream key as text; records without a key are left out."""
-    keys = schema_keys(lines)
+def keyed_records(lines: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Every parsed record with its stream key as text; records without a key are left out.
+
+    ``keys`` are the streams' key fields as ``schema_keys`` gives them, by default those declared in ``lines``.
+    """
+    keys = (schema_keys(lines) if keys is None else keys).select("stream", "key_field")
     r = records(lines).withColumn("_m", F.from_json("record", "map<string,string>"))
     r = r.join(keys, "stream", "left")
     return (r.withColumn("record_key", record_key(F.col("stream"), F.col("_m"), F.col("key_field")))
             .filter(F.col("record_key").isNotNull())
-            .withColumn("canonical", F.to_json(F.array_sort(F.map_entries("_m"))))
             .drop("_m", "key_field"))
 
 
@@ -227,5 +222,5 @@ def duplicate_stream_records(lines: DataFrame) -> DataFrame:
     """Stream keys on two or more lines, and whether all those records are equal as parsed JSON."""
     return (keyed_records(lines).groupBy("stream", "record_key")
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 (F.count_distinct("canonical") == 1).alias("identical_copies"))
+                 (F.count_distinct("record") == 1).alias("identical_copies"))
             .filter(F.col("line_count") >= 2))
