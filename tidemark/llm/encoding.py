@@ -23,7 +23,7 @@ BYTE_LEVEL_PIECES = f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 # str.split() also cuts at these, which are not White_Space.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
-CACHED_PIECES = 1_500_000  # about 300 MB
+CACHED_PIECES = 1_000_000  # about 200 MB
 CACHED_PIECE_CHARS = 40
 
 

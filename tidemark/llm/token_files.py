@@ -9,6 +9,8 @@ its number times ``bits``, so any span can be read alone (``unpack_ids``).
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
@@ -86,10 +88,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     ordered.mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token file set: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Documents of a token file set: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``, ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. The only table gathered in one place has a row per shard.
+    ``ids`` holds little-endian unsigned 32-bit integers, which the checksum covers; without ``with_ids`` it is NULL. The only table gathered in one place has a row per shard.
     """
     ship_package(spark)
     files = spark.read.schema(BLOCK_SCHEMA).parquet(path)
@@ -100,15 +102,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for r in batch.itertuples(index=False):
-                ids = unpack_ids(r.packed, r.bits, 0, r.n_ids).tobytes()
+                ids = memoryview(unpack_ids(r.packed, r.bits, 0, r.n_ids)).cast("B")
                 ends = np.cumsum(np.asarray(r.lengths, np.int64))
                 starts = ends - np.asarray(r.lengths, np.int64)
                 yield pd.DataFrame({"doc_id": pd.array(r.doc_ids, "Int64"),
                                     "shard": r.shard, "local_start": starts + r.start,
-                                    "ids": [ids[4 * a:4 * b] for a, b in zip(starts, ends)]})
+                                    "n_tokens": ends - starts, "ids_crc32": [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(starts, ends)],
+                                    "ids": [bytes(ids[4 * a:4 * b]) if with_ids else None for a, b in zip(starts, ends)]})
 
-    docs = files.drop("block").mapInPandas(documents, "doc_id long, shard int, local_start long, ids binary")
-    return docs.join(F.broadcast(shards), "shard").select("doc_id", (F.col("shard_start") + F.col("local_start")).alias("start"), "ids")
+    docs = files.drop("block").mapInPandas(documents, "doc_id long, shard int, local_start long, n_tokens long, ids_crc32 long, ids binary")
+    return docs.join(F.broadcast(shards), "shard").select("doc_id", (F.col("shard_start") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32", "ids")
 
 
 def run_token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -116,5 +119,4 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     write_token_files(docs, path, tokenizer_path("word_bpe_49k.json"), END_ID)
-    return read_token_files(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, with_ids=False).drop("ids")
