@@ -168,7 +168,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     every.select("doc_id", "n", "set_key").join(firsts, "set_key", "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     members.filter("first = doc_id and n > 0").select("doc_id").distinct().write.parquet(f"{path}/firsts")
-    unique = every.join(spark.read.parquet(f"{path}/firsts"), "doc_id").dropDuplicates(["doc_id", "set_key"])
+    unique = every.join(small(spark.read.parquet(f"{path}/firsts")), "doc_id")
 
     # Small sets: of all that share a subset, each that links with another also links with the smallest.
     subsets = unique.filter("size(subsets) > 0").select("doc_id", "n", F.explode(F.arrays_zip("subsets", "subset_sizes")).alias("s")).select("doc_id", "n", "s.*")
@@ -178,9 +178,10 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b")).write.parquet(f"{path}/small_links")
 
     # Large sets: lists with at least two members, and the one that the others are compared with first.
-    entries = unique.select("doc_id", F.explode("parts").alias("part"))
-    shared = entries.groupBy("part").agg(F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id"))["doc_id"].alias("head"), F.count("*").alias("many")).filter("many > 1")
-    entries.join(shared.drop("many"), "part").write.parquet(f"{path}/lists")
+    # Dealt by part once, for both finding the shared ones and joining them.
+    entries = unique.select("doc_id", F.explode("parts").alias("part")).repartition("part")
+    shared = entries.groupBy("part").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
+    entries.join(shared.drop("last"), "part").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
     listed = lists.select("doc_id").distinct()
     unique.select("doc_id", "n", "parity").join(listed, "doc_id").write.parquet(f"{path}/listed")
