@@ -1,6 +1,8 @@
 """Campaign and ad matching against reference SQL; the attribution mart and its reports against
 invariants over the same tables and hand-built rows."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,28 +82,58 @@ def test_performance_keeps_spend_and_attributed_revenue(spark, tables_dir, attri
     spend = ad_daily_stats(t.ad_insights).agg(F.sum("spend_usd")).first()[0] or 0
     assert float(perf.agg(F.sum("spend_usd")).first()[0] or 0) == pytest.approx(float(spend))
     rev = attribution.filter(F.col("facebook_campaign_id").isNotNull()).agg(F.sum("revenue_usd")).first()[0] or 0
-    assert float(perf.agg(F.sum("revenue_usd")).first()[0] or 0) == pytest.approx(float(rev), abs=0.01 * perf.count() + 0.01)
-    rep = marketing.creative_report(perf, t.ad_insights)
+    assert float(perf.agg(F.sum("revenue_usd")).first()[0] or 0) == pytest.approx(float(rev), abs=0.001)
+    rep = marketing.creative_report(perf)
     assert rep.count() == perf.filter(F.col("ad_name").isNotNull()).select("ad_name").distinct().count()
 
 
-def test_performance_spreads_campaign_day_results_by_spend(spark):
-    # Made-up statistics: two ads of campaign c1 on one day (spend 3 and 1), and attributed
-    # sessions on that day plus a day without statistics.
+def test_performance_puts_campaign_day_results_on_the_first_ad(spark):
+    # Made-up statistics: two ads of campaign c1 on one day; attributed sessions on that day (one of
+    # them unpaid), on a day without statistics, and without a campaign. Ad a1 was renamed since.
     arr = "array<struct<action_type:string,value:string>>"
     ins = spark.createDataFrame(
-        [("a1", "2025-01-01", "s1", "c1", "3", "10", "1", None, None), ("a2", "2025-01-01", "s1", "c1", "1", "10", "1", None, None)],
+        [("a1", "2025-01-01", "s1", "c1", "3", "10", "1", [("video_view", "5")], None, "Old"),
+         ("a2", "2025-01-01", "s1", "c1", "1", "10", "1", None, None, "Other")],
         f"ad_id string, date_start string, adset_id string, campaign_id string, spend string, impressions string, "
-        f"clicks string, actions {arr}, video_15_sec_watched_actions {arr}")
-    for c in ("unique_clicks", "campaign_name", "adset_name", "ad_name"):
+        f"clicks string, actions {arr}, video_15_sec_watched_actions {arr}, ad_name string")
+    for c in ("unique_clicks", "campaign_name", "adset_name"):
         ins = ins.withColumn(c, F.lit(None).cast("string"))
     ins = ins.withColumn("cost_per_action_type", F.lit(None).cast(arr)).withColumn("cost_per_thruplay", F.lit(None).cast(arr))
-    meta = spark.createDataFrame([("c1", "Camp")], "id string, name string")
+    columns = "id string, name string, objective string, status string, created_time string, campaign_id string"
+    camps = spark.createDataFrame([("c1", "Camp", "SALES", "ACTIVE", None, None)], columns)
+    ads = spark.createDataFrame([("a1", "New", None, "PAUSED", None, "c1")], columns)
     attr = spark.createDataFrame(
-        [("x1", "2025-01-01", "c1", True, 8.0), ("x2", "2025-01-02", "c1", True, 2.0), ("x3", "2025-01-01", None, True, 5.0)],
-        "session_id string, session_date string, facebook_campaign_id string, is_converted boolean, revenue_usd double"
-    ).withColumn("session_date", F.col("session_date").cast("date"))
-    perf = marketing.marketing_performance(ins, meta, meta.limit(0), meta.limit(0), attr)
-    got = {(str(r.date), r.facebook_ad_id): (float(r.revenue_usd), r.campaign_name) for r in perf.collect()}
-    assert got == {("2025-01-01", "a1"): (6.0, "Camp"), ("2025-01-01", "a2"): (2.0, "Camp"),
-                   ("2025-01-02", None): (2.0, "Camp")}
+        [("x1", "p1", "2025-01-01", "c1", 8.33), ("x4", "p1", "2025-01-01", "c1", None), ("x2", "p2", "2025-01-02", "c1", 2.0),
+         ("x3", "p3", "2025-01-01", None, 5.0)],
+        "session_id string, profile_id string, session_date string, facebook_campaign_id string, revenue_usd double"
+    ).withColumn("session_date", F.col("session_date").cast("date")).withColumn("funnel_id", F.lit("f")).withColumn("funnel_title", F.lit("F"))
+    perf = marketing.marketing_performance(ins, camps, camps.limit(0), ads, attr)
+    got = {(str(r.date), r.facebook_ad_id): (float(r.revenue_usd), r.conversions, r.attributed_profiles, r.attributed_users, r.campaign_status)
+           for r in perf.collect()}
+    assert got == {("2025-01-01", "a1"): (8.33, 1, 2, 1, "ACTIVE"), ("2025-01-01", "a2"): (0.0, 0, 0, 0, "ACTIVE"),
+                   ("2025-01-02", None): (2.0, 1, 1, 1, "ACTIVE")}
+    report = {r.ad_name: r.hook_rate for r in marketing.creative_report(perf).collect()}
+    assert report == {"New": 0.5, "Other": 0.0}
+
+
+def test_attribution_takes_plan_terms_and_credits_production_sessions(spark, tables_dir):
+    # Made-up rows: two subscriptions share one charge; the earlier session is in a test funnel, and
+    # the only funnel subscription is a sandbox one with other billing terms.
+    t = Tables(spark, tables_dir)
+
+    def rows(table, *values):
+        schema = getattr(t, table).schema
+        return spark.createDataFrame([tuple(v.get(f.name) for f in schema) for v in values], schema)
+
+    at = lambda minute: datetime(2025, 1, 1, 12, minute)
+    funnels = rows("funnels", {"id": "live", "environment": "prod"}, {"id": "trial", "environment": "dev"})
+    sessions = rows("funnel_sessions", {"id": "S1", "funnel_id": "trial", "created_at": at(0)}, {"id": "S2", "funnel_id": "live", "created_at": at(1)})
+    plan = '{"interval": "month", "interval_count": 3, "currency": "usd"}'
+    subs = rows("psp_subscriptions", *[{"id": f"sub{i}", "customer": "c", "created": at(2), "plan": plan,
+                                        "metadata": f'{{"ff_session_id": "S{i}"}}'} for i in (1, 2)])
+    charges = rows("charges", {"id": "ch", "customer": "c", "amount": 999, "status": "succeeded", "refunded": False,
+                               "description": "Subscription creation", "created": at(2)})
+    sandbox = rows("funnel_subscriptions", {"id": "f", "psp_id": "sub2", "sandbox": True, "billing_interval": "week", "created_at": at(2)})
+    got = marketing.marketing_attribution(sessions, funnels, subs, charges, sandbox, t.app_events.limit(0), t.ad_campaigns.limit(0)).collect()
+    assert [(r.session_id, float(r.revenue_usd), r.billing_interval, int(r.billing_interval_count), r.funnel_subscription_id) for r in got] == [
+        ("S2", 9.99, "month", 3, None)]

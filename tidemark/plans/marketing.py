@@ -14,16 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.funnels import hours_between
 from tidemark.functions.money import MONEY
-from tidemark.functions.payments import session_id_from_metadata
+from tidemark.functions.payments import flatten_subscription_json
 from tidemark.plans.ads import ad_daily_stats
 from tidemark.plans.events import profile_first_touch_channel
 from tidemark.plans.revenue import credit_charge_once, subscription_first_charge
 from tidemark.plans.staging import platform_time
+from tidemark.sources.sinks import write_mart
 from tidemark.sources.tables import Tables
 
 
@@ -101,6 +102,8 @@ def match_ads_from_origin(sessions: DataFrame, ads: DataFrame, campaigns: DataFr
 
 
 PRODUCTION = "prod"
+TOUCH_FIELDS = ["utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term", "fbclid", "gclid", "referrer",
+                "referring_domain", "attribution_channel", "is_paid_traffic", "is_facebook_traffic"]
 
 
 def marketing_attribution(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, charges: DataFrame,
@@ -110,38 +113,41 @@ def marketing_attribution(sessions: DataFrame, funnels: DataFrame, psp_subs: Dat
 
     One row per session and provider subscription that names it (one row with NULL subscription
     fields when none does). Revenue is the subscription's first charge, credited to the earliest
-    session that links to it. The funnel subscription fields come from the earliest funnel
-    subscription whose ``psp_id`` is the provider subscription. Hours to convert run from the session
-    to the provider subscription.
+    production session that links to it. Billing terms are those of the provider's plan. The funnel
+    subscription fields come from the earliest live (non-sandbox) funnel subscription whose ``psp_id``
+    is the provider subscription. Hours to convert run from the session to the provider subscription.
     """
     prod = funnels.filter(F.col("environment") == PRODUCTION).select(
-        F.col("id").alias("funnel_id"), F.col("title").alias("funnel_title"))
-    s = sessions.select(F.col("id").alias("session_id"), "profile_id", "funnel_id", "country",
+        F.col("id").alias("funnel_id"), F.col("title").alias("funnel_title"), F.col("type").alias("funnel_type"))
+    in_production = sessions.join(prod.select("funnel_id"), "funnel_id", "left_semi")
+    s = sessions.select(F.col("id").alias("session_id"), "profile_id", "funnel_id", "country", "city",
                         F.col("created_at").alias("session_created_at"), "origin").join(prod, "funnel_id")
-    subs = (psp_subs.select(F.col("id").alias("subscription_id"), session_id_from_metadata("metadata").alias("session_id"),
-                            F.col("created").alias("subscription_created_at"))
-            .filter(F.col("session_id").isNotNull()))
-    credited = credit_charge_once(sessions, subscription_first_charge(psp_subs, charges))
-    ff_first = (ff_subs.filter(F.col("psp_id").isNotNull()).groupBy(F.col("psp_id").alias("subscription_id"))
-                .agg(F.min(F.struct("created_at", "id", "billing_interval", "status", "price_usd")).alias("_f"))
-                .select("subscription_id", F.col("_f.billing_interval").alias("billing_interval"),
-                        F.col("_f.status").alias("subscription_status")))
+    subs = (flatten_subscription_json(psp_subs).filter(F.col("ff_session_id").isNotNull())
+            .select(F.col("id").alias("subscription_id"), F.col("ff_session_id").alias("session_id"), "customer",
+                    F.col("created").alias("subscription_created_at"), F.col("status").alias("subscription_status"),
+                    F.col("plan_interval").alias("billing_interval"),
+                    F.col("plan_interval_count").alias("billing_interval_count"), F.col("plan_currency").alias("currency")))
+    credited = credit_charge_once(in_production, subscription_first_charge(psp_subs, charges))
+    ff_first = (ff_subs.filter(F.col("psp_id").isNotNull() & (F.col("sandbox") == F.lit(False)))
+                .groupBy(F.col("psp_id").alias("subscription_id"))
+                .agg(F.min(F.struct("created_at", "id", "status", "payment_provider")).alias("_f"))
+                .select("subscription_id", F.col("_f.id").alias("funnel_subscription_id"),
+                        F.col("_f.status").alias("funnel_subscription_status"), F.col("_f.payment_provider").alias("payment_provider")))
     linked = (subs.join(credited.select("session_id", "subscription_id", "charge_id", "revenue_usd"),
                         ["session_id", "subscription_id"], "left")
               .join(ff_first, "subscription_id", "left"))
-    touch = profile_first_touch_channel(events).select(
-        "profile_id", "utm_source", "utm_medium", "utm_campaign", "utm_content", "fbclid", "gclid",
-        "attribution_channel", "is_paid_traffic", "is_facebook_traffic")
+    touch = profile_first_touch_channel(events).select("profile_id", *TOUCH_FIELDS)
     touch = match_campaigns(touch, "utm_campaign", campaigns).drop("facebook_campaign_objective")
     out = s.join(linked, "session_id", "left").join(touch, "profile_id", "left")
     return out.select(
         "session_id", F.to_date("session_created_at").alias("session_date"), "session_created_at", "profile_id",
-        "funnel_id", "funnel_title", "country", "origin", "subscription_id", "subscription_created_at",
-        "billing_interval", "subscription_status", "charge_id", F.col("revenue_usd").cast(MONEY).alias("revenue_usd"),
+        "funnel_id", "funnel_title", "funnel_type", "country", "city", "origin", "subscription_id", "customer",
+        "subscription_created_at", "subscription_status", "billing_interval", "billing_interval_count", "currency",
+        "funnel_subscription_id", "funnel_subscription_status", "payment_provider", "charge_id",
+        F.col("revenue_usd").cast(MONEY).alias("revenue_usd"),
         F.col("subscription_id").isNotNull().alias("is_converted"), F.col("revenue_usd").isNotNull().alias("is_paid"),
         hours_between(F.col("session_created_at"), F.col("subscription_created_at")).alias("hours_to_convert"),
-        "utm_source", "utm_medium", "utm_campaign", "utm_content", "fbclid", "gclid", "attribution_channel",
-        "is_paid_traffic", "is_facebook_traffic", "facebook_campaign_id", "facebook_campaign_name")
+        *TOUCH_FIELDS, "facebook_campaign_id", "facebook_campaign_name")
 
 
 def dominant_funnel_per_campaign(attribution: DataFrame) -> DataFrame:
@@ -196,93 +202,78 @@ def marketing_performance(insights: DataFrame, campaigns: DataFrame, adsets: Dat
                           attribution: DataFrame) -> DataFrame:
     """Per date, campaign, ad set and ad: spend and platform counts beside attributed results.
 
-    Attributed profiles, conversions and revenue are known per campaign and session day. They are
-    spread over the campaign-day's ads in proportion to spend (equally when the day has no spend);
-    a campaign-day with attributed results but no statistics gets one row with NULL ad keys, and
-    results without a campaign are left out. Names prefer the current metadata. Installs are 0: no
-    install feed is loaded.
+    Attributed profiles, conversions (rows with revenue) and revenue are known per campaign and session
+    day. They stand whole on the campaign-day's first ad (least ad id), so sums over ads equal what was
+    attributed. A campaign-day with attributed results but no statistics gets one row with NULL ad keys;
+    results without a campaign are left out. Names prefer the current metadata, and the funnel is the one
+    most of the campaign's sessions went through. Installs are 0: no install feed is loaded.
     """
+    sums = ["impressions", "clicks", "unique_clicks", "video_3_sec_plays", "thru_plays", "fb_registrations", "fb_purchases", "fb_leads"]
+    # A campaign-day holds one row per ad here, a number the ad platform bounds.
+    first_ad = Window.partitionBy("date", "facebook_campaign_id").orderBy("facebook_ad_id", "facebook_adset_id")
     stats = (ad_daily_stats(insights)
              .groupBy("date", "facebook_campaign_id", "facebook_adset_id", "facebook_ad_id")
-             .agg(F.sum("spend_usd").cast(MONEY).alias("spend_usd"), F.sum("impressions").alias("impressions"),
-                  F.sum("clicks").alias("clicks"), F.sum("fb_purchases").alias("fb_purchases"),
-                  F.sum("fb_registrations").alias("fb_registrations"),
+             .agg(F.sum("spend_usd").cast(MONEY).alias("spend_usd"), *[F.sum(c).alias(c) for c in sums],
                   F.max("campaign_name").alias("_s_campaign"), F.max("adset_name").alias("_s_adset"),
-                  F.max("ad_name").alias("_s_ad")))
+                  F.max("ad_name").alias("_s_ad"))
+             .withColumn("_first", F.row_number().over(first_ad) == 1))
+    results = ["attributed_profiles", "attributed_users", "conversions"]
     attr = (attribution.filter(F.col("facebook_campaign_id").isNotNull())
             .groupBy(F.col("session_date").alias("date"), "facebook_campaign_id")
-            .agg(F.count(F.lit(1)).alias("attributed_profiles"),
-                 F.count_if(F.col("is_converted")).alias("conversions"),
-                 F.coalesce(F.sum("revenue_usd"), F.lit(0)).cast(MONEY).alias("revenue_usd")))
-    day_key = ["date", "facebook_campaign_id"]
-    day_tot = stats.groupBy(*day_key).agg(F.sum("spend_usd").alias("_day_spend"), F.count(F.lit(1)).alias("_day_ads"))
-    share = F.when(F.col("_day_spend") > 0, F.col("spend_usd") / F.col("_day_spend")).otherwise(1.0 / F.col("_day_ads"))
-    with_attr = stats.join(day_tot, day_key).join(attr, day_key, "left")
-    ad_rows = with_attr.select(
-        *day_key, "facebook_adset_id", "facebook_ad_id", "_s_campaign", "_s_adset", "_s_ad", "spend_usd",
-        "impressions", "clicks", "fb_purchases", "fb_registrations",
-        (F.coalesce("attributed_profiles", F.lit(0)) * share).alias("attributed_profiles"),
-        (F.coalesce("conversions", F.lit(0)) * share).alias("conversions"),
-        (F.coalesce("revenue_usd", F.lit(0)).cast("double") * share).cast(MONEY).alias("revenue_usd"))
-    only_attr = attr.join(day_tot, day_key, "left_anti").select(
-        *day_key, F.lit(None).cast("string").alias("facebook_adset_id"), F.lit(None).cast("string").alias("facebook_ad_id"),
-        F.lit(None).cast("string").alias("_s_campaign"), F.lit(None).cast("string").alias("_s_adset"),
-        F.lit(None).cast("string").alias("_s_ad"), F.lit(0).cast(MONEY).alias("spend_usd"),
-        F.lit(0).cast("bigint").alias("impressions"), F.lit(0).cast("bigint").alias("clicks"),
-        F.lit(0.0).alias("fb_purchases"), F.lit(0.0).alias("fb_registrations"),
-        F.col("attributed_profiles").cast("double"), F.col("conversions").cast("double"), "revenue_usd")
-    rows = ad_rows.unionByName(only_attr)
-    names_c = campaigns.filter(F.col("id").isNotNull()).select(F.col("id").alias("_cid"), F.col("name").alias("_cn")) \
-        .dropDuplicates(["_cid"])
-    names_s = adsets.filter(F.col("id").isNotNull()).select(F.col("id").alias("_sid"), F.col("name").alias("_sn")) \
-        .dropDuplicates(["_sid"])
-    names_a = ads.filter(F.col("id").isNotNull()).select(F.col("id").alias("_aid"), F.col("name").alias("_an")) \
-        .dropDuplicates(["_aid"])
-    rows = (rows.join(names_c, F.col("facebook_campaign_id") == F.col("_cid"), "left")
-            .join(names_s, F.col("facebook_adset_id") == F.col("_sid"), "left")
-            .join(names_a, F.col("facebook_ad_id") == F.col("_aid"), "left"))
-    spend = F.col("spend_usd")
+            .agg(F.count(F.lit(1)).alias("attributed_profiles"), F.countDistinct("profile_id").alias("attributed_users"),
+                 F.count("revenue_usd").alias("conversions"), F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"))
+            .withColumn("_first", F.lit(True)))
+    rows = stats.join(attr, ["date", "facebook_campaign_id", "_first"], "full").na.fill(0, ["spend_usd", "revenue_usd", *sums, *results])
+
+    def current(table: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
+        return latest_per(table, F.col("id"), list(fields)).select(F.col("_key").alias(key), *[F.col(f).alias(n) for f, n in fields.items()])
+
+    rows = (rows.join(current(campaigns, "facebook_campaign_id", {"name": "_campaign", "objective": "campaign_objective", "status": "campaign_status"}),
+                      "facebook_campaign_id", "left")
+            .join(current(adsets, "facebook_adset_id", {"name": "_adset", "status": "adset_status"}), "facebook_adset_id", "left")
+            .join(current(ads, "facebook_ad_id", {"name": "_ad", "status": "ad_status"}), "facebook_ad_id", "left")
+            .join(dominant_funnel_per_campaign(attribution).select("facebook_campaign_id", "funnel_id", "funnel_title"),
+                  "facebook_campaign_id", "left"))
+
+    def per(top: str, bottom: str, scale: float = 1.0) -> Column:
+        return _div(F.col(top), F.col(bottom), scale)
+
     return rows.select(
-        *day_key, "facebook_adset_id", "facebook_ad_id",
-        F.coalesce("_cn", "_s_campaign").alias("campaign_name"), F.coalesce("_sn", "_s_adset").alias("adset_name"),
-        F.coalesce("_an", "_s_ad").alias("ad_name"), "spend_usd", "impressions", "clicks", "fb_purchases",
-        "fb_registrations", F.lit(0).cast("bigint").alias("installs"), "attributed_profiles", "conversions",
-        "revenue_usd", _div(spend, F.col("impressions"), 1000.0).alias("cpm"), _div(spend, F.col("clicks")).alias("cpc"),
-        _div(F.col("clicks"), F.col("impressions")).alias("ctr"),
-        _div(spend, F.col("conversions")).alias("cost_per_conversion"),
-        _div(F.col("revenue_usd"), spend).alias("roas"),
-        F.lit(None).cast("double").alias("screen_1_rate"), F.lit(None).cast("double").alias("screen_2_rate"),
-        F.lit(None).cast("double").alias("screen_3_rate"), F.lit(None).cast("double").alias("screen_4_rate"))
-
-
-def creative_report(performance: DataFrame, insights: DataFrame, start: str | None = None,
-                    end: str | None = None) -> DataFrame:
-    """Per ad name over ``[start, end]``: delivery sums, percent rates and unit costs to two places,
+        "date", "facebook_campaign_id", "facebook_adset_id", "facebook_ad_id",
+        F.coalesce("_campaign", "_s_campaign").alias("campaign_name"), F.coalesce("_adset", "_s_adset").alias("adset_name"),
+        F.coalesce("_ad", "_s_ad").alias("ad_name"), "campaign_objective", "campaign_status", "adset_status", "ad_status",
+        "funnel_id", "funnel_title", F.col("spend_usd").cast(MONEY).alias("spend_usd"), *sums,
+        F.lit(0).cast("bigint").alias("installs"), *results, F.col("revenue_usd").cast(MONEY).alias("revenue_usd"),
+        per("spend_usd", "impressions", 1000.0).alias("cpm"), per("spend_usd", "clicks").alias("cpc"),
+        per("clicks", "impressions").alias("ctr"), per("video_3_sec_plays", "impressions").alias("hook_rate"),
+        per("thru_plays", "video_3_sec_plays").alias("hold_rate"),
+        per("fb_registrations", "clicks").alias("clicks_to_regs_rate"),
+        per("fb_purchases", "fb_registrations").alias("regs_to_purchase_rate"),
+        per("fb_purchases", "clicks").alias("clicks_to_purchase_rate"),
+        per("spend_usd", "fb_registrations").alias("cost_per_registration"),
+        per("spend_usd", "fb_purchases").alias("cost_per_first_purchase"),
+        per("spend_usd", "conversions").alias("cost_per_conversion"),
+        per("revenue_usd", "conversions").alias("revenue_per_conversion"), per("revenue_usd", "spend_usd").alias("roas"))
+
+
+def creative_report(performance: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per current ad name over ``[start, end]``: delivery sums, percent rates and unit costs to two places,
     mean hook and hold rates of its ad-days, and return on spend; highest spend first."""
-    def period(df: DataFrame) -> DataFrame:
-        if start is not None:
-            df = df.filter(F.col("date") >= F.lit(start).cast("date"))
-        if end is not None:
-            df = df.filter(F.col("date") <= F.lit(end).cast("date"))
-        return df
-
-    perf = period(performance).filter(F.col("ad_name").isNotNull())
-    daily = period(ad_daily_stats(insights)).filter(F.col("ad_name").isNotNull())
-    screens = daily.groupBy("ad_name").agg(
-        F.avg(F.when(F.col("impressions") > 0, F.col("video_3_sec_plays") / F.col("impressions"))).alias("hook_rate"),
-        F.avg(F.when(F.col("video_3_sec_plays") > 0, F.col("thru_plays") / F.col("video_3_sec_plays")))
-        .alias("hold_rate"))
+    perf = performance.filter(F.col("ad_name").isNotNull())
+    if start is not None:
+        perf = perf.filter(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        perf = perf.filter(F.col("date") <= F.lit(end).cast("date"))
     sums = perf.groupBy("ad_name").agg(
         F.sum("spend_usd").cast(MONEY).alias("spend_usd"), F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
-        F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"))
+        F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"), F.avg("hook_rate").alias("hook_rate"), F.avg("hold_rate").alias("hold_rate"))
     s, i, c, v, r = (F.col(x) for x in ("spend_usd", "impressions", "clicks", "conversions", "revenue_usd"))
-    return (sums.join(screens, "ad_name", "left")
-            .select("ad_name", "spend_usd", "impressions", "clicks", F.round(v, 2).alias("conversions"), "revenue_usd",
-                    _div(c, i, 100.0, 2).alias("ctr_pct"), _div(v, c, 100.0, 2).alias("conversion_rate_pct"),
-                    _div(s, c, 1.0, 2).alias("cpc"), _div(s, i, 1000.0, 2).alias("cpm"),
-                    _div(s, v, 1.0, 2).alias("cost_per_conversion"), F.round("hook_rate", 4).alias("hook_rate"),
-                    F.round("hold_rate", 4).alias("hold_rate"), _div(r, s, 1.0, 2).alias("roas"))
+    return (sums.select("ad_name", "spend_usd", "impressions", "clicks", "conversions", "revenue_usd",
+                        _div(c, i, 100.0, 2).alias("ctr_pct"), _div(v, c, 100.0, 2).alias("conversion_rate_pct"),
+                        _div(s, c, 1.0, 2).alias("cpc"), _div(s, i, 1000.0, 2).alias("cpm"),
+                        _div(s, v, 1.0, 2).alias("cost_per_conversion"), F.round("hook_rate", 4).alias("hook_rate"),
+                        F.round("hold_rate", 4).alias("hold_rate"), _div(r, s, 1.0, 2).alias("roas"))
             .orderBy(F.col("spend_usd").desc_nulls_last(), F.col("ad_name")))
 
 
@@ -317,13 +308,13 @@ def run_revenue_breakdown(spark, root: str) -> DataFrame:
 
 def run_marketing_performance(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marketing_performance(t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution_of(t))
+    # Results and dominant funnels both read the attribution: written once, read twice.
+    attribution = write_mart(attribution_of(t), "marketing_attribution")
+    return marketing_performance(t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution)
 
 
 def run_creative_report(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    perf = marketing_performance(t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution_of(t))
-    return creative_report(perf, t.ad_insights, start, end)
+    return creative_report(run_marketing_performance(spark, root), start, end)
 
 
 # Reference SQL (DuckDB dialect, raw tables as views under their names).
