@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidemark.plans import loads
-from tidemark.sources.tables import Tables
+from tidemark.plans import ingest, loads
+from tidemark.sources.sinks import read_keyed
+from tidemark.sources.tables import RAW_SCHEMAS, Tables
 
 CASES = [
     ("incremental_session_slice", loads.run_incremental_session_slice, loads.INCREMENTAL_SESSION_SLICE_SQL),
@@ -54,11 +55,35 @@ def test_backup_reads_back_as_the_tables(spark, tables_dir, tmp_path):
         assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
 
 
-def test_stored_table_load_then_incremental(spark, tables_dir, tmp_path):
-    src = Tables(spark, tables_dir).funnel_sessions
-    stored = str(tmp_path / "stored")
-    src.filter(F.col("created_at") < F.lit("2025-12-01").cast("timestamp")).write.parquet(stored)
-    the_slice = loads.run_incremental_session_slice(spark, tables_dir, stored_path=stored)
-    mx = src.filter(F.col("created_at") < F.lit("2025-12-01").cast("timestamp")).agg(F.max("created_at")).first()[0]
-    if mx is not None:
-        assert the_slice.filter(F.col("created_at") < F.lit(mx) - F.expr("INTERVAL 1 HOUR 1 SECOND")).count() == 0
+def test_loads_in_a_row_update_one_stored_table(spark, tmp_path):
+    # Made-up sessions: the second load brings a changed row, a new one and a later load time.
+    schema = RAW_SCHEMAS["funnel_sessions"]
+    path = str(tmp_path / "stored")
+
+    def load(day, *rows):
+        root = tmp_path / f"day{day}"
+        table = spark.createDataFrame(rows, "id string, city string, created_at string")
+        full = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in spark.createDataFrame([], schema).schema])
+        full.withColumn("loaded_at", F.lit(f"2025-02-0{day}").cast("timestamp")).write.parquet(f"{root}/funnel_sessions.parquet")
+        part = loads.run_incremental_session_slice(spark, str(root), stored_path=path)
+        stored = read_keyed(spark, path, part.schema)
+        return {r.id for r in part.collect()}, {r.id: (r.city, r.loaded_at.day) for r in stored.collect()}
+
+    old, first, again, new = ("a", "x", "2025-01-01 08:00:00"), ("b", "y", "2025-01-01 12:00:00"), ("b", None, "2025-01-01 12:00:00"), ("c", "z", "2025-01-01 13:00:00")
+    assert load(1, old, first)[1] == {"a": ("x", 1), "b": ("y", 1)}
+    merged = {"a": ("x", 1), "b": (None, 1), "c": ("z", 2)}
+    assert load(2, old, again, new) == ({"b", "c"}, merged)
+    assert load(3, old, again, new)[1] == merged
+
+
+def test_log_load_builds_on_its_stored_table(spark, tmp_path):
+    # Made-up log lines of two days; the second replays an older line.
+    def load(day, *lines):
+        root = tmp_path / f"log{day}"
+        rows = [(n, "f", f'{{"type": "RECORD", "stream": "invoices", "record": {{"id": "{i}", "status": "{s}"}}}}') for n, i, s in lines]
+        spark.createDataFrame(rows, RAW_SCHEMAS["tap_messages"]).write.parquet(f"{root}/tap_messages.parquet")
+        return {r.id: r.status for r in ingest.run_load_invoices(spark, str(root), stored_path=str(tmp_path / "invoices")).collect()}
+
+    assert load(1, (1, "i1", "open"), (2, "i2", "open")) == {"i1": "open", "i2": "open"}
+    assert load(2, (1, "i1", "open"), (3, "i2", "paid")) == {"i1": "open", "i2": "paid"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.payments import real_charges
 from tidemark.plans import master
+from tidemark.plans.funnels import converted_charges
 from tidemark.sources.tables import Tables
 
 
@@ -42,3 +43,20 @@ def test_consistency_has_no_gap_between_master_and_daily(spark, tables_dir):
     assert set(rows) == {"master_charges", "payments_daily", "funnel_conversions"}
     assert rows["payments_daily"].payments_gap == 0 and float(rows["payments_daily"].revenue_gap_usd) == 0.0
     assert rows["master_charges"].payments_gap == 0
+
+
+def test_consistency_counts_each_charge_once(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    conv = converted_charges(t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges)
+    assert conv.count() == conv.select("charge_id").distinct().count()
+
+
+def test_order_value_per_attempt_includes_failed_amounts(spark):
+    # Made-up attempts of one intent: a failed 30.00, then a successful 10.00.
+    dims = {"date": "2025-01-01", "funnel_name": None, "card_country": None, "card_brand": "visa", "description": "d"}
+    rows = [(*dims.values(), status, amount, 0, False, category, "pi", created)
+            for status, amount, category, created in (("failed", 3000, "card_declined", 1), ("succeeded", 1000, None, 2))]
+    attempts = spark.createDataFrame(rows, "date string, funnel_name string, card_country string, card_brand string, description string, status string, "
+                                     "amount long, amount_refunded long, refunded boolean, failure_category string, payment_intent string, created long")
+    r = master.payments_daily(attempts).first()
+    assert (float(r.avg_order_value_per_attempt), float(r.avg_order_value_per_success), float(r.failed_revenue_usd), r.failures_card_declined) == (20.0, 10.0, 30.0, 1)

@@ -70,6 +70,14 @@ def conversion_rows(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame
             .join(f, F.col("s.funnel_id") == F.col("f_id"), "left"))
 
 
+def converted_charges(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, funnel_subs: DataFrame,
+                      charges: DataFrame) -> DataFrame:
+    """``charge_id``, ``conversion_date`` and ``revenue_usd`` of each charge in the conversion mart, once."""
+    rows = conversion_rows(sessions, funnels, psp_subs, funnel_subs, charges).filter(F.col("ch_id").isNotNull())
+    return (rows.groupBy(F.col("ch_id").alias("charge_id"))
+            .agg(F.min(F.to_date("ch_created")).alias("conversion_date"), F.min(cents_to_usd("ch_amount")).alias("revenue_usd")))
+
+
 def funnel_conversions(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, funnel_subs: DataFrame,
                        charges: DataFrame) -> DataFrame:
     """The conversion mart: one row per session and combination of subscriptions and first-day charge."""

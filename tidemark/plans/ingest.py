@@ -27,7 +27,11 @@ def ingest(lines: DataFrame, records_path: str | None = None, quarantine_path: s
 
 
 def load_keyed(batch: DataFrame, path: str, key: str) -> DataFrame:
-    """Upsert a typed batch (with its ``line_id``) into the table at ``path``; return it without line ids."""
+    """Upsert a typed batch (with its ``line_id``) into the table at ``path``; return it without line ids.
+
+    The loads below take that path as ``stored_path``, so that each builds on the one before; without it
+    they start a new table.
+    """
     return upsert_keyed(batch, path, [key]).drop("line_id")
 
 
@@ -39,40 +43,40 @@ def run_tap_message_rejects(spark, root: str) -> DataFrame:
     return write_mart(tap.rejects(Tables(spark, root).tap_messages), "tap_quarantine")
 
 
-def run_load_payment_intents(spark, root: str) -> DataFrame:
+def run_load_payment_intents(spark, root: str, stored_path: str | None = None) -> DataFrame:
     lines = Tables(spark, root).tap_messages
-    return load_keyed(tap.payment_intents(lines), run_dir(spark, "payment_intents"), "id")
+    return load_keyed(tap.payment_intents(lines), stored_path or run_dir(spark, "payment_intents"), "id")
 
 
-def run_load_invoices(spark, root: str) -> DataFrame:
-    return load_keyed(tap.invoices(Tables(spark, root).tap_messages), run_dir(spark, "invoices"), "id")
+def run_load_invoices(spark, root: str, stored_path: str | None = None) -> DataFrame:
+    return load_keyed(tap.invoices(Tables(spark, root).tap_messages), stored_path or run_dir(spark, "invoices"), "id")
 
 
-def run_load_refunds(spark, root: str) -> DataFrame:
-    return load_keyed(tap.refunds(Tables(spark, root).tap_messages), run_dir(spark, "refunds"), "id")
+def run_load_refunds(spark, root: str, stored_path: str | None = None) -> DataFrame:
+    return load_keyed(tap.refunds(Tables(spark, root).tap_messages), stored_path or run_dir(spark, "refunds"), "id")
 
 
-def run_load_products(spark, root: str) -> DataFrame:
-    return load_keyed(tap.products(Tables(spark, root).tap_messages), run_dir(spark, "products"), "id")
+def run_load_products(spark, root: str, stored_path: str | None = None) -> DataFrame:
+    return load_keyed(tap.products(Tables(spark, root).tap_messages), stored_path or run_dir(spark, "products"), "id")
 
 
-def run_load_session_replies(spark, root: str) -> DataFrame:
+def run_load_session_replies(spark, root: str, stored_path: str | None = None) -> DataFrame:
     lines = Tables(spark, root).tap_messages
-    return load_keyed(tap.session_replies(lines), run_dir(spark, "session_replies"), "id")
+    return load_keyed(tap.session_replies(lines), stored_path or run_dir(spark, "session_replies"), "id")
 
 
 # Merchant id given to alerts whose record does not carry one.
 DEFAULT_MERCHANT_ID = "default"
 
 
-def run_normalize_fraud_alerts(spark, root: str, merchant_id: str = DEFAULT_MERCHANT_ID) -> DataFrame:
+def run_normalize_fraud_alerts(spark, root: str, merchant_id: str = DEFAULT_MERCHANT_ID, stored_path: str | None = None) -> DataFrame:
     lines = Tables(spark, root).tap_messages
-    return load_keyed(tap.fraud_alerts(lines, merchant_id), run_dir(spark, "alerts"), "alert_id")
+    return load_keyed(tap.fraud_alerts(lines, merchant_id), stored_path or run_dir(spark, "alerts"), "alert_id")
 
 
-def run_normalize_chargeback_alerts(spark, root: str, since: str = tap.CHARGEBACK_SINCE) -> DataFrame:
+def run_normalize_chargeback_alerts(spark, root: str, since: str = tap.CHARGEBACK_SINCE, stored_path: str | None = None) -> DataFrame:
     lines = Tables(spark, root).tap_messages
-    return load_keyed(tap.chargeback_alerts(lines, since), run_dir(spark, "chargeback_alerts"), "external_id")
+    return load_keyed(tap.chargeback_alerts(lines, since), stored_path or run_dir(spark, "chargeback_alerts"), "external_id")
 
 
 def run_duplicate_stream_records(spark, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from one hour before the greatest time already stored (the hour absorbs late wri
 slice is upserted into the stored table by id: incoming rows replace stored ones whole, NULLs
 included, except ``loaded_at``, which keeps the time the row was first loaded. The merge is one full
 outer join on id, so it scales with the table like any shuffle join; each load writes a new version
-in a fresh folder of the run and the previous version stays readable until it completes.
+beside the previous one, which stays current until the write completes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
-from tidemark.sources.sinks import write_mart
+from tidemark.sources.sinks import read_keyed, write_version
 from tidemark.sources.tables import Tables
 
 LOOKBACK = "INTERVAL 1 HOUR"
@@ -74,15 +74,18 @@ def run_incremental_load(spark, root: str, table: str, ts_col: str, order: Seque
                          stored_path: str | None = None, full: bool = False) -> DataFrame:
     """One daily load of ``table``: find the stored maximum, select the slice, upsert it by id.
 
-    With no stored table yet (``stored_path`` None or empty), the first load stores the whole source
-    and the incremental read runs against it. Returns the slice that was re-read.
+    ``stored_path`` is the folder that holds the table's versions from load to load (default: a fresh
+    one). With nothing stored yet, the first load stores the whole source. Returns the slice that was
+    re-read.
     """
+    path = stored_path or run_dir(spark, f"{table}_stored")
     source = getattr(Tables(spark, root), table)
-    stored = spark.read.schema(source.schema).parquet(stored_path) if stored_path else None
+    stored = read_keyed(spark, path, source.schema)
     if stored is None:
-        stored = write_mart(upsert_by_id(None, source, order), f"{table}_stored")
+        stored = write_version(upsert_by_id(None, source, order), path)
+        return incremental_slice(source, ts_col, stored_max(stored, ts_col), full)
     the_slice = incremental_slice(source, ts_col, stored_max(stored, ts_col), full)
-    write_mart(upsert_by_id(stored, the_slice, order), f"{table}_stored")
+    write_version(upsert_by_id(stored, the_slice, order), path)
     return the_slice
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.money import MONEY
 from tidemark.functions.payments import SUCCEEDED
-from tidemark.plans.funnels import first_session_per_profile, funnel_conversions
+from tidemark.plans.funnels import converted_charges, first_session_per_profile
 from tidemark.plans.payments import attempt_sequence, charge_facts, intent_groups, match_subscriptions, \
     payment_metrics
 from tidemark.sources import tap
@@ -86,7 +86,7 @@ PAYMENTS_DAILY_DIMS = ["date", "funnel_name", "card_country", "card_brand", "des
 
 def payments_daily(rows: DataFrame) -> DataFrame:
     """Per date, funnel, card country, card brand and description: attempts and outcomes, success
-    rate, order value per attempt and per success, refund rate and recovery rate.
+    rate, order value per attempt (failed ones included) and per success, refund rate and recovery rate.
 
     Attempt metrics and intent retry metrics are two aggregations over the same keys, joined NULL-safe
     on the keys (a NULL card country is a group of its own).
@@ -106,9 +106,10 @@ def payments_daily(rows: DataFrame) -> DataFrame:
 
     return j.select(
         *dims, "total_attempts", "successful_payments", "failed_payments", "gross_revenue_usd", "refunded_usd",
-        "net_revenue_usd", "refund_count",
+        "net_revenue_usd", "refund_count", "failed_revenue_usd", "failures_insufficient_funds", "failures_card_declined",
+        "failures_fraud_block", "failures_authentication_required", "failures_technical_error",
         ratio(F.col("successful_payments"), F.col("total_attempts")).alias("success_rate"),
-        ratio(F.col("gross_revenue_usd"), F.col("total_attempts"), 2).alias("avg_order_value_per_attempt"),
+        ratio(F.col("gross_revenue_usd") + F.col("failed_revenue_usd"), F.col("total_attempts"), 2).alias("avg_order_value_per_attempt"),
         ratio(F.col("gross_revenue_usd"), F.col("successful_payments"), 2).alias("avg_order_value_per_success"),
         ratio(F.col("refunded_usd"), F.col("gross_revenue_usd")).alias("refund_rate"),
         F.coalesce("intents_with_retry", F.lit(0)).cast("bigint").alias("intents_with_retry"),
@@ -124,7 +125,7 @@ def revenue_consistency(master: DataFrame, conversions: DataFrame, daily: DataFr
     """Succeeded payments and revenue over the ``days`` days ending ``as_of`` from three marts, beside
     the master charge table, with the gaps to it.
 
-    Each mart is reduced to one row; the four rows are stacked, and the master row is attached to each
+    ``conversions`` has one row per charge, however many sessions and subscriptions lead to it. Each mart is reduced to one row; the four rows are stacked, and the master row is attached to each
     by a window over those four rows.
     """
     end = F.lit(as_of).cast("date")
@@ -141,9 +142,8 @@ def revenue_consistency(master: DataFrame, conversions: DataFrame, daily: DataFr
         daily.filter(within("date")).agg(
             F.sum("successful_payments").alias("payments"), F.sum("gross_revenue_usd").cast(MONEY).alias("revenue_usd"))
         .select(F.lit(1).alias("_o"), F.lit("payments_daily").alias("source"), "payments", "revenue_usd"),
-        conversions.filter(within("conversion_date") & F.col("had_purchase")).agg(
-            F.countDistinct("session_id", "conversion_timestamp").alias("payments"),
-            F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"))
+        conversions.filter(within("conversion_date")).agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"))
         .select(F.lit(2).alias("_o"), F.lit("funnel_conversions").alias("source"), "payments", "revenue_usd"),
     ]
     out = parts[0]
@@ -193,5 +193,5 @@ def run_revenue_consistency(spark, root: str, as_of: str | None = None) -> DataF
     if as_of is None:
         as_of = t.charges.agg(F.max(F.to_date("created")).cast("string")).first()[0] or "1970-01-01"
     master = rows.select("date", "status", "amount_usd")
-    conv = funnel_conversions(t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges)
+    conv = converted_charges(t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges)
     return revenue_consistency(master, conv, payments_daily(rows), as_of)

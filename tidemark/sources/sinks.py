@@ -48,6 +48,14 @@ def read_keyed(spark, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{path}/v={vs[-1]}") if vs else None
 
 
+def write_version(table: DataFrame, path: str) -> DataFrame:
+    """Store ``table`` as the next version of the keyed table at ``path``; earlier versions stay readable."""
+    spark = table.sparkSession
+    n = max(_versions(spark, path), default=-1) + 1
+    table.write.mode("overwrite").parquet(f"{path}/v={n}")
+    return spark.read.schema(table.schema).parquet(f"{path}/v={n}").select(*table.columns)
+
+
 def upsert_keyed(batch: DataFrame, path: str, keys: Sequence[str], order: str = "line_id",
                  version: int | None = None) -> DataFrame:
     """Upsert ``batch`` into the keyed table at ``path`` and return the new version.
