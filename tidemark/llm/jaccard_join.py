@@ -194,9 +194,12 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     # What is still apart within a list is compared in full; one of the two is always outside the head's component.
     links = spark.read.parquet(f"{path}/small_links").unionByName(spark.read.parquet(f"{path}/first_links"))
     parts = connected_components(links)
-    placed = listed.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    heads = placed.select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
-    lists.join(placed, "doc_id").join(heads, "head").write.parquet(f"{path}/placed")
+    # Stored first: a join of stored tables can be split where one head has very many members.
+    listed.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{path}/components")
+    placed = spark.read.parquet(f"{path}/components")
+    heads = placed.join(lists.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
+    heads.write.parquet(f"{path}/heads")
+    lists.join(placed, "doc_id").join(small(spark.read.parquet(f"{path}/heads")), "head").write.parquet(f"{path}/placed")
     placed = spark.read.parquet(f"{path}/placed")
     mixed_lists = placed.filter("component != head_component").select("part").distinct()
     outside, inside = placed.filter("component != head_component").alias("l"), placed.join(mixed_lists, "part").filter("doc_id != head").alias("r")
