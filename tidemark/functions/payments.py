@@ -90,13 +90,6 @@ def recovery_action(status: Column, code: Column) -> Column:
     return F.when(status == SUCCEEDED, F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(FALLBACK_ACTION)))
 
 
-def action_for_category(category: Column) -> Column:
-    expr = None
-    for cat, act in ACTION_BY_CATEGORY.items():
-        expr = F.when(category == cat, F.lit(act)) if expr is None else expr.when(category == cat, F.lit(act))
-    return expr
-
-
 def classify_failures(charges: DataFrame) -> DataFrame:
     st, code = F.col("status"), F.col("failure_code")
     return charges.withColumn("failure_category", failure_category(st, code)).withColumn(

@@ -18,15 +18,6 @@ def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """``DISTINCT ON``: the first row of each key under ``order`` (which must end with a unique column).
-
-    Planned as a window group limit, so each task keeps one row per key while it sorts.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def carry_last(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], value: Column,
                bucket: Column, out: str, inclusive: bool = True) -> DataFrame:
     """For each row, the last non-NULL ``value`` among the rows of its ``by`` group up to it in ``order``.
@@ -71,23 +62,3 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], bucket: Colu
     return (keyed.join(offsets, [*by, "_bkt"], "left")
             .withColumn(out, (F.row_number().over(w_local) + F.col("_off")).cast("bigint"))
             .drop("_bkt", "_off"))
-
-
-def trailing_sum(df: DataFrame, order: str, cols: Sequence[str], rows: int = 30, suffix: str = "_prev") -> DataFrame:
-    """Sum over the previous ``rows`` rows (not the current one) in ``order``; NULL on the first row.
-
-    Meant for tables with one row per day: the window is unpartitioned, and the table's size is bounded
-    by the number of days, not by the data.
-    """
-    w = Window.orderBy(order).rowsBetween(-rows, -1)
-    for c in cols:
-        df = df.withColumn(c + suffix, F.sum(c).over(w))
-    return df
-
-
-def share_of_total(df: DataFrame, group: Sequence[str], measure: str, total: str, share: str,
-                   digits: int = 4) -> DataFrame:
-    """Group total on every row and the row's share of it, rounded."""
-    w = Window.partitionBy(*[F.col(g) for g in group])
-    return (df.withColumn(total, F.sum(measure).over(w))
-            .withColumn(share, F.when(F.col(total) > 0, F.round(F.col(measure) / F.col(total), digits))))
