@@ -34,7 +34,6 @@ FAILURE_RULES: list[tuple[tuple[str, ...], str, str]] = [
 ]
 FALLBACK_CATEGORY, FALLBACK_ACTION = "technical_error", "contact_support"
 FRAUD_CODES = FAILURE_RULES[2][0]
-ACTION_BY_CATEGORY = {cat: act for _, cat, act in FAILURE_RULES} | {FALLBACK_CATEGORY: FALLBACK_ACTION}
 
 SUCCEEDED = "succeeded"
 CREATION = "Subscription creation"
