@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import mixed, shingle_hashes, word_hashes
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 from tidemark.session import run_dir
 
 SHINGLE_WORDS = 3
@@ -159,7 +159,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     share an id share links.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "jaccard_join")
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = rows.filter("doc_id is not null")
     describe_sets(described, percent, words).write.parquet(f"{path}/described")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
@@ -38,7 +38,7 @@ def language_counts(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
     Each task adds up its own counts, so the shuffle carries at most languages x buckets rows per task.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, tex
 
     A text that is NULL or has no letter, and every text when no language was learned, is ``und`` with score 0.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((names, model))
 
     @F.pandas_udf("lang_pred string, score double, langs map<string,double>")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.encoding import text_encoder, tokenizer_path
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 from tidemark.session import run_dir
 
 SEQUENCE_TOKENS = 2_048
@@ -32,7 +32,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     The first piece takes the remainder. A NULL or empty text is one piece holding the end id. Repeated
     rows give repeated pieces.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     closing = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches):
@@ -83,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
     sequences, so at most one sequence per task is left partly empty for want of pieces. ``pieces`` should
     be a stored table: it is counted first.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     tasks = max(1, -(-pieces.count() // PIECES_PER_TASK))
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import mixed, word_hashes
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 from tidemark.session import run_dir
 
 BUCKET_BITS = 18
@@ -54,7 +54,7 @@ def fit_log_ratio(docs: DataFrame, text: str, fitted: Column) -> np.ndarray:
 
     A task sends one row per bucket it has seen; the driver receives the finished table of 2^18 buckets.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     size = 1 << BUCKET_BITS
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +78,7 @@ def fit_log_ratio(docs: DataFrame, text: str, fitted: Column) -> np.ndarray:
 
 def with_log_weight(docs: DataFrame, log_ratio: np.ndarray, text: str = "text", out: str = "log_weight") -> DataFrame:
     """``docs`` with the log importance weight of each whole text; minus infinity for a text without words."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(log_ratio)
 
     @F.pandas_udf("double")

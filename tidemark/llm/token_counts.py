@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.encoding import BYTE_LEVEL_PIECES, text_encoder, tokenizer_path
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 
 FREQUENT_PIECES = 8_192
 TRACKED_PIECES = 16_384
@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", out: str =
     NULL and empty texts have 0 tokens. Strings of the tokenizer's special tokens inside a text count as
     the library counts them by default. Every row and column is kept; an existing ``out`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = text_encoder(tokenizer)
     frequent = {} if encoder.kind != "byte_level" else {p: len(encoder.piece_ids(p)) for p in frequent_pieces(docs, text)}
     shared = docs.sparkSession.sparkContext.broadcast(frequent)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.encoding import text_encoder, tokenizer_path
-from tidemark.llm.workers import ship_package
+from tidemark.llm.workers import prepare_workers
 from tidemark.session import run_dir
 
 BLOCK_IDS = 65_536
@@ -56,7 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     NULL and empty texts are just the end id. Rows without a key come first; rows that repeat a key keep
     their input order and may lie in different shards. A document longer than a block gets its own block.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     closing = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches):
@@ -93,7 +93,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     ``ids`` holds little-endian unsigned 32-bit integers, which the checksum covers; without ``with_ids`` it is NULL. The only table gathered in one place has a row per shard.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     files = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(

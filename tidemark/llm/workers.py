@@ -1,4 +1,4 @@
-"""Makes this package importable in Spark's Python workers."""
+"""Readies Spark's Python workers for this package."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Text a worker holds at once; Spark's own limit of 64 MB takes several times that in each worker and executor.
+BATCH_BYTES = 4 << 20
+
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors once per application, so Python functions run there without an install."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors once per application and limit the session's batches to ``BATCH_BYTES``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
