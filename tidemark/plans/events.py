@@ -42,6 +42,13 @@ def session_first_touch(events: DataFrame) -> DataFrame:
                         is_paid_traffic().alias("is_paid_traffic"), ad_platform().alias("ad_platform"))
 
 
+def events_with_first_touch(events: DataFrame) -> DataFrame:
+    """Every web event with the source, campaign and click id of its funnel session's earliest event."""
+    touch = session_first_touch(events).select("ff_session_id", "first_event_at", "utm_source", "utm_campaign", "fbclid")
+    return web_events(events).select("uuid", "event_type", "event_time", "ff_session_id").join(touch, "ff_session_id").select(
+        "uuid", "event_type", "event_time", "ff_session_id", "first_event_at", "utm_source", "utm_campaign", "fbclid")
+
+
 def session_engagement(events: DataFrame) -> DataFrame:
     """Per funnel session id seen in web events: counts, time span and counts per event type.
 
@@ -193,6 +200,10 @@ def run_session_first_touch(spark, root: str) -> DataFrame:
     return session_first_touch(Tables(spark, root).app_events)
 
 
+def run_events_with_first_touch(spark, root: str) -> DataFrame:
+    return events_with_first_touch(Tables(spark, root).app_events)
+
+
 def run_session_engagement(spark, root: str) -> DataFrame:
     return session_engagement(Tables(spark, root).app_events)
 

@@ -8,7 +8,9 @@ table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
@@ -26,6 +28,26 @@ def ingest(lines: DataFrame, records_path: str | None = None, quarantine_path: s
                       path=records_path).select(*RECORD_COLUMNS)
 
 
+def apply_stream_rules(records: DataFrame, drop_streams: Sequence[str] = ("events_list",),
+                       integer_fields: Sequence[str] = ("timeline_hidden",)) -> DataFrame:
+    """Records outside ``drop_streams``, their top-level ``integer_fields`` made whole numbers.
+
+    Fractions are cut off, true and false become 1 and 0, and text that holds a number becomes that number.
+    NULL and any other value stay. Records without such a field keep their text.
+    """
+    def whole(value: Column) -> Column:
+        text = value.cast("string")
+        number = F.when(text == "true", "1").when(text == "false", "0").otherwise(
+            F.regexp_extract(text.try_cast("decimal(38,10)").cast("string"), r"^-?\d+", 0))
+        return F.when(F.length(number) > 0, F.try_parse_json(number)).otherwise(value)
+
+    fields = F.from_json("record", "map<string,variant>")
+    changed = F.transform_values(fields, lambda k, v: F.when(k.isin(*integer_fields), whole(v)).otherwise(v))
+    present = F.exists(F.json_object_keys("record"), lambda k: k.isin(*integer_fields))
+    return records.filter(~F.col("stream").isin(*drop_streams)).select(
+        "line_id", "stream", F.when(present, F.to_json(changed, {"ignoreNullFields": "false"})).otherwise(F.col("record")).alias("record"))
+
+
 def load_keyed(batch: DataFrame, path: str, key: str) -> DataFrame:
     """Upsert a typed batch (with its ``line_id``) into the table at ``path``; return it without line ids.
 
@@ -39,6 +61,10 @@ def run_ingest_tap_messages(spark, root: str) -> DataFrame:
     return ingest(Tables(spark, root).tap_messages)
 
 
+def run_apply_stream_rules(spark, root: str) -> DataFrame:
+    return apply_stream_rules(tap.records(Tables(spark, root).tap_messages))
+
+
 def run_tap_message_rejects(spark, root: str) -> DataFrame:
     return write_mart(tap.rejects(Tables(spark, root).tap_messages), "tap_quarantine")
 

@@ -73,6 +73,15 @@ RAW_SCHEMAS: dict[str, str] = {
         "screen_index int, element_custom_id string, element_type string, value string, created_at timestamp"
     ),
     "tap_messages": "line_id bigint, file_name string, line string",
+    "disputes": (
+        "id string, charge string, amount bigint, currency string, reason string, status string, "
+        "is_charge_refundable boolean, created timestamp_ntz, updated timestamp_ntz"
+    ),
+    "installs": (
+        "id string, appsflyer_id string, customer_user_id string, install_time timestamp, media_source string, "
+        "campaign string, campaign_id string, adset_id string, ad_id string, platform string, country_code string, "
+        "is_retargeting boolean, cost_value double, cost_currency string"
+    ),
 }
 
 
