@@ -55,3 +55,18 @@ def test_leaks_with_exchanged_values(spark):
         (3, ask("Bob", 30, "Eve", "7 kg", "Sam", "Bob")), (4, None), (5, ""), (None, ask("Tom", 12, "Ann", "5 kg", "Tom", "Tom")), (7, "too short")], "doc_id long, text string")
     assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1, True), (2, 1, False)}
     assert decontamination.drop_leaks(docs, items).count() == 5
+
+
+def _leaks(spark, item, *texts):
+    """The places of the ``texts`` in which ``item`` was found, with whether it was verbatim."""
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["verbatim"] for r in decontamination.find_leaks(docs, items).collect()}
+
+
+def test_a_quoted_part_is_found_whatever_follows(spark):
+    # Made-up questions: the first 17 words are quoted, then other names and numbers follow.
+    quote = "the old train to Rome leaves with 12 people on board and stops at noon near the river"
+    item = f"Today {quote} where Tom and 12 men get off. How many of them will Tom see again?"
+    assert _leaks(spark, item, f"Today {quote} where Sam and 30 men get off. How many of them will Bob see again?",
+                  f"We know {quote} and 15 cows. There is no bridge, so Ann and 12 of us wait for Sam and Eve.") == {0: True, 1: True}

@@ -1,8 +1,9 @@
 """Finds benchmark items in documents, also when their numbers, names and units were exchanged.
 
 Texts become templates in which numbers, names and units are typed placeholders. Windows of eight template
-words are matched by hash. Where enough windows of an item line up in a document, the values behind the
-placeholders must correspond one to one; otherwise the document only has the same kind of sentence.
+words are matched by hash. Where enough windows of an item line up in a document, either enough of them are
+the same word for word, or the values behind their placeholders must correspond one to one; otherwise the
+document only has the same kind of sentence. Text outside the matching windows has no say.
 Everything is a built-in expression.
 """
 
@@ -50,7 +51,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """``doc_id``, ``item_id``, ``windows`` and ``verbatim``: one row per document and benchmark item found in it.
 
     An item counts as found when six of its windows (all, if it has fewer) line up, which is a passage of
-    thirteen words. Items under eight words are not searched, as they match common phrases. NULL texts and
+    thirteen words; ``verbatim`` tells whether so many are the same word for word. Items under eight words are not searched, as they match common phrases. NULL texts and
     rows without an id are never reported; rows that share an id are reported once.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
@@ -61,22 +62,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null and text is not null")
     found = rows.select("doc_id", F.posexplode(window_hashes(template_words(F.col("text")))).alias("place", "hash")).join(small(windows), "hash")
-    aligned = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.countDistinct("item_place").alias("windows"))
-               .join(needed, "item_id").filter("windows >= needed").drop("needed"))
+    aligned = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
+               .join(needed, "item_id").filter(F.size("places") >= F.col("needed")))
     aligned.write.parquet(f"{path}/aligned")
 
     hits = spark.read.parquet(f"{path}/aligned")
     both = (rows.join(small(hits), "doc_id").withColumn("words", template_words(F.col("text"), values=True)).drop("text")
             .join(named.select("item_id", template_words(F.col("text"), values=True).alias("item_words")), "item_id"))
-    return (both.withColumn("slots", slot_pairs("words", "item_words", "shift")).filter(one_to_one(F.col("slots")))
-            .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.max(F.forall("slots", lambda s: s["theirs"] == s["ours"])).alias("verbatim")))
+    judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), slot_pairs().alias("slots"))
+    return (judged.filter(F.col("verbatim") | one_to_one(F.col("slots")))
+            .groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("verbatim").alias("verbatim")))
 
 
-def slot_pairs(words: str, item_words: str, shift: str) -> Column:
-    """Distinct pairs of an item's value and the document's, where both have a placeholder of one type."""
-    pairs = F.expr(f"transform({item_words}, (w, i) -> struct(w as theirs, get({words}, i + {shift}) as ours))")
-    marks = [NAME, NUMBER, UNIT]
-    return F.array_distinct(F.filter(pairs, lambda p: F.substring(p["theirs"], 1, 1).isin(marks) & (F.substring(p["theirs"], 1, 1) == F.substring(p["ours"], 1, 1))))
+def literal_windows() -> Column:
+    """How many of the matching windows (``places``) have the same values in item and document."""
+    return F.size(F.expr(f"filter(places, p -> slice(item_words, int(p) + 1, {WINDOW}) = slice(words, int(p + shift) + 1, {WINDOW}))"))
+
+
+def slot_pairs() -> Column:
+    """Distinct pairs of an item's value and the document's, at the placeholders that matching windows (``places``) cover."""
+    covered = f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"
+    pairs = F.expr(f"transform({covered}, i -> struct(get(item_words, int(i)) as theirs, get(words, int(i + shift)) as ours))")
+    return F.array_distinct(F.filter(pairs, lambda p: F.substring(p["theirs"], 1, 1).isin([NAME, NUMBER, UNIT])))
 
 
 def one_to_one(slots: Column) -> Column:
