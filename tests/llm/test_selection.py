@@ -70,3 +70,10 @@ def test_a_quoted_part_is_found_whatever_follows(spark):
     item = f"Today {quote} where Tom and 12 men get off. How many of them will Tom see again?"
     assert _leaks(spark, item, f"Today {quote} where Sam and 30 men get off. How many of them will Bob see again?",
                   f"We know {quote} and 15 cows. There is no bridge, so Ann and 12 of us wait for Sam and Eve.") == {0: True, 1: True}
+
+
+def test_new_numbers_and_units_may_coincide(spark):
+    # A made-up question with new values.
+    ask = "If a pump runs for {} {} and then rests for {} {}, how often does it start while Tom sleeps?".format
+    assert _leaks(spark, ask(12, "hours", 15, "minutes"), ask(20, "hours", 20, "minutes"), ask(30, "hours", 15, "hours")) == {0: False, 1: False}
+    assert _leaks(spark, ask(12, "hours", 12, "hours"), ask(20, "hours", 31, "minutes")) == {0: False}

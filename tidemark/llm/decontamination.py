@@ -2,8 +2,9 @@
 
 Texts become templates in which numbers, names and units are typed placeholders. Windows of eight template
 words are matched by hash. Where enough windows of an item line up in a document, either enough of them are
-the same word for word, or the values behind their placeholders must correspond one to one; otherwise the
-document only has the same kind of sentence. Text outside the matching windows has no say.
+the same word for word, or their names must correspond one to one; otherwise the document only has the same
+kind of sentence. Numbers and units may coincide or differ freely, as small ones often do. Text outside the
+matching windows has no say.
 Everything is a built-in expression.
 """
 
@@ -69,8 +70,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     hits = spark.read.parquet(f"{path}/aligned")
     both = (rows.join(small(hits), "doc_id").withColumn("words", template_words(F.col("text"), values=True)).drop("text")
             .join(named.select("item_id", template_words(F.col("text"), values=True).alias("item_words")), "item_id"))
-    judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), slot_pairs().alias("slots"))
-    return (judged.filter(F.col("verbatim") | one_to_one(F.col("slots")))
+    judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), name_pairs().alias("names"))
+    return (judged.filter(F.col("verbatim") | one_to_one(F.col("names")))
             .groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("verbatim").alias("verbatim")))
 
 
@@ -79,16 +80,16 @@ def literal_windows() -> Column:
     return F.size(F.expr(f"filter(places, p -> slice(item_words, int(p) + 1, {WINDOW}) = slice(words, int(p + shift) + 1, {WINDOW}))"))
 
 
-def slot_pairs() -> Column:
-    """Distinct pairs of an item's value and the document's, at the placeholders that matching windows (``places``) cover."""
+def name_pairs() -> Column:
+    """Distinct pairs of an item's name and the document's, at the places that matching windows (``places``) cover."""
     covered = f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"
     pairs = F.expr(f"transform({covered}, i -> struct(get(item_words, int(i)) as theirs, get(words, int(i + shift)) as ours))")
-    return F.array_distinct(F.filter(pairs, lambda p: F.substring(p["theirs"], 1, 1).isin([NAME, NUMBER, UNIT])))
+    return F.array_distinct(F.filter(pairs, lambda p: F.startswith(p["theirs"], F.lit(NAME))))
 
 
-def one_to_one(slots: Column) -> Column:
-    """Whether no value stands for two others, in either direction."""
-    return (F.size(F.array_distinct(slots["theirs"])) == F.size(slots)) & (F.size(F.array_distinct(slots["ours"])) == F.size(slots))
+def one_to_one(pairs: Column) -> Column:
+    """Whether no name stands for two others, in either direction."""
+    return (F.size(F.array_distinct(pairs["theirs"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["ours"])) == F.size(pairs))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
