@@ -46,6 +46,14 @@ def test_rules_hosts_and_spread_trust(spark):
         8: ("b.org", "/fr/2", "org/fr/", "allow"), 9: ("good.test", "/", None, "allow"), 10: ("bad.net", "/", "net/", "block")}
 
 
+def test_hosts_that_mostly_link_to_a_blocked_host_are_blocked(spark):
+    bad, home, other = '<a href="http://bad.net/">x</a>', '<a href="/home">x</a>', '<a href="http://other.test/">x</a>'  # made-up pages
+    pages = spark.createDataFrame([(f"http://farm{i}.test/", home * i + bad) for i in range(5)] + [
+        ("http://once.test/", bad + other * 9), ("http://other.test/", home), ("http://bad.net/", home)], "url string, html string")
+    found = {r["host"]: r["verdict"] for r in url_trust.judge_urls(pages).collect()}
+    assert found == {f"farm{i}.test": "block" for i in range(5)} | {"once.test": "allow", "other.test": "allow", "bad.net": "block"}
+
+
 def test_leaks_with_exchanged_values(spark):
     # A made-up benchmark question, its copies and a text of the same kind.
     ask = "If {} has {} apples and gives {} {} of them to {}, how many apples does {} have left after all?".format

@@ -1,8 +1,9 @@
 """URL verdicts from host rules and, where no rule speaks, from trust that spreads along links.
 
-Trust starts at hosts that a rule allows and follows links (personalised PageRank); distrust starts at
-blocked hosts and follows links backwards, since who links to a bad host is suspect. A host whose distrust
-exceeds its trust by the threshold is blocked.
+Trust starts at hosts that a rule allows and follows links (personalised PageRank). Distrust starts at
+blocked hosts and follows links backwards, since who links to a bad host is suspect: it is the mean distrust
+of the other hosts that a host links to, damped, and so does not depend on how many hosts do the same. A host
+whose distrust exceeds its trust by the threshold is blocked.
 """
 
 from __future__ import annotations
@@ -59,23 +60,26 @@ def host_seeds(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``: both kinds of rank, spread in the same rounds until they settle.
+    """``host``, ``trust`` and ``distrust``, spread in the same rounds until they settle.
 
+    A host divides its trust among its links. Its distrust is 0 to 1: the blocked share of its pages, and for
+    the rest the damped mean over its links to other hosts.
     Every round is written to the shared folder, so a lost executor costs one round and plans stay short.
     """
     spark, path = links.sparkSession, run_dir(links.sparkSession, "host_ranks")
-    both = lambda kind, a, b: links.select(F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("to"), "links")
-    edges = both("trust", "source", "target").unionByName(both("distrust", "target", "source"))
-    out = edges.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
-    edges.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all_links")).alias("part")).write.parquet(f"{path}/edges")
+    both = lambda kind, a, b: links.select(F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("to"), "source", "links")
+    edges = both("trust", "source", "target").unionByName(both("distrust", "target", "source").filter("host != to"))
+    out = edges.groupBy("kind", "source").agg(F.sum("links").alias("all_links"))
+    edges.join(out, ["kind", "source"]).select("kind", "host", "to", (F.col("links") / F.col("all_links")).alias("part")).write.parquet(f"{path}/edges")
     edges = spark.read.parquet(f"{path}/edges")
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "blocked")).alias("kind", "seed")).filter("seed > 0")
     start.select("kind", "host", "seed", F.col("seed").alias("rank")).write.parquet(f"{path}/0")
+    ranked = F.when(F.col("kind") == "trust", (1 - DAMPING) * F.col("seed") + F.col("rank")).otherwise(F.col("seed") + (1 - F.col("seed")) * F.col("rank"))
     for n in range(MOST_ROUNDS):
         now = spark.read.parquet(f"{path}/{n}")
         moved = edges.join(now, ["kind", "host"]).select("kind", F.col("to").alias("host"), F.lit(0.0).alias("seed"), (DAMPING * F.col("part") * F.col("rank")).alias("rank"), F.lit(0.0).alias("was"))
-        kept = now.select("kind", "host", "seed", ((1 - DAMPING) * F.col("seed")).alias("rank"), F.col("rank").alias("was"))
-        moved.unionByName(kept).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("seed", "rank", "was")]).write.parquet(f"{path}/{n + 1}")
+        kept = now.select("kind", "host", "seed", F.lit(0.0).alias("rank"), F.col("rank").alias("was"))
+        moved.unionByName(kept).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("seed", "rank", "was")]).withColumn("rank", ranked).write.parquet(f"{path}/{n + 1}")
         change, total = spark.read.parquet(f"{path}/{n + 1}").agg(F.sum(F.abs(F.col("rank") - F.col("was"))), F.sum("rank")).first()
         if not total or change <= SETTLED * total:
             break
