@@ -85,3 +85,11 @@ def test_new_numbers_and_units_may_coincide(spark):
     ask = "If a pump runs for {} {} and then rests for {} {}, how often does it start while Tom sleeps?".format
     assert _leaks(spark, ask(12, "hours", 15, "minutes"), ask(20, "hours", 20, "minutes"), ask(30, "hours", 15, "hours")) == {0: False, 1: False}
     assert _leaks(spark, ask(12, "hours", 12, "hours"), ask(20, "hours", 31, "minutes")) == {0: False}
+
+
+def test_names_that_begin_sentences_may_be_exchanged(spark):
+    # Made-up questions, and the first one again in another sentence and with names that do not correspond.
+    ask = "{} has 12 apples in a bag. {} gives half of them away. {} then eats one more. How many are left?".format
+    assert _leaks(spark, ask("Tom", "Tom", "Tom"), ask("Anna", "Anna", "Anna"), ask("Anna", "Eve", "Bob")) == {0: False}
+    assert _leaks(spark, "Tom has 12 apples and eats 5 of them after lunch.", "Anna has 12 apples and eats 5 of them after lunch.") == {0: False}
+    assert _leaks(spark, "How many apples are left in the bag after lunch?", "tell me how many apples are left in the bag after lunch") == {0: True}

@@ -1,7 +1,7 @@
 """Finds benchmark items in documents, also when their numbers, names and units were exchanged.
 
 Texts become templates in which numbers, names and units are typed placeholders. Windows of eight template
-words are matched by hash. Where enough windows of an item line up in a document, either enough of them are
+words are matched by hash, with words that begin a sentence taken both as plain words and as names. Where enough windows of an item line up in a document, either enough of them are
 the same word for word, or their names must correspond one to one; otherwise the document only has the same
 kind of sentence. Numbers and units may coincide or differ freely, as small ones often do. Text outside the
 matching windows has no say.
@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import run_hashes
+from tidemark.llm.shingles import let, run_hashes
 from tidemark.session import run_dir
 
 WINDOW = 8
 LEAST_WINDOWS = 6
 BROADCAST_ROWS = 1_000_000
 
-NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+# FIRST marks a capitalised word that begins a sentence, and so may be a name.
+NAME, NUMBER, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
 # Units of measure and currency signs that follow or precede a number.
 UNITS = "kg|g|mg|km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|lbs?|l|ml|litres?|liters?|hours?|h|minutes?|min|seconds?|s|days?|weeks?|years?|dollars?|euros?|cents?|percent|%|°c|°f|\\$|€|£"
 
@@ -28,19 +29,35 @@ UNITS = "kg|g|mg|km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|lbs?|l|ml|litres?|lite
 def template_words(text: Column, values: bool = False) -> Column:
     """The text's template as an array of words; with ``values``, each placeholder is followed by its value.
 
-    A capitalised word counts as a name unless it begins a sentence.
+    A capitalised word counts as a name unless it begins a sentence; then it stays a word, marked with ``FIRST``.
     """
     value = "$1" if values else ""
-    named = F.lower(F.regexp_replace(text, r"(\p{Lu}(?<=[\p{Ll}\p{N},;:] .)\p{L}*)", f" {NAME}{value} "))
+    begun = F.regexp_replace(text, r"(\p{Lu}(?<![\p{L}\p{N}°].)(?<![\p{L}\p{N},;:] .))", f"{FIRST}$1")
+    named = F.lower(F.regexp_replace(begun, r"(\p{Lu}(?<=[\p{Ll}\p{N},;:] .)\p{L}*)", f" {NAME}{value} "))
     plain = F.regexp_replace(named, r"(\p{N})[.,](?=\p{N})", "$1") if values else named
     numbered = F.regexp_replace(plain, r"(\p{N}+(?:[.,]\p{N}+)*)", f" {NUMBER}{value} ")
     measured = F.regexp_replace(numbered, rf"{NUMBER}(\p{{N}}*) +({UNITS})(?!\p{{L}})", f"{NUMBER}$1 {UNIT}{'$2' if values else ''} ")
-    return F.array_remove(F.split(measured, rf"[^\p{{L}}\p{{N}}%°$€£{NAME}{NUMBER}{UNIT}]+"), "")
+    return F.array_remove(F.split(measured, rf"[^\p{{L}}\p{{N}}%°$€£{NAME}{NUMBER}{UNIT}{FIRST}]+"), "")
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash for each run of eight words; none for a shorter text."""
-    return run_hashes(words, WINDOW, whole_if_short=False)
+def text_windows(text: Column) -> Column:
+    """``struct<count, hashes>``: a hash for each run of eight template words, none for a shorter text.
+
+    There are ``count`` runs, and each has two hashes: first all runs with sentence-initial words as they are,
+    then all runs with these words as names.
+    """
+    begins = lambda w: F.startswith(w, F.lit(FIRST))
+    plain = lambda words: F.transform(words, lambda w: F.when(begins(w), F.substring(w, 2, 1 << 30)).otherwise(w))
+    as_names = lambda words: F.transform(words, lambda w: F.when(begins(w), NAME).otherwise(w))
+    runs = lambda words: run_hashes(words, WINDOW, whole_if_short=False)
+    return let(template_words(text), lambda words: F.struct(
+        F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)).alias("count"), F.concat(runs(plain(words)), runs(as_names(words))).alias("hashes")))
+
+
+def placed_windows(table: DataFrame, key: str, place: str) -> DataFrame:
+    """``key``, ``place``, ``as_name`` and ``hash``: a row for each hash of the windows of ``text``."""
+    spread = table.select(key, text_windows(F.col("text")).alias("w")).select(key, F.col("w.count").alias("n"), F.posexplode("w.hashes").alias("at", "hash"))
+    return spread.select(key, (F.col("at") % F.col("n")).cast("int").alias(place), (F.col("at") >= F.col("n")).alias("as_name"), "hash")
 
 
 def small(table: DataFrame) -> DataFrame:
@@ -57,34 +74,43 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
     named = items.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).filter("text is not null")
-    named.select("item_id", F.posexplode(window_hashes(template_words(F.col("text")))).alias("item_place", "hash")).write.parquet(f"{path}/items")
+    placed_windows(named, "item_id", "item_place").groupBy("item_id", "item_place", "hash").agg(F.min("as_name").alias("item_as_name")).write.parquet(f"{path}/items")
     windows = spark.read.parquet(f"{path}/items")
-    needed = windows.groupBy("item_id").agg(F.least(F.count("*"), F.lit(LEAST_WINDOWS)).alias("needed"))
+    needed = windows.groupBy("item_id").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null and text is not null")
-    found = rows.select("doc_id", F.posexplode(window_hashes(template_words(F.col("text")))).alias("place", "hash")).join(small(windows), "hash")
-    aligned = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
+    found = placed_windows(rows, "doc_id", "place").join(small(windows), "hash")
+    plain = F.when(~F.col("as_name") & ~F.col("item_as_name"), F.col("item_place"))
+    aligned = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+               .agg(F.collect_set("item_place").alias("places"), F.collect_set(plain).alias("plain_places"))
                .join(needed, "item_id").filter(F.size("places") >= F.col("needed")))
     aligned.write.parquet(f"{path}/aligned")
 
     hits = spark.read.parquet(f"{path}/aligned")
     both = (rows.join(small(hits), "doc_id").withColumn("words", template_words(F.col("text"), values=True)).drop("text")
             .join(named.select("item_id", template_words(F.col("text"), values=True).alias("item_words")), "item_id"))
-    judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), name_pairs().alias("names"))
-    return (judged.filter(F.col("verbatim") | one_to_one(F.col("names")))
+    same_names = one_to_one(name_pairs("places", [NAME, FIRST])) | ((F.size("plain_places") >= F.col("needed")) & one_to_one(name_pairs("plain_places", [NAME])))
+    judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), same_names.alias("same_names"))
+    return (judged.filter("verbatim or same_names")
             .groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("verbatim").alias("verbatim")))
 
 
 def literal_windows() -> Column:
     """How many of the matching windows (``places``) have the same values in item and document."""
-    return F.size(F.expr(f"filter(places, p -> slice(item_words, int(p) + 1, {WINDOW}) = slice(words, int(p + shift) + 1, {WINDOW}))"))
+    window = lambda words, start: F.transform(F.slice(words, start + 1, WINDOW), lambda w: F.translate(w, NAME + FIRST, ""))
+    return F.size(F.filter("places", lambda p: window("item_words", p) == window("words", p + F.col("shift"))))
+
 
+def name_pairs(places: str, marks: list[str]) -> Column:
+    """Distinct pairs of an item's name and the document's, at the places that matching windows cover.
 
-def name_pairs() -> Column:
-    """Distinct pairs of an item's name and the document's, at the places that matching windows (``places``) cover."""
-    covered = f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"
-    pairs = F.expr(f"transform({covered}, i -> struct(get(item_words, int(i)) as theirs, get(words, int(i + shift)) as ours))")
-    return F.array_distinct(F.filter(pairs, lambda p: F.startswith(p["theirs"], F.lit(NAME))))
+    A name is a word that begins with one of ``marks`` in both.
+    """
+    covered = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + (WINDOW - 1)))))
+    pairs = F.transform(covered, lambda i: F.struct(F.get("item_words", i).alias("theirs"), F.get("words", i + F.col("shift")).alias("ours")))
+    marked = lambda w: F.substring(w, 1, 1).isin(marks)
+    named = F.filter(pairs, lambda p: marked(p["theirs"]) & marked(p["ours"]))
+    return F.array_distinct(F.transform(named, lambda p: F.struct(F.substring(p["theirs"], 2, 1 << 30).alias("theirs"), F.substring(p["ours"], 2, 1 << 30).alias("ours"))))
 
 
 def one_to_one(pairs: Column) -> Column:
