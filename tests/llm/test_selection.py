@@ -61,8 +61,8 @@ def test_leaks_with_exchanged_values(spark):
     docs = spark.createDataFrame([
         (1, "Well. " + ask("Tom", 12, "Ann", "5 kg", "Tom", "Tom") + " Yes."), (2, ask("Bob", "1,300", "Eve", "7 lbs", "Bob", "Bob")),
         (3, ask("Bob", 30, "Eve", "7 kg", "Sam", "Bob")), (4, None), (5, ""), (None, ask("Tom", 12, "Ann", "5 kg", "Tom", "Tom")), (7, "too short")], "doc_id long, text string")
-    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1, True), (2, 1, False)}
-    assert decontamination.drop_leaks(docs, items).count() == 5
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1, True), (2, 1, False), (7, 2, True)}
+    assert decontamination.drop_leaks(docs, items).count() == 4
 
 
 def _leaks(spark, item, *texts):
@@ -93,3 +93,12 @@ def test_names_that_begin_sentences_may_be_exchanged(spark):
     assert _leaks(spark, ask("Tom", "Tom", "Tom"), ask("Anna", "Anna", "Anna"), ask("Anna", "Eve", "Bob")) == {0: False}
     assert _leaks(spark, "Tom has 12 apples and eats 5 of them after lunch.", "Anna has 12 apples and eats 5 of them after lunch.") == {0: False}
     assert _leaks(spark, "How many apples are left in the bag after lunch?", "tell me how many apples are left in the bag after lunch") == {0: True}
+
+
+def test_short_items_and_items_without_an_id(spark):
+    # Made-up questions of one to seven words, each in a sentence of its own, and a long one without an id.
+    short = ["Photosynthesis?", "Who sang?", "What is 3.5 + 4?", "Where is the Nile?", "How far is the moon?", "When did the old king die?", "Why do cats purr in the night?"]
+    long = "How many apples are left in the bag after Tom has eaten 5 of them?"
+    items = spark.createDataFrame([(i, q) for i, q in enumerate(short)] + [(None, long), (9, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"Now tell me:  {q} Thanks.") for i, q in enumerate([*short, long])] + [(8, "What is 3.5 - 4? Where is the Rhine?"), (9, "?!")], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {(i, i) for i in range(7)} | {(7, None)}

@@ -10,10 +10,12 @@ Everything is a built-in expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import let, run_hashes
+from tidemark.llm.shingles import joined, let, run_hashes
 from tidemark.session import run_dir
 
 WINDOW = 8
@@ -69,30 +71,64 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """``doc_id``, ``item_id``, ``windows`` and ``verbatim``: one row per document and benchmark item found in it.
 
     An item counts as found when six of its windows (all, if it has fewer) line up, which is a passage of
-    thirteen words; ``verbatim`` tells whether so many are the same word for word. Items under eight words are not searched, as they match common phrases. NULL texts and
-    rows without an id are never reported; rows that share an id are reported once.
+    thirteen words; ``verbatim`` tells whether so many are the same word for word.
+
+    Items under eight words count as found where a document has them whole and unchanged, and as one window.
+    Items without a letter or digit are not searched. NULL texts and documents without an id are never reported.
+    Rows that share an id are reported once; so are items without one, with a NULL ``item_id``.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
-    named = items.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).filter("text is not null")
-    placed_windows(named, "item_id", "item_place").groupBy("item_id", "item_place", "hash").agg(F.min("as_name").alias("item_as_name")).write.parquet(f"{path}/items")
-    windows = spark.read.parquet(f"{path}/items")
-    needed = windows.groupBy("item_id").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
+    items.select(F.monotonically_increasing_id().alias("item_no"), F.col(item).alias("item_id"), F.col(item_text).alias("text")).filter("text is not null").write.parquet(f"{path}/items")
+    numbered = spark.read.parquet(f"{path}/items")
+    placed_windows(numbered, "item_no", "item_place").groupBy("item_no", "item_place", "hash").agg(F.min("as_name").alias("item_as_name")).write.parquet(f"{path}/windows")
+    windows = spark.read.parquet(f"{path}/windows")
+    needed = windows.groupBy("item_no").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null and text is not null")
     found = placed_windows(rows, "doc_id", "place").join(small(windows), "hash")
     plain = F.when(~F.col("as_name") & ~F.col("item_as_name"), F.col("item_place"))
-    aligned = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+    aligned = (found.groupBy("doc_id", "item_no", (F.col("place") - F.col("item_place")).alias("shift"))
                .agg(F.collect_set("item_place").alias("places"), F.collect_set(plain).alias("plain_places"))
-               .join(needed, "item_id").filter(F.size("places") >= F.col("needed")))
+               .join(needed, "item_no").filter(F.size("places") >= F.col("needed")))
     aligned.write.parquet(f"{path}/aligned")
 
     hits = spark.read.parquet(f"{path}/aligned")
     both = (rows.join(small(hits), "doc_id").withColumn("words", template_words(F.col("text"), values=True)).drop("text")
-            .join(named.select("item_id", template_words(F.col("text"), values=True).alias("item_words")), "item_id"))
+            .join(numbered.select("item_no", "item_id", template_words(F.col("text"), values=True).alias("item_words")), "item_no"))
     same_names = one_to_one(name_pairs("places", [NAME, FIRST])) | ((F.size("plain_places") >= F.col("needed")) & one_to_one(name_pairs("plain_places", [NAME])))
     judged = both.select("doc_id", "item_id", F.size("places").alias("windows"), (literal_windows() >= F.col("needed")).alias("verbatim"), same_names.alias("same_names"))
-    return (judged.filter("verbatim or same_names")
-            .groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("verbatim").alias("verbatim")))
+    found = judged.filter("verbatim or same_names").drop("same_names").unionByName(find_short(rows, numbered, path))
+    return found.groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("verbatim").alias("verbatim"))
+
+
+def short_runs(words: Column, sizes: Sequence[int]) -> Column:
+    """A hash for each run of words, for every one of the ascending ``sizes`` (1 to 7)."""
+    def runs(one: Column, two: Column, four: Column) -> Column:
+        of = {1: one, 2: two, 3: joined(two, two, 1), 4: four} | {n: joined(four, four, n - 4) for n in (5, 6, 7)}
+        return F.concat(*[F.slice(of[n], F.lit(1), F.greatest(F.size(one) - (n - 1), F.lit(0))) for n in sizes])
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: let(joined(one, one, 1), lambda two: let(joined(two, two, 2), lambda four: runs(one, two, four))))
+
+
+def find_short(rows: DataFrame, numbered: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``item_id``, ``windows`` and ``verbatim`` for items under eight words, which must occur as they are.
+
+    Case, white space and punctuation around the item do not matter. Documents are only read if there are such items.
+    """
+    words = lambda text: F.array_remove(F.split(F.lower(text), r"(?:[^\p{L}\p{N}.,]|[.,](?!\p{N})|(?<!\p{N})[.,])+"), "")
+    plain = lambda text: F.lower(F.regexp_replace(text, r"\s+", " "))
+    brief = numbered.filter(F.size(template_words(F.col("text"))) < WINDOW).withColumn("words", words(F.col("text"))).filter(F.size("words") > 0)
+    brief.select("item_no", "item_id", F.size("words").alias("size"), F.element_at(short_runs(F.col("words"), range(1, WINDOW)), -1).alias("hash"),
+                 plain(F.regexp_replace("text", r"^[\p{P}\s]+|[\p{P}\s]+$", "")).alias("item")).write.parquet(f"{path}/short_items")
+    short = rows.sparkSession.read.parquet(f"{path}/short_items")
+    sizes = sorted(r["size"] for r in short.select("size").distinct().collect())
+    if not sizes:
+        return short.select(F.lit(None).cast(rows.schema["doc_id"].dataType).alias("doc_id"), "item_id", F.lit(1).alias("windows"), F.lit(True).alias("verbatim"))
+    runs = rows.select("doc_id", F.explode(F.array_distinct(short_runs(words(F.col("text")), sizes))).alias("hash"))
+    runs.join(small(short.select("item_no", "hash")), "hash").select("doc_id", "item_no").distinct().write.parquet(f"{path}/short_hits")
+    hits = rows.sparkSession.read.parquet(f"{path}/short_hits")
+    both = rows.withColumn("text", plain(F.col("text"))).join(small(hits), "doc_id").join(short, "item_no").filter(F.contains("text", "item"))
+    return both.select("doc_id", "item_id", F.lit(1).alias("windows"), F.lit(True).alias("verbatim"))
 
 
 def literal_windows() -> Column:
