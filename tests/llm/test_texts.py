@@ -21,6 +21,14 @@ def test_layouts_become_turns_and_survive_formatting(spark):
     assert [r["turns"] for r in found[4:]] == [None] * 3
 
 
+def test_very_long_turns_keep_their_text(spark):
+    size = 20_000_100  # made-up turns of one repeated letter
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.repeat(F.lit("a"), F.lit(size)).alias("text"))
+    found = chat.canonical_turns(chat.records_from_turns(rows)).select(F.length(F.col("turns")[0]["text"])).first()
+    pair = spark.range(1).select(F.concat(F.lit('{"prompt":"'), F.repeat(F.lit("a"), F.lit(size)), F.lit('","completion":"b"}')).alias("record"))
+    assert (found[0], chat.canonical_turns(pair).select(F.length(F.col("turns")[0]["text"])).first()[0]) == (size, size)
+
+
 def _shingles(text, size):
     words = text.lower().split()
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()

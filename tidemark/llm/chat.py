@@ -6,11 +6,16 @@ a declarative mapping that says where role and text of the turns are. Everything
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
 
+# JSON readers otherwise give up on texts of more than 20 million characters.
+ANY_LENGTH = "map('maxStringLen', '2147483647')"
+
 # Layout: nested fields in alphabetical order ([] marks a list), then the record's turns as SQL over the JSON text `r`.
 LAYOUTS = {
     "{messages:[{content,role}]}":
@@ -21,14 +26,14 @@ LAYOUTS = {
         "transform(from_json(r, 'conversations array<struct<from:string,value:string>>').conversations, "
         "m -> struct(case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end as role, m.value as text))",
     "{completion,prompt}":
-        "array(struct('user' as role, get_json_object(r, '$.prompt') as text), struct('assistant' as role, get_json_object(r, '$.completion') as text))",
+        "array(struct('user' as role, from_json(r, 'prompt string').prompt as text), struct('assistant' as role, from_json(r, 'completion string').completion as text))",
     "{prompt,response}":
-        "array(struct('user' as role, get_json_object(r, '$.prompt') as text), struct('assistant' as role, get_json_object(r, '$.response') as text))",
+        "array(struct('user' as role, from_json(r, 'prompt string').prompt as text), struct('assistant' as role, from_json(r, 'response string').response as text))",
     "{instruction,output}":
-        "array(struct('user' as role, get_json_object(r, '$.instruction') as text), struct('assistant' as role, get_json_object(r, '$.output') as text))",
+        "array(struct('user' as role, from_json(r, 'instruction string').instruction as text), struct('assistant' as role, from_json(r, 'output string').output as text))",
     "{input,instruction,output}":
-        "array(struct('user' as role, concat_ws('\n\n', get_json_object(r, '$.instruction'), nullif(get_json_object(r, '$.input'), '')) as text), "
-        "struct('assistant' as role, get_json_object(r, '$.output') as text))",
+        "array(struct('user' as role, concat_ws('\n\n', from_json(r, 'instruction string').instruction, nullif(from_json(r, 'input string').input, '')) as text), "
+        "struct('assistant' as role, from_json(r, 'output string').output as text))",
 }
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -38,8 +43,13 @@ LEARNED_ROLE = "assistant"
 
 
 def layout_paths(record: Column) -> Column:
-    """The nested field paths of a JSON record without its value types; NULL if it is not valid JSON."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
+    """The nested field paths of a JSON record without its value types; NULL if it is not valid JSON.
+
+    Text values are emptied first, as a variant holds neither very long strings nor very long records.
+    """
+    inside = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+    emptied = F.regexp_replace(record, rf'(?s)"(?:({inside})(?="\s*+:)|{inside})"', '"$1"')
+    shape = F.schema_of_variant(F.try_parse_json(emptied))
     no_types = F.regexp_replace(shape, r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9, ]*\))?", "")
     nested = F.regexp_replace(F.regexp_replace(no_types, "OBJECT<", "{"), "ARRAY<", "[")
     # Brackets close in the order they opened, and every list of a known layout holds records.
@@ -57,7 +67,7 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     mapped = F.lit(None).cast(TURNS)
     name = "`" + record.replace("`", "``") + "`"
     for paths, turns in LAYOUTS.items():
-        mapped = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(turns.replace("(r,", f"({name},"))).otherwise(mapped)
+        mapped = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(re.sub(r"from_json\(r, ('[^']*')\)", lambda m: f"from_json({name}, {m[1]}, {ANY_LENGTH})", turns))).otherwise(mapped)
     filled = F.transform(mapped, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
     return keyed.withColumn("turns", filled)
 
