@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import run_dir, use_utc
+from tidemark.session import run_dir
 from tidemark.sources import tap
 from tidemark.sources.sinks import read_keyed, upsert_keyed
-from tidemark.sources.tables import schema_of, table_path
+from tidemark.sources.tables import table_path
+from tidemark.streaming.files import stream_table
 
 STATE_COLUMNS = ["stream", "record_key", "line_id", "record"]
 STATE_SCHEMA = "stream string, record_key string, line_id bigint, record string"
@@ -39,27 +40,11 @@ def _batch_writer(state_path: str, quarantine_path: str):
     return write
 
 
-def _folder_and_pattern(spark: SparkSession, source: str) -> tuple[str, str | None]:
-    """A stream reads a folder; a single landed file is read as its folder filtered to its name."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(source)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return p.getParent().toString(), p.getName()
-    return source, None
-
-
 def start(spark: SparkSession, source: str, state_path: str, checkpoint: str, quarantine_path: str,
           files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream from the log folder ``source``; returns the running query."""
-    use_utc(spark)
-    reader = spark.readStream.schema(schema_of("tap_messages"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, pattern = _folder_and_pattern(spark, source)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    w = (reader.parquet(folder).writeStream.foreachBatch(_batch_writer(state_path, quarantine_path))
+    lines = stream_table(spark, source, "tap_messages", files_per_batch)
+    w = (lines.writeStream.foreachBatch(_batch_writer(state_path, quarantine_path))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
