@@ -5,18 +5,18 @@ a large share of rows) must not turn into one task that compares all of its rows
 pair-producing joins add a time bucket to the equi-key: the right side is keyed by the bucket of its
 time, and each left row is repeated once for every bucket its window touches (two or three). Every
 candidate pair then meets in exactly one (key, bucket) task, and a task holds one key's rows of one
-window's width. The as-of join builds no pairs at all: both sides are stacked and the last right row
-is carried forward.
+window's width. The as-of join builds no pairs at all: both sides are sorted together and the last right
+row is carried forward.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import carry_last
+from tidemark.operators.windows import earlier_ranges, store_in_order
 
 
 def seconds_between(a: Column, b: Column) -> Column:
@@ -74,37 +74,39 @@ def nearest_pairs(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, lts: str, rts: str, right_tiebreak: str,
               left_id: str, grace_seconds: int = 0, out: str = "match", right_cols: Sequence[str] | None = None,
-              bucket: str = "day") -> DataFrame:
+              previous: str | None = None) -> DataFrame:
     """Per left row, the latest right row of the same key with ``rts <= lts + grace``.
 
-    No lower bound; left join (``out`` is NULL without a candidate). Among right rows with the same
-    time the greatest ``right_tiebreak`` wins. ``left_id`` must be unique on the left. Both sides are
-    stacked in one frame ordered by the comparison time, with right rows first on ties, and the last
-    right row is carried forward; no pairs are built. The carry is bucketed by ``bucket`` of the
-    comparison time so a hot key spreads over many tasks. ``out`` is a struct of ``right_cols``
-    (default: all right columns).
+    No lower bound; left join (``out``, a struct of ``right_cols`` or all right columns, is NULL without a
+    candidate). Among right rows with the same time the greatest ``right_tiebreak`` wins. ``previous`` adds
+    the time of the key's left row before this one, by ``lts`` and then ``left_id``.
+
+    Both sides are stacked and sorted once by key and time, right rows first on ties, and the last right row
+    is carried forward; no pairs are built, and each side is read once. A key with very many rows spans
+    several ranges: the last rows of each range are carried into the next ones through a small table.
     """
-    right_cols = list(right_cols or right.columns)
     grace = F.expr(f"INTERVAL {grace_seconds} SECONDS")
-    r = right.filter(F.col(by).isNotNull()).select(
-        F.col(by).alias("_key"),
-        (F.col(rts) - grace).alias("_t"),
-        F.lit(0).alias("_side"),
-        F.col(right_tiebreak).cast("string").alias("_tb"),
-        F.struct(*[F.col(c) for c in right_cols]).alias("_payload"),
-        F.lit(None).cast(left.schema[left_id].dataType).alias("_lid"),
-    )
-    l = left.withColumn("_lid", F.col(left_id))
-    lk = l.select(
-        F.col(by).alias("_key"),
-        F.col(lts).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast("string").alias("_tb"),
-        F.lit(None).cast(r.schema["_payload"].dataType).alias("_payload"),
-        F.col("_lid"),
-    ).filter(F.col("_key").isNotNull())
-    stacked = r.unionByName(lk)
-    carried = carry_last(stacked, ["_key"], [F.col("_t"), F.col("_side"), F.col("_tb")], F.col("_payload"),
-                         F.date_trunc(bucket, F.col("_t")), out, inclusive=True)
-    matches = carried.filter(F.col("_side") == 1).select("_lid", out)
-    return l.join(matches, "_lid", "left").drop("_lid")
+    match = F.struct(*(right_cols or right.columns))
+    rows = right.filter(F.col(by).isNotNull()).select(
+        F.col(by).alias("_key"), (F.col(rts) - grace).alias("_t"), F.lit(0).alias("_side"),
+        F.col(right_tiebreak).cast("string").alias("_tie"), match.alias("_right"))
+    stacked = rows.unionByName(left.select(
+        F.col(by).alias("_key"), F.col(lts).alias("_t"), F.lit(1).alias("_side"), F.col(left_id).cast("string").alias("_tie"),
+        F.struct(*left.columns).alias("_left")), allowMissingColumns=True)
+    stored = store_in_order(stacked, ["_key", "_t", "_side", "_tie"])
+
+    last = {"_right_row": (F.col("_side") == 0, F.struct("_key", "_right")), "_left_row": (F.col("_side") == 1, F.struct("_key", "_t"))}
+    ends = stored.groupBy("_range").agg(*[F.max_by(row, F.when(side, F.col("_row"))).alias(c) for c, (side, row) in last.items()])
+    ends = ends.select("_range", *[F.last(c, ignorenulls=True).over(earlier_ranges()).alias(f"{c}_before") for c in last])
+    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    carried = stored.select("*", *[F.last(F.when(side, row), ignorenulls=True).over(so_far).alias(c) for c, (side, row) in last.items()])
+    joined = carried.filter("_side = 1").join(F.broadcast(ends), "_range")
+
+    def of_same_key(c: str, field: str) -> Column:
+        row = F.coalesce(c, f"{c}_before")
+        return F.when(row["_key"] == F.col("_key"), row[field])
+
+    found = [of_same_key("_right_row", "_right").alias(out)]
+    if previous:
+        found.append(of_same_key("_left_row", "_t").alias(previous))
+    return joined.select("_left.*", *found)

@@ -1,9 +1,9 @@
-"""Window operators that stay distributed when a key is hot.
+"""Operators over the order of a whole table, without a single task that holds it.
 
-Spark's adaptive execution splits skewed joins but not skewed windows: a window partitioned by a key
-that holds a third of the rows runs in one task. The helpers here therefore partition windows by the
-key *and* a bucket that is monotone in the window's order (a day, a minute, an id prefix), and stitch
-buckets together with a small per-(key, bucket) table that is aggregated with map-side combine.
+A window without a partition key, or with a key that holds a third of the rows, runs in one task. The table
+is therefore dealt into ranges of its order, which Spark cuts by row counts and not by keys, and stored once.
+Each range is worked on alone; what it needs from the ranges before it comes from a table with one row per
+range, which is small enough to broadcast whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -12,53 +12,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from tidemark.sources.sinks import write_mart
 
-def _cols(xs: Sequence[str | Column]) -> list[Column]:
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
+def earlier_ranges() -> WindowSpec:
+    return Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def carry_last(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], value: Column,
-               bucket: Column, out: str, inclusive: bool = True) -> DataFrame:
-    """For each row, the last non-NULL ``value`` among the rows of its ``by`` group up to it in ``order``.
+def store_in_order(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` sorted by ``order`` over all rows and stored, with each row's ``_range`` and its place ``_row`` there, from 0.
 
-    ``inclusive`` counts the row itself; otherwise only strictly earlier rows count. ``bucket`` must be
-    monotone in ``order`` (a later row never has a smaller bucket). The result equals
-    ``last(value, ignorenulls).over(partitionBy(by).orderBy(order))`` but no task holds a whole group.
+    It is stored because ranges are cut from a sample: computed again, they might be cut elsewhere.
     """
-    order_c = _cols(order)
-    keyed = df.withColumn("_bkt", bucket).withColumn("_val", value)
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*by, "_bkt").orderBy(*order_c)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
-    keyed = keyed.withColumn("_local", F.last("_val", ignorenulls=True).over(w_local))
-
-    # Last non-NULL value of each bucket: partial aggregation, so a hot bucket is combined map-side.
-    bucket_last = (keyed.filter(F.col("_val").isNotNull())
-                   .groupBy(*by, "_bkt")
-                   .agg(F.max_by("_val", F.struct(*order_c)).alias("_blast")))
-    buckets = keyed.select(*by, "_bkt").distinct().join(bucket_last, [*by, "_bkt"], "left")
-    w_carry = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.withColumn("_carry", F.last("_blast", ignorenulls=True).over(w_carry)).drop("_blast")
-    return (keyed.join(carry, [*by, "_bkt"], "left")
-            .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop("_bkt", "_val", "_local", "_carry"))
-
-
-def global_row_number(df: DataFrame, order: Sequence[str | Column], bucket: Column, out: str = "row_id",
-                      by: Sequence[str] = ()) -> DataFrame:
-    """Gap-free numbers 1..n in ``order`` (within ``by`` groups, or over the whole table).
-
-    Rows are numbered inside (group, bucket) windows and shifted by the row count of earlier buckets,
-    which comes from a per-bucket count table. ``bucket`` must be monotone in ``order``. Avoids the
-    single-partition sort of an unpartitioned ``row_number``.
-    """
-    order_c = _cols(order)
-    keyed = df.withColumn("_bkt", bucket)
-    counts = keyed.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    w_local = Window.partitionBy(*by, "_bkt").orderBy(*order_c)
-    return (keyed.join(offsets, [*by, "_bkt"], "left")
-            .withColumn(out, (F.row_number().over(w_local) + F.col("_off")).cast("bigint"))
-            .drop("_bkt", "_off"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = write_mart(ranged.withColumn("_place", F.monotonically_increasing_id()), "rows_in_order")
+    # That id holds the partition above 33 bits of row number.
+    return stored.withColumns({"_range": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND(2**33 - 1)}).drop("_place")
+
+
+def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "row_id") -> DataFrame:
+    """Gap-free numbers 1..n in ``order`` over the whole table: the row's place in its range plus all rows before it."""
+    stored = store_in_order(df, order)
+    before = stored.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier_ranges()), F.lit(0)).alias("_before"))
+    return (stored.join(F.broadcast(before), "_range")
+            .withColumn(out, F.col("_before") + F.col("_row") + 1).drop("_range", "_row", "_before"))

@@ -4,8 +4,8 @@ A daily load re-reads only the rows that may have changed: sessions created, or
 from one hour before the greatest time already stored (the hour absorbs late writes upstream). The
 slice is upserted into the stored table by id: incoming rows replace stored ones whole, NULLs
 included, except ``loaded_at``, which keeps the time the row was first loaded. The merge is one full
-outer join on id, so it scales with the table like any shuffle join; each load writes a new version
-beside the previous one, which stays current until the write completes.
+outer join on id over the parts of the stored table that hold ids of the slice; the other parts are
+neither read nor written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
-from tidemark.sources.sinks import read_keyed, write_version
+from tidemark.sources.sinks import merge_keyed, read_keyed
 from tidemark.sources.tables import Tables
 
 LOOKBACK = "INTERVAL 1 HOUR"
@@ -71,33 +71,34 @@ def upsert_by_id(stored: DataFrame | None, batch: DataFrame, order: Sequence[str
 
 
 def run_incremental_load(spark, root: str, table: str, ts_col: str, order: Sequence[str],
-                         stored_path: str | None = None, full: bool = False) -> DataFrame:
+                         stored_path: str, full: bool = False) -> DataFrame:
     """One daily load of ``table``: find the stored maximum, select the slice, upsert it by id.
 
-    ``stored_path`` is the folder that holds the table's versions from load to load (default: a fresh
-    one). With nothing stored yet, the first load stores the whole source. Returns the slice that was
-    re-read.
+    ``stored_path`` is the folder that holds the table from load to load. Returns the slice that was read:
+    every row when nothing is stored yet.
     """
-    path = stored_path or run_dir(spark, f"{table}_stored")
     source = getattr(Tables(spark, root), table)
-    stored = read_keyed(spark, path, source.schema)
-    if stored is None:
-        stored = write_version(upsert_by_id(None, source, order), path)
-        return incremental_slice(source, ts_col, stored_max(stored, ts_col), full)
-    the_slice = incremental_slice(source, ts_col, stored_max(stored, ts_col), full)
-    write_version(upsert_by_id(stored, the_slice, order), path)
+    the_slice = incremental_slice(source, ts_col, stored_max(read_keyed(spark, stored_path, source.schema), ts_col), full)
+    merge_keyed(the_slice, stored_path, ["id"], lambda stored, new: upsert_by_id(stored, new, order))
     return the_slice
 
 
+def _load(spark, root: str, table: str, ts_col: str, stored_path: str | None, full: bool) -> DataFrame:
+    """A load into the table at ``stored_path``; without one, the second load of a new table, which a first load fills."""
+    order = [ts_col, "loaded_at"]
+    path = stored_path or run_dir(spark, f"{table}_stored")
+    if stored_path is None:
+        run_incremental_load(spark, root, table, ts_col, order, path)
+    return run_incremental_load(spark, root, table, ts_col, order, path, full)
+
+
 def run_incremental_session_slice(spark, root: str, stored_path: str | None = None, full: bool = False) -> DataFrame:
-    return run_incremental_load(spark, root, "funnel_sessions", "created_at", ["created_at", "loaded_at"],
-                                stored_path, full)
+    return _load(spark, root, "funnel_sessions", "created_at", stored_path, full)
 
 
 def run_incremental_subscription_slice(spark, root: str, stored_path: str | None = None,
                                        full: bool = False) -> DataFrame:
-    return run_incremental_load(spark, root, "funnel_subscriptions", "updated_at", ["updated_at", "loaded_at"],
-                                stored_path, full)
+    return _load(spark, root, "funnel_subscriptions", "updated_at", stored_path, full)
 
 
 FUNNEL_ENTITIES = ("funnels", "funnel_sessions", "funnel_subscriptions")

@@ -3,7 +3,7 @@
 ``master_charges`` puts every non-test charge beside what explains it: card and risk fields, failure
 class, refund amounts, its place in the payment intent's retries, the intent record, the provider
 subscription it belongs to (as-of match), the product, and the funnel session that led to the
-purchase. Every enrichment is an equi-join on an id or the bucketed as-of and numbering operators, so
+purchase. Every enrichment is an equi-join on an id or the as-of and numbering operators over sorted ranges, so
 the table is built in a fixed number of shuffles whatever the data size.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import MONEY
-from tidemark.functions.payments import SUCCEEDED
+from tidemark.functions.payments import SUCCEEDED, real_charges
 from tidemark.plans.funnels import converted_charges, first_session_per_profile
 from tidemark.plans.payments import attempt_sequence, charge_facts, intent_groups, match_subscriptions, \
     payment_metrics
@@ -37,10 +37,10 @@ def master_rows(charges: DataFrame, psp_subs: DataFrame, ff_subs: DataFrame, ses
     ``with_attempts`` adds each charge's place in its intent's retries; reports that only group
     charges leave it out and skip that window.
     """
-    facts = charge_facts(charges)
+    rows = real_charges(charges)
     if with_attempts:
-        facts = attempt_sequence(facts)
-    m = match_subscriptions(facts, psp_subs)
+        rows = attempt_sequence(rows)
+    m = charge_facts(match_subscriptions(rows, psp_subs))
     it = intents.select(F.col("id").alias("_pi_id"), F.col("status").alias("intent_status"),
                         F.col("cancellation_reason").alias("intent_cancellation_reason"))
     pr = products.select(F.col("id").alias("_pr_id"), F.col("name").alias("product_name"))

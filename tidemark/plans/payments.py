@@ -23,7 +23,7 @@ from tidemark.functions.payments import (
     real_charges,
 )
 from tidemark.operators.temporal import asof_join
-from tidemark.operators.windows import carry_last, global_row_number
+from tidemark.operators.windows import global_row_number
 from tidemark.sources.tables import Tables
 
 TECHNICAL_CATEGORIES = ("expired_card", "invalid_card", "processing_error", "technical_error")
@@ -102,7 +102,7 @@ def attempt_sequence(facts: DataFrame) -> DataFrame:
     """Attempt number, first/final flags and eventual success of each charge within its intent.
 
     Charges with a NULL intent are numbered as one sequence. That sequence can be arbitrarily large, so
-    it is numbered with bucketed offsets (by minute of creation) instead of one window partition.
+    it is numbered by ranges of the creation time instead of one window partition.
     Non-NULL intents are retry groups whose size the provider bounds, so a plain window serves them.
     """
     has = facts.filter(F.col("payment_intent").isNotNull())
@@ -113,8 +113,7 @@ def attempt_sequence(facts: DataFrame) -> DataFrame:
            .withColumn("intent_eventually_succeeded",
                        F.coalesce(F.bool_or(F.col("status") == SUCCEEDED).over(wall), F.lit(False))))
     nulls = facts.filter(F.col("payment_intent").isNull())
-    nulls = global_row_number(nulls, [F.col("created").asc(), F.col("id").asc()],
-                              F.date_trunc("minute", F.col("created")), out="attempt_number")
+    nulls = global_row_number(nulls, ["created", "id"], out="attempt_number")
     # One-row size of the NULL group, attached by a constant key (a broadcast of one row).
     n_null = nulls.groupBy(F.lit(0).alias("_g")).agg(F.count(F.lit(1)).alias("_size"))
     nulls = (nulls.withColumn("_g", F.lit(0)).join(F.broadcast(n_null), "_g").drop("_g")
@@ -150,10 +149,8 @@ def match_subscriptions(charges: DataFrame, subs: DataFrame) -> DataFrame:
         "id", "customer", "status", "created", "canceled_at", "ff_session_id", "plan_product", "plan_interval",
         "plan_interval_count", "plan_currency",
     )
-    matched = asof_join(charges, subs_f, by="customer", lts="created", rts="created", right_tiebreak="id",
-                        left_id="id", grace_seconds=GRACE_SECONDS, out="sub")
-    prev = carry_last(matched, ["customer"], [F.col("created"), F.col("id")], F.col("created"),
-                      F.date_trunc("day", F.col("created")), "_prev_created", inclusive=False)
+    prev = asof_join(charges, subs_f, by="customer", lts="created", rts="created", right_tiebreak="id",
+                     left_id="id", grace_seconds=GRACE_SECONDS, out="sub", previous="_prev_created")
     boundary = F.col("sub.created") - F.expr(f"INTERVAL {GRACE_SECONDS} SECONDS")
     initial = F.when(F.col("sub").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col("_prev_created").isNull() | (F.col("_prev_created") < boundary))

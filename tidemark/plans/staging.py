@@ -6,8 +6,8 @@ times. Each staged table replaces the previous one. The checks compare the raw s
 daily mart (spend by day, ad-days the mart lacks) and two feeds with each other, and the restatement
 re-reads the last days of statistics so late corrections land.
 
-Row ids come from ``global_row_number`` (numbered per bucket of the ordering key, shifted by bucket
-counts), so numbering never collects the table into one partition.
+Row ids come from ``global_row_number``, which numbers ranges of rows side by side, so numbering never
+collects the table into one partition.
 """
 
 from __future__ import annotations
@@ -21,14 +21,12 @@ from tidemark.functions.ads import ad_date, integer, number, spend
 from tidemark.functions.money import MONEY
 from tidemark.operators.windows import global_row_number
 from tidemark.plans.ads import ad_daily_stats, with_action_sums
-from tidemark.sources.sinks import write_mart
+from tidemark.session import run_dir
+from tidemark.sources.sinks import is_complete, replace_partitions, write_mart
 from tidemark.sources.tables import Tables
 
 SOURCE_TAG = "facebook_new"
 
-# Length of the id prefix that buckets the row numbering; prefixes keep the text order of ids.
-ID_BUCKET_CHARS = 6
-
 
 def platform_time(text: Column | str) -> Column:
     """Platform time text such as ``2025-10-01T08:00:00+0000`` as a timestamp, the zone offset ignored."""
@@ -44,7 +42,7 @@ def _as_of(as_of: Column | str | None) -> Column:
 
 def _numbered(df: DataFrame, id_col: str) -> DataFrame:
     kept = df.filter(F.col(id_col).isNotNull())
-    return global_row_number(kept, [F.col(id_col)], F.substring(id_col, 1, ID_BUCKET_CHARS), out="id_num")
+    return global_row_number(kept, [id_col], out="id_num")
 
 
 def stage_campaigns(campaigns: DataFrame, as_of: Column | str | None = None) -> DataFrame:
@@ -114,9 +112,7 @@ def stage_ad_statistics(insights: DataFrame, as_of: Column | str | None = None)
     """
     ts = _as_of(as_of)
     rows = with_action_sums(insights.filter(F.col("date_start").isNotNull())).withColumn("date", ad_date())
-    # Buckets of (date, ad id prefix) follow the numbering order and split a day that holds most rows.
-    bucket = F.struct(F.col("date"), F.substring("ad_id", 1, ID_BUCKET_CHARS))
-    rows = global_row_number(rows, [F.col("date"), F.col("ad_id"), F.col("date_start")], bucket, out="id_num")
+    rows = global_row_number(rows, ["date", "ad_id", "date_start"], out="id_num")
     imps = F.coalesce(integer("impressions"), F.lit(0)).cast("bigint")
     plays = F.col("video_3_sec_plays")
     return rows.select(
@@ -269,17 +265,27 @@ def run_feed_agreement(spark, root: str) -> DataFrame:
     return feed_agreement(Tables(spark, root).ad_insights)
 
 
-def run_restate_recent_insights(spark, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
-    """Restate the last ``days`` days of the stored statistics from a fresh read of the raw table.
+def run_restate_recent_insights(spark, root: str, as_of: str | None = None, days: int = 7, stored_path: str | None = None) -> DataFrame:
+    """Restate the last ``days`` days of the stored statistics from the raw table, and return the stored table.
 
-    The stored table is the statistics as first loaded, written to this run's folder; the fresh read
-    is the raw table again. ``as_of`` defaults to the latest statistics date.
+    The statistics are stored at ``stored_path`` by day (default: a new table, filled from the raw table
+    first). Only the days that are read again are merged and written; the merged days are complete in a
+    folder of their own before they replace the stored ones, so a switch that was cut off can be repeated
+    from there. ``as_of`` defaults to the latest date of the raw table.
     """
-    t = Tables(spark, root)
-    stored = write_mart(t.ad_insights, "ad_insights_stored")
+    fresh = Tables(spark, root).ad_insights
+    by_day = fresh.withColumn("day", ad_date())
+    path = stored_path or run_dir(spark, "ad_insights_stored")
+    if not is_complete(spark, path):
+        by_day.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(path)
+    stored = spark.read.schema(by_day.schema).parquet(path)
     if as_of is None:
-        as_of = stored.agg(F.max(ad_date()).cast("string")).first()[0] or "1970-01-01"
-    return write_mart(restate_recent(stored, t.ad_insights, as_of, days), "ad_insights_restated")
+        as_of = fresh.agg(F.max(ad_date()).cast("string")).first()[0]
+    if as_of is not None:
+        recent = stored.filter(F.col("day").between(F.date_sub(F.to_date(F.lit(as_of)), days - 1), F.to_date(F.lit(as_of))))
+        merged = write_mart(restate_recent(recent.select(*fresh.columns), fresh, as_of, days), "restated_days")
+        replace_partitions(merged.withColumn("day", ad_date()), path, ["day"])
+    return spark.read.schema(by_day.schema).parquet(path).select(*fresh.columns)
 
 
 # Reference SQL (DuckDB dialect, raw tables as views under their names).

@@ -3,9 +3,9 @@
 The log folder is read with Structured Streaming (a declared schema, files in arrival order). Every
 micro-batch diverts its malformed lines to a quarantine folder and upserts its keyed records into the
 state table by (stream, record key), the greatest line id winning. A stream's key field, once declared, holds for
-later batches too: declarations are stored beside the state. The state is versioned by batch id:
-a batch replayed after a restart rewrites its own version from the version before it, so a restart at
-any point, or a replay of the whole log, ends in the same state. An error fails the batch (and the
+later batches too: declarations are stored beside the state. A batch rewrites only the parts of the state
+that hold its keys. Loading a record twice changes nothing, so a restart at any point, or a replay of the
+whole log, ends in the same state. An error fails the batch (and the
 query) instead of skipping it; the next start resumes from the checkpoint.
 """
 
@@ -34,7 +34,7 @@ def _batch_writer(state_path: str, quarantine_path: str):
             declared = batch.sparkSession.read.schema("stream string, key_field string, line_id bigint, batch bigint").parquet(keys_path)
             keys = tap.latest_per_key(declared.filter(F.col("batch") <= batch_id).drop("batch"), "stream")
             keyed = tap.keyed_records(batch, keys).select(*STATE_COLUMNS)
-            upsert_keyed(keyed, state_path, ["stream", "record_key"], version=batch_id)
+            upsert_keyed(keyed, state_path, ["stream", "record_key"])
         finally:
             batch.unpersist()
     return write
