@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,23 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder; never reused."""
-    return f"{shared_dir(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the run folders made inside the block at its end, when its result is stored elsewhere."""
+    first = len(_made)
+    yield
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for path in _made[first:]:
+        folder = hadoop.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made[first:]
