@@ -18,6 +18,17 @@ def test_held_out_languages_and_odd_texts(spark, sf_dir):
     assert {r["lang_pred"] for r in languages.identify_languages(docs.limit(3), *nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    others = ["Сегодня хорошая погода, и мы пойдём гулять в парк.", "Σήμερα ο καιρός είναι καλός και θα πάμε στο πάρκο.", "今日は天気がいいので公園に行きます。",
+              "Tänään on kaunis ilma ja menemme puistoon kävelemään lasten kanssa.", "Dzisiaj jest ładna pogoda i idziemy na spacer do parku."]
+    mixed = docs.unionByName(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(others)], docs.schema))
+    kept = languages.keep_identified(mixed)
+    assert kept.filter("doc_id < 0").count() == 0
+    named = docs.filter(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.count() >= 0.995 * named
+
+
 def test_quality_sample_keeps_good_and_drops_junk(spark, sf_dir):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(resampling.run_quality_sample(spark, sf_dir), "doc_id", "left")
     share = {r["quality"]: r["kept"] for r in labels.groupBy("quality").agg(F.avg(F.col("log_weight").isNotNull().cast("int")).alias("kept")).collect()}
@@ -102,3 +113,11 @@ def test_short_items_and_items_without_an_id(spark):
     items = spark.createDataFrame([(i, q) for i, q in enumerate(short)] + [(None, long), (9, "?!")], "item_id long, text string")
     docs = spark.createDataFrame([(i, f"Now tell me:  {q} Thanks.") for i, q in enumerate([*short, long])] + [(8, "What is 3.5 - 4? Where is the Rhine?"), (9, "?!")], "doc_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {(i, i) for i in range(7)} | {(7, None)}
+
+
+def test_short_answers_and_common_phrases_are_no_leaks(spark):
+    # Made-up documents and benchmark items.
+    texts = ["Yes, Paris is nice.", "As far as we know it rained.", "the capital of norway is oslo today"] + ["as far as we know: no"] * 40
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, leaking_id string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "Paris"), (3, "As far as we know"), (4, "The capital of Norway is Oslo"), (5, None)], "item_id long, text string")
+    assert [r["doc_id"] for r in docs.join(decontamination.drop_leaks(docs, items), "doc_id", "left_anti").collect()] == [2]

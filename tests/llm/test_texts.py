@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, components, jaccard_join, sketches
+from tidemark.llm import chat, jaccard_join, sketches
 
 
 def test_layouts_become_turns_and_survive_formatting(spark):
@@ -85,7 +85,21 @@ def test_join_equals_brute_force(spark):
     assert kept == {c for _, c in found.values()}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
-    found = {r["id"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
+def test_join_of_large_sets_equals_brute_force(spark):
+    rng, docs = random.Random(2), []
+    shared = [str(rng.randrange(10**6)) for _ in range(400)]
+    for i in range(160):  # made-up texts of up to 3,000 words, with few or many changes and a common passage
+        if i % 8 == 0:
+            base = [str(rng.randrange(10**6)) for _ in range(rng.choice([600, 700, 1_020, 1_100, 2_040, 2_600]))]
+            base[100:100 + 50 * rng.randrange(9)] = shared
+        words = list(base)
+        for _ in range(int(len(words) * rng.choice([0, 0.01, 0.02, 0.022, 0.023, 0.024, 0.03]))):
+            words[rng.randrange(len(words))] = str(rng.randrange(10**6))
+        docs.append((i, " ".join(words[rng.choice([0, 0, 60]):])))
+    found = jaccard_join.join_similar(spark.createDataFrame(docs, "doc_id long, text string"), 80, 5).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _links(docs, 5, 80)
+
+
+def test_kept_rows_keep_columns_with_any_name(spark):
+    rows = spark.createDataFrame([(1, "a b c", 7), (2, "a b c", 8), (3, None, 9)], "first long, text string, doc_id long")
+    assert sorted(map(tuple, jaccard_join.keep_one(rows, 80, 5, key="first").collect()), key=str) == [(1, "a b c", 7), (3, None, 9)]

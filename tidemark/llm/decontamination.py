@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import joined, let, run_hashes
-from tidemark.session import run_dir
+from tidemark.session import run_dir, working_tables
 
 WINDOW = 8
 LEAST_WINDOWS = 6
 BROADCAST_ROWS = 1_000_000
+LEAST_WORDS = 2  # one-word items, such as short answers, are no sign of a leak
+COMMON = 1_000  # nor is an item with one window or none that more than one document in so many contains
 
 # FIRST marks a capitalised word that begins a sentence, and so may be a name.
 NAME, NUMBER, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
@@ -155,10 +157,21 @@ def one_to_one(pairs: Column) -> Column:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item was found; rows without an id stay."""
-    path = run_dir(docs.sparkSession, "leaking_documents")
-    find_leaks(docs, items, key, text).select(F.col("doc_id").alias("leaking_id")).distinct().write.parquet(path)
-    return docs.join(small(docs.sparkSession.read.parquet(path)), F.col(key) == F.col("leaking_id"), "left_anti")
+    """The rows of ``docs`` in which no benchmark item was found; rows without an id stay.
+
+    Items of fewer than ``LEAST_WORDS`` words don't count, nor do items of up to eight words that more than ten
+    documents and more than one in ``COMMON`` contain: these are ordinary phrases.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "leaking_documents")
+    long_enough = items.filter(F.size(F.filter(F.split("text", r"\s+"), lambda w: w.rlike(r"[\p{L}\p{N}]"))) >= LEAST_WORDS)
+    with working_tables(spark):
+        find_leaks(docs, long_enough, key, text).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    phrases = found.filter("windows = 1").groupBy("item_id").agg(F.count("*").alias("many")).filter(F.col("many") > max(10, docs.count() // COMMON))
+    leaks = found.join(phrases, found["item_id"].eqNullSafe(phrases["item_id"]) & (found["windows"] == 1), "left_anti")
+    leaks.select("doc_id").distinct().write.parquet(f"{path}/leaking")
+    rows = docs.select(F.col(key).alias("id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(small(spark.read.parquet(f"{path}/leaking")), F.col("id") == F.col("doc_id"), "left_anti").select("row.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Documents with equal sets count once. Small sets list every subset that is left when as many shingles are
 taken away as the threshold lets two linked sets differ by: two sets link exactly if they share a large
-enough subset, so no comparison follows. For large sets that would be too many; they are cut into parts,
-one more than the shingles in which linked sets can differ, so that linked sets agree in some part. Inverted
-lists from part to documents give the candidates, which are compared in full. The boundary is the size from
-which subsets cost more than lists.
+enough subset, so no comparison follows. For large sets that would be too many; each is put on the inverted
+lists of its rarest shingles, one more than it may lack of those of a linked set, so that linked sets meet on
+some list. Sets on a list are candidates and compared in full. The boundary is the size from which subsets
+cost more than lists. Shingles are counted over all documents in a table of fixed size.
 
 Members of a list are first compared with one of them only. What that links is one component, and only
 documents of different components are then compared with each other, so large groups of near copies cost
@@ -14,6 +14,7 @@ about as much as they have members.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -25,24 +26,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
 from tidemark.llm.words import mixed, shingle_hashes, word_hashes
 from tidemark.llm.workers import prepare_workers
-from tidemark.session import run_dir
+from tidemark.operators.graph import connected_components
+from tidemark.session import run_dir, working_tables
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 LIST_COST = 8  # of a list entry and the comparison it may cause, in subsets
-CLASS_GROWTH = 1.2
-FEW_PARTS = 12
+COUNT_BITS = 20  # shingles are counted by so many bits of their hash
+COUNT_BLOCKS = 64
 BROADCAST_ROWS = 1_000_000
 
-SETS = "doc_id long, n int, set_key string, parity array<long>, parts array<long>, subsets array<long>, subset_sizes array<int>"
+SETS = "doc_id long, n int, set_key string, parity array<long>, rare array<long>, subsets array<long>, subset_sizes array<int>"
 
 
-def parts_of(largest: int, percent: int) -> int:
-    """One more than the shingles by which two linked sets of at most ``largest`` can differ."""
-    return 2 * largest * (100 - percent) // (100 + percent) + 1
+def lists_of(size: int, percent: int) -> int:
+    """One more than the shingles that a set of ``size`` may lack of those of a linked set."""
+    return size - (size * percent + 99) // 100 + 1
 
 
 def subsets_of(size: int, percent: int) -> int:
@@ -51,31 +52,49 @@ def subsets_of(size: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=8)
-def size_classes(percent: int) -> tuple[int, np.ndarray]:
-    """The first size for which lists cost less than subsets, and the largest size of each class from there on."""
-    boundary = next(s for s in range(1, 10_000) if subsets_of(s, percent) > LIST_COST * parts_of(s, percent))
-    ends = [boundary - 1]
-    while ends[-1] < 1 << 40:
-        ends.append(max(ends[-1] + 1, int(ends[-1] * CLASS_GROWTH)))
-    return boundary, np.array(ends)
-
-
-def part_keys(shingles: np.ndarray, percent: int) -> list[int]:
-    """Hashes of the set's parts in its size class, and in the next if a linked set can lie there."""
-    boundary, ends = size_classes(percent)
-    first, last = np.searchsorted(ends, [len(shingles), len(shingles) * 100 // percent])
-    spread, keys = mixed(shingles), []
-    for c in range(max(first, 1), last + 1):
-        parts = parts_of(int(ends[c]), percent)
-        part = (spread >> np.uint64(32)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        present, starts = np.unique(part[order], return_index=True)
-        total = np.zeros(parts, np.uint64)
-        total[present.astype(int)] = np.add.reduceat(spread[order], starts)
-        # With many parts some agreeing one holds a shingle (but for odds of about one in 100,000 at the threshold); with few, empty ones count too.
-        used = np.arange(parts) if parts <= FEW_PARTS else present.astype(int)
-        keys.append(mixed(total[used] + mixed(used.astype(np.uint64) + np.uint64(c << 32))))
-    return np.concatenate(keys).view(np.int64).tolist() if keys else []
+def list_boundary(percent: int) -> int:
+    """The first size for which lists cost less than subsets."""
+    return next(s for s in range(1, 10_000) if subsets_of(s, percent) > LIST_COST * lists_of(s, percent))
+
+
+def count_slots(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """How many documents have each slot's shingles, over all ``docs``; a table of fixed size, however many they are."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total += np.bincount(count_slots(shingle_set(text, words)), minlength=len(total)) if text and len(text) > 1 << 20 else 0
+            short = [count_slots(shingle_set(t, words)) for t in batch["text"] if t and len(t) <= 1 << 20]
+            if short:
+                total += np.bincount(np.concatenate(short), minlength=len(total))
+        yield pd.DataFrame({"block": range(COUNT_BLOCKS), "counts": [zlib.compress(c.tobytes(), 1) for c in np.split(total, COUNT_BLOCKS)]})
+
+    def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.frombuffer(zlib.decompress(c), np.int64) for batch in batches for c in batch["counts"])
+        yield pd.DataFrame({"block": [key[0]], "counts": [total.tobytes()]})
+
+    schema = "block int, counts binary"
+    blocks = docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).collect()
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(blocks, key=lambda r: r["block"])) or bytes(8 << COUNT_BITS), np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> list[int]:
+    """The shingles under which a set that can link with a large one is listed, in one order for all sets."""
+    if len(shingles) * 100 < list_boundary(percent) * percent:
+        return []
+    order = np.lexsort((shingles, counts[count_slots(shingles)]))
+    return shingles[order[:lists_of(len(shingles), percent)]].view(np.int64).tolist()
+
+
+def parity_sketch(shingles: np.ndarray) -> list[int]:
+    """For each of at least as many slots as the set has shingles, whether an odd number fall there."""
+    slots = 1 << max(8, (len(shingles) - 1).bit_length())
+    odd = np.bincount((mixed(shingles) & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).tolist()
 
 
 def subset_keys(shingles: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
@@ -96,17 +115,16 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 def describe_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Size, identity, list keys and a parity sketch of each document's shingle set."""
-    boundary, _ = size_classes(percent)
+    boundary, counts = list_boundary(percent), docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, words)
-                parity = np.packbits(np.bincount(mixed(s) & np.uint64(255), minlength=256).astype(np.uint8) & 1).view(np.int64).tolist()
                 subsets = subset_keys(s, percent) if 0 < len(s) < boundary else ([], [])
-                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity, part_keys(s, percent) if len(s) else [], *subsets))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "parity", "parts", "subsets", "subset_sizes"])
+                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity_sketch(s), rarest(s, counts.value, percent), *subsets))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "parity", "rare", "subsets", "subset_sizes"])
 
     return docs.mapInPandas(describe, SETS)
 
@@ -144,11 +162,23 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int, words: int, p
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """A test that no linked pair fails: sizes, and parity bits, of which a differing shingle turns one at most."""
-    flipped = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(4)), F.lit(0))
+    """A test that no linked pair fails: sizes, and parities, of which a differing shingle turns one at most."""
+    def halved(sketch: Column, other: Column) -> Column:
+        """The sketch for half as many slots, if the other set's has no more; linked sets differ by one doubling at most."""
+        half = (F.size(sketch) / 2).cast("int")
+        folded = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), folded).otherwise(sketch)
+
+    x, y = F.col(f"{a}.parity"), F.col(f"{b}.parity")
+    flipped = F.aggregate(F.zip_with(halved(x, y), halved(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
     near = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
-    return near & (flipped * (100 + percent) <= sizes * (100 - percent))
+    return F.when(near, flipped * (100 + percent) <= sizes * (100 - percent)).otherwise(False)
+
+
+def may_meet_first(a: str, b: str, percent: int) -> Column:
+    """Whether a shingle can be the rarest one that two linked sets share: both must have enough left from there on."""
+    return (100 + percent) * F.least(f"{a}.rest", f"{b}.rest") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,8 +188,16 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     0 shingles and is its own component. Rows without an id get a NULL component and link nothing; rows that
     share an id share links.
     """
-    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "jaccard_join")
+    spark = docs.sparkSession
     prepare_workers(spark)
+    result = run_dir(spark, "similar_documents")
+    with working_tables(spark):
+        _grouped(docs, percent, words, key, text, run_dir(spark, "jaccard_join")).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str, path: str) -> DataFrame:
+    spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = rows.filter("doc_id is not null")
     describe_sets(described, percent, words).write.parquet(f"{path}/described")
@@ -178,8 +216,9 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b")).write.parquet(f"{path}/small_links")
 
     # Large sets: lists with at least two members, and the one that the others are compared with first.
-    # Dealt by part once, for both finding the shared ones and joining them.
-    entries = unique.select("doc_id", F.explode("parts").alias("part")).repartition("part")
+    # Dealt by shingle once, for both finding the shared ones and joining them.
+    entries = unique.select("doc_id", "n", F.posexplode("rare").alias("rest", "part")).select(
+        "doc_id", "part", (F.col("n") - F.col("rest")).alias("rest")).repartition("part")
     shared = entries.groupBy("part").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
     entries.join(shared.drop("last"), "part").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
@@ -203,7 +242,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_W
     placed = spark.read.parquet(f"{path}/placed")
     mixed_lists = placed.filter("component != head_component").select("part").distinct()
     outside, inside = placed.filter("component != head_component").alias("l"), placed.join(mixed_lists, "part").filter("doc_id != head").alias("r")
-    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & may_link("l", "r", percent))
+    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & may_meet_first("l", "r", percent) & may_link("l", "r", percent))
     rest = apart.select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b"))
     similar_pairs(rest, rows, percent, words, f"{path}/second").write.parquet(f"{path}/second_links")
 
@@ -220,12 +259,14 @@ def keep_one(docs: DataFrame, percent: int, words: int, key: str = "doc_id", tex
     Of rows that share an id one stays. Rows without an id can't be told apart and all stay.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near_duplicates")
-    groups = join_similar(docs, percent, words, key, text).filter("doc_id is not null")
-    groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("many")).filter("doc_id != first or many > 1").write.parquet(path)
-    marked = small(spark.read.parquet(path)).select(F.col("doc_id").alias("marked_id"), F.col("first").alias("marked_first"))
-    joined = docs.join(marked, F.col(key) == F.col("marked_id"), "left")
-    repeated = joined.filter("marked_id = marked_first").select(docs.columns).dropDuplicates([key])
-    return joined.filter("marked_id is null").select(docs.columns).unionByName(repeated)
+    with working_tables(spark):
+        groups = join_similar(docs, percent, words, key, text).filter("doc_id is not null")
+        groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("many")).filter("doc_id != first or many > 1").write.parquet(path)
+    marked = small(spark.read.parquet(path))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.struct(*docs.columns).alias("row"))
+    joined = rows.join(marked, F.col("id") == F.col("doc_id"), "left")
+    repeated = joined.filter("doc_id = first").dropDuplicates(["doc_id"])
+    return joined.filter("doc_id is null").unionByName(repeated).select("row.*")
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ PIECE_BYTES = 64
 ROUNDS = 12
 UNDETERMINED = "und"
 HELD_OUT_FOLD, FOLDS = 0, 5
+LEAST_FIT = 0.3  # texts in a learned language have 0.37 or more, those in others 0.26 or less
 
 
 def ngram_buckets(text: str) -> np.ndarray:
@@ -77,14 +78,18 @@ def _proportions(likelihood: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return share, np.add.reduceat(np.log(total), starts)
 
 
-def mixtures(texts: list[str], model: np.ndarray) -> np.ndarray:
-    """Language proportions (columns) of each non-empty text (rows)."""
-    pieces, sizes = [], []
+def mixtures(texts: list[str], model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Language proportions (columns) of each non-empty text (rows), and how well its n-grams fit these languages.
+
+    The fit is 1 where they are as likely as those of the learned texts, and 0 where none was ever seen.
+    """
+    pieces, sizes, lengths = [], [], []
     for text in texts:
         scores = model[ngram_buckets(text)]
         cuts = np.arange(0, len(scores), PIECE_BYTES)
         pieces.append(np.add.reduceat(scores, cuts, axis=0))
         sizes.append(len(cuts))
+        lengths.append(len(scores))
     logs, sizes = np.concatenate(pieces).astype(float), np.array(sizes)
     likelihood = np.exp(logs - logs.max(axis=1, keepdims=True))
     starts = np.cumsum(sizes) - sizes
@@ -97,32 +102,36 @@ def mixtures(texts: list[str], model: np.ndarray) -> np.ndarray:
         value = fit - (size - 1) * (1 + np.log(sizes)) / 2
         better = value > best_value
         best, best_value = np.where(better[:, None], share, best), np.where(better, value, best_value)
-    return best
+    usual, unseen = (np.exp(model) * model).sum(axis=0), model.min(axis=0)
+    top = best.argmax(axis=1)
+    fit = np.add.reduceat(logs.max(axis=1), starts) / np.array(lengths)
+    return best, (fit - unseen[top]) / np.maximum(usual - unseen, 1e-6)[top]
 
 
 def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (its share of the text, 0 to 1) and ``langs`` (language -> share).
+    """``docs`` with ``lang_pred``, ``score`` (its share of the text, 0 to 1), ``langs`` (language -> share) and ``fit``.
+
+    ``fit`` is low for a text in a language that was not learned. Columns of these names are replaced.
 
     A text that is NULL or has no letter, and every text when no language was learned, is ``und`` with score 0.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((names, model))
 
-    @F.pandas_udf("lang_pred string, score double, langs map<string,double>")
+    @F.pandas_udf("lang_pred string, score double, langs map<string,double>, fit double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, model = shared.value
         for values in batches:
-            out = [(UNDETERMINED, 0.0, {})] * len(values)
+            out = [(UNDETERMINED, 0.0, {}, 0.0)] * len(values)
             known = [i for i, v in enumerate(values) if v and names and any(map(str.isalpha, v))]
             for some in np.array_split(known, 1 + len(known) // 500):
                 if len(some):
-                    shares = mixtures([values.iloc[i] for i in some], model)
-                    for i, share in zip(some, shares):
+                    for i, share, fit in zip(some, *mixtures([values.iloc[i] for i in some], model)):
                         top = int(share.argmax())
-                        out[i] = (names[top], float(share[top]), {names[j]: float(share[j]) for j in np.flatnonzero(share > 0)})
-            yield pd.DataFrame(out, columns=["lang_pred", "score", "langs"])
+                        out[i] = (names[top], float(share[top]), {names[j]: float(share[j]) for j in np.flatnonzero(share > 0)}, float(fit))
+            yield pd.DataFrame(out, columns=["lang_pred", "score", "langs", "fit"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "langs")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "langs", "fit")]
     return docs.select(*kept, identify(F.col(text)).alias("identified")).select(*kept, "identified.*")
 
 
@@ -132,10 +141,13 @@ def held_out(key: str = "doc_id"):
 
 
 def keep_identified(docs: DataFrame, least_share: float = 0.5, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` of which one learned language makes up at least ``least_share``; columns stay as they are."""
+    """The rows of ``docs`` of which one learned language makes up at least ``least_share``; columns stay as they are.
+
+    Texts whose n-grams fit no learned language, by ``LEAST_FIT``, are left out.
+    """
     names, model = fit_languages(docs, text, lang)
     judged = identify_languages(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")), names, model)
-    return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share)).select("row.*")
+    return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share) & (F.col("fit") >= LEAST_FIT)).select("row.*")
 
 
 def run_document_languages(spark: SparkSession, root: str) -> DataFrame:
