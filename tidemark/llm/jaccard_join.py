@@ -66,11 +66,8 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(count_slots(shingle_set(text, words)), minlength=len(total)) if text and len(text) > 1 << 20 else 0
-            short = [count_slots(shingle_set(t, words)) for t in batch["text"] if t and len(t) <= 1 << 20]
-            if short:
-                total += np.bincount(np.concatenate(short), minlength=len(total))
+            if len(batch):
+                total += np.bincount(np.concatenate([count_slots(shingle_set(t, words)) for t in batch["text"]]), minlength=len(total))
         yield pd.DataFrame({"block": range(COUNT_BLOCKS), "counts": [zlib.compress(c.tobytes(), 1) for c in np.split(total, COUNT_BLOCKS)]})
 
     def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
