@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidemark.plans import engagement
+from tidemark.plans import engagement, funnels
 from tidemark.sources.tables import Tables
 
 CASES = [
@@ -56,5 +56,7 @@ def test_journeys_one_row_per_session_in_period(spark, tables_dir):
 def test_funnel_performance_counts(spark, tables_dir):
     t = Tables(spark, tables_dir)
     perf = engagement.run_funnel_performance(spark, tables_dir)
+    paid = funnels.converted_charges(t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges)
+    assert perf.agg(F.sum("revenue_usd")).first()[0] == paid.agg(F.sum("revenue_usd")).first()[0]
     assert perf.agg(F.sum("sessions")).first()[0] == t.funnel_sessions.select("id").distinct().count()
     assert perf.filter(F.col("engaged_users") > F.col("users")).count() == 0

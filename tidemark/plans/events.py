@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import CLICK_IDS, ad_platform, attribution_channel, initial, is_paid_traffic, \
     no_match_key, page_session_id, profile_facebook_flag, profile_paid_flag, traffic_source_category
+from tidemark.session import run_dir
 from tidemark.sources.tables import Tables
 
 # First-touch fields read from ``initial_<name>`` user properties, in output order.
@@ -225,13 +226,14 @@ def run_resolve_event_identity(spark, root: str) -> DataFrame:
     return resolve_event_identity(t.app_events, t.funnel_sessions)
 
 
-def run_event_extract(spark, root: str) -> DataFrame:
-    return event_extract(Tables(spark, root).app_events)
+def run_event_extract(spark, root: str, csv_path: str | None = None) -> DataFrame:
+    """The extract, also exported as CSV with a header (nothing is written for an empty one)."""
+    extract = event_extract(Tables(spark, root).app_events)
+    export_csv(extract, csv_path or run_dir(spark, "event_extract"))
+    return extract
 
 
 def run_export_event_extract_csv(spark, root: str) -> DataFrame:
-    from tidemark.session import run_dir
-
     return export_csv(event_extract(Tables(spark, root).app_events), run_dir(spark, "event_extract_csv"))
 
 

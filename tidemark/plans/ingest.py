@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
 from tidemark.sources import tap
-from tidemark.sources.sinks import upsert_keyed, write_mart
+from tidemark.sources.sinks import read_keyed, upsert_keyed, write_mart
 from tidemark.sources.tables import Tables
 
 RECORD_COLUMNS = ["line_id", "file_name", "stream", "record", "time_extracted"]
@@ -100,19 +100,19 @@ def run_normalize_fraud_alerts(spark, root: str, merchant_id: str = DEFAULT_MERC
     return load_keyed(tap.fraud_alerts(lines, merchant_id), stored_path or run_dir(spark, "alerts"), "alert_id")
 
 
-def run_normalize_chargeback_alerts(spark, root: str, since: str = tap.CHARGEBACK_SINCE, stored_path: str | None = None) -> DataFrame:
-    lines = Tables(spark, root).tap_messages
-    return load_keyed(tap.chargeback_alerts(lines, since), stored_path or run_dir(spark, "chargeback_alerts"), "external_id")
+def run_normalize_chargeback_alerts(spark, root: str, since: str | None = None, stored_path: str | None = None) -> DataFrame:
+    """Upsert the alerts dated from ``since`` on: by default from the latest one stored at ``stored_path``."""
+    lines, path = Tables(spark, root).tap_messages, stored_path or run_dir(spark, "chargeback_alerts")
+    stored = read_keyed(spark, path, tap.chargeback_alerts(lines).schema)
+    if since is None and stored is not None:
+        since = tap.chargeback_bookmark(stored).select(F.col("bookmark").cast("string")).first()[0]
+    return load_keyed(tap.chargeback_alerts(lines, since or tap.CHARGEBACK_SINCE), path, "external_id")
 
 
 def run_duplicate_stream_records(spark, root: str) -> DataFrame:
     return tap.duplicate_stream_records(Tables(spark, root).tap_messages)
 
 
-def run_chargeback_bookmark(spark, root: str) -> DataFrame:
-    return tap.chargeback_bookmark(run_normalize_chargeback_alerts(spark, root))
-
-
 def keyed_state(lines: DataFrame) -> DataFrame:
     """The single-batch form of the streamed keyed tables: latest record per stream and key."""
     k = tap.keyed_records(lines).select("stream", "record_key", "line_id", "record")

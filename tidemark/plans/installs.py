@@ -16,9 +16,13 @@ def install_cost():
     return F.coalesce(F.sum("cost_value"), F.lit(0.0)).alias("install_cost_usd")
 
 
-def install_stats(installs: DataFrame) -> DataFrame:
-    """Installs and their cost per UTC date and ad; installs without an ad form a group of their own."""
-    return installs.groupBy(F.to_date("install_time").alias("date"), "ad_id").agg(F.count("*").alias("installs"), install_cost())
+def install_stats(installs: DataFrame, media_source: str | None = None) -> DataFrame:
+    """Installs and their cost per UTC date and ad, from one ``media_source`` (default: from all).
+
+    Installs without an ad form a group of their own.
+    """
+    chosen = installs if media_source is None else installs.filter(F.col("media_source") == media_source)
+    return chosen.groupBy(F.to_date("install_time").alias("date"), "ad_id").agg(F.count("*").alias("installs"), install_cost())
 
 
 def install_campaign_returns(installs: DataFrame, charges: DataFrame, subs: DataFrame, ff_subs: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ def install_campaign_returns(installs: DataFrame, charges: DataFrame, subs: Data
         safe_ratio(F.col("revenue_usd"), F.col("install_cost_usd")).alias("roas"))
 
 
-def run_install_stats(spark, root: str) -> DataFrame:
-    return install_stats(Tables(spark, root).installs)
+def run_install_stats(spark, root: str, media_source: str | None = None) -> DataFrame:
+    return install_stats(Tables(spark, root).installs, media_source)
 
 
 def run_install_campaign_returns(spark, root: str) -> DataFrame:

@@ -208,10 +208,10 @@ def daily_totals(df: DataFrame, spend_col: str, imps_col: str, clicks_col: str)
                  F.sum(clicks_col).cast("bigint").alias("clicks")))
 
 
-def feed_agreement(insights: DataFrame) -> DataFrame:
-    """Daily totals of the legacy-layout statistics (old feed) against the daily mart (new feed)."""
-    old = daily_totals(stage_ad_statistics(insights, as_of="1970-01-01 00:00:00"), "spend", "impressions", "clicks")
-    new = daily_totals(ad_daily_stats(insights), "spend_usd", "impressions", "clicks")
+def feed_agreement(old_insights: DataFrame, new_insights: DataFrame) -> DataFrame:
+    """Daily totals of an old feed's statistics in the legacy layout against the daily mart of a new feed."""
+    old = daily_totals(stage_ad_statistics(old_insights, as_of="1970-01-01 00:00:00"), "spend", "impressions", "clicks")
+    new = daily_totals(ad_daily_stats(new_insights), "spend_usd", "impressions", "clicks")
     return agreement_summary(old.filter(F.col("date").isNotNull()), new.filter(F.col("date").isNotNull()),
                              "date", ["spend", "impressions", "clicks"])
 
@@ -261,8 +261,9 @@ def run_missing_ad_days(spark, root: str) -> DataFrame:
     return missing_ad_days(t.ad_insights, t.ads, t.ad_campaigns)
 
 
-def run_feed_agreement(spark, root: str) -> DataFrame:
-    return feed_agreement(Tables(spark, root).ad_insights)
+def run_feed_agreement(spark, root: str, old_root: str | None = None) -> DataFrame:
+    """The statistics under ``root`` against those under ``old_root``; without one, the two layouts of the same statistics."""
+    return feed_agreement(Tables(spark, old_root or root).ad_insights, Tables(spark, root).ad_insights)
 
 
 def run_restate_recent_insights(spark, root: str, as_of: str | None = None, days: int = 7, stored_path: str | None = None) -> DataFrame:
