@@ -63,8 +63,12 @@ def master_charges(charges: DataFrame, psp_subs: DataFrame, ff_subs: DataFrame,
                    funnels: DataFrame, intents: DataFrame, products: DataFrame) -> DataFrame:
     """One row per non-test charge with card, risk, refund, retry, intent, subscription, product,
     first-session and calendar fields."""
-    r = master_rows(charges, psp_subs, ff_subs, sessions, funnels, intents, products)
-    return r.select(
+    return charge_report(master_rows(charges, psp_subs, ff_subs, sessions, funnels, intents, products))
+
+
+def charge_report(rows: DataFrame) -> DataFrame:
+    """The columns of the master charge table, from enriched charge rows."""
+    return rows.select(
         F.col("id").alias("charge_id"), "customer", "payment_intent", "invoice", "status", "description", "currency",
         "amount_usd", "refund_amount_usd", "net_revenue_usd", "is_refunded", "is_fully_refunded", "refund_ratio",
         "is_disputed", "failure_code", "failure_category", "recovery_action", "is_fraud_decline", "is_blocked",

@@ -32,12 +32,12 @@ def daily_refresh(spark, root: str, folder: str | None = None, as_of: str | None
         return out
 
     # 1. Load: the extractor log into records and typed provider tables.
-    step("tap_records", lambda: tap.records(t.tap_messages), ("stream",))
+    log = step("tap_records", lambda: tap.records(t.tap_messages), ("stream",))
     step("tap_quarantine", lambda: tap.rejects(t.tap_messages))
-    step("invoices", lambda: tap.invoices(t.tap_messages))
-    intents = step("payment_intents", lambda: tap.payment_intents(t.tap_messages))
-    products = step("products", lambda: tap.products(t.tap_messages))
-    step("refunds", lambda: tap.refunds(t.tap_messages))
+    step("invoices", lambda: tap.invoices(log))
+    intents = step("payment_intents", lambda: tap.payment_intents(log))
+    products = step("products", lambda: tap.products(log))
+    step("refunds", lambda: tap.refunds(log))
 
     # 2. Staging of the ad platform's metadata and statistics.
     step("stg_campaigns", lambda: staging.stage_campaigns(t.ad_campaigns, as_of))
@@ -47,11 +47,10 @@ def daily_refresh(spark, root: str, folder: str | None = None, as_of: str | None
 
     # 3. Marts, upstream first.
     step("ad_daily_stats", lambda: ads.ad_daily_stats(t.ad_insights))
-    rows = step("payment_rows", lambda: master.master_rows(
-        t.charges, t.psp_subscriptions, t.funnel_subscriptions, t.funnel_sessions, t.funnels, intents, products,
-        with_attempts=False).select(*master.REPORT_COLUMNS))
-    step("master_charges", lambda: master.master_charges(
-        t.charges, t.psp_subscriptions, t.funnel_subscriptions, t.funnel_sessions, t.funnels, intents, products))
+    charges = write_mart(master.master_rows(
+        t.charges, t.psp_subscriptions, t.funnel_subscriptions, t.funnel_sessions, t.funnels, intents, products), "charge_rows")
+    rows = step("payment_rows", lambda: charges.select(*master.REPORT_COLUMNS))
+    step("master_charges", lambda: master.charge_report(charges))
     step("payments_daily", lambda: master.payments_daily(rows))
     step("risk_metrics", lambda: payments.risk_metrics(t.charges))
     step("funnel_conversions", lambda: funnels.funnel_conversions(

@@ -72,8 +72,11 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "line_i
 
 
 def stream_records(lines: DataFrame, stream: str, schema: str) -> DataFrame:
-    """Parsed records of one stream, as columns of ``schema``, with their line id."""
-    r = records(lines).filter(F.col("stream") == stream)
+    """Parsed records of one stream, as columns of ``schema``, with their line id.
+
+    ``lines`` are log lines, or what ``records`` made of them: stored once, they need not be parsed again.
+    """
+    r = (lines if "record" in lines.columns else records(lines)).filter(F.col("stream") == stream)
     return r.select("line_id", F.from_json("record", schema).alias("r"), "record").select("line_id", "r.*", "record")
 
 
