@@ -103,3 +103,9 @@ def test_identity_prefers_user_id_and_matches_case(spark):
     got = {r.uuid: (r.profile_id, r.match_method)
            for r in events.resolve_event_identity(_events(spark, rows), sessions).collect()}
     assert got == {"a": ("P1", "user_id"), "b": ("P2", "device_id"), "c": (None, None), "d": (None, None)}
+
+
+def test_extract_is_exported_with_a_header(spark, tables_dir, tmp_path):
+    path = str(tmp_path / "extract")
+    extract = events.run_event_extract(spark, tables_dir, csv_path=path)
+    assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns == extract.columns

@@ -87,3 +87,15 @@ def test_log_load_builds_on_its_stored_table(spark, tmp_path):
 
     assert load(1, (1, "i1", "open"), (2, "i2", "open")) == {"i1": "open", "i2": "open"}
     assert load(2, (1, "i1", "open"), (3, "i2", "paid")) == {"i1": "open", "i2": "paid"}
+
+
+def test_chargeback_loads_continue_from_the_latest_stored_alert(spark, tmp_path):
+    # Made-up alerts of two days; the second day's log also brings one that is older than what is stored.
+    def load(day, *alerts):
+        root = tmp_path / f"log{day}"
+        rows = [(n, "f", f'{{"type": "RECORD", "stream": "chargeback_alerts", "record": {{"external_id": "{i}", "created_at": "{at}"}}}}') for n, i, at in alerts]
+        spark.createDataFrame(rows, RAW_SCHEMAS["tap_messages"]).write.parquet(f"{root}/tap_messages.parquet")
+        return {r.external_id for r in ingest.run_normalize_chargeback_alerts(spark, str(root), stored_path=str(tmp_path / "alerts")).collect()}
+
+    assert load(1, (1, "a", "2025-10-01 00:00:00"), (2, "b", "2025-10-03 00:00:00"), (3, "c", "2025-08-01 00:00:00")) == {"a", "b"}
+    assert load(2, (4, "d", "2025-10-02 00:00:00"), (5, "e", "2025-10-04 00:00:00"), (6, "f", "")) == {"a", "b", "e", "f"}

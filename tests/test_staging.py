@@ -109,3 +109,12 @@ def test_statistics_row_ids_follow_date_then_ad(spark, tables_dir):
         d, a = x
         return (d is not None, d or 0, a is not None, a or "")
     assert rows == sorted(rows, key=key)
+
+
+def test_feeds_with_a_changed_day_disagree_there(spark, tables_dir):
+    new = Tables(spark, tables_dir).ad_insights
+    day = new.agg(F.max("date_start")).first()[0]
+    old = new.withColumn("clicks", F.when(F.col("date_start") == day, "1000000").otherwise(F.col("clicks")))  # a made-up error
+    (same,), (r,) = staging.feed_agreement(new, new).collect(), staging.feed_agreement(old, new).collect()
+    assert (same.clicks_differing_days, r.clicks_differing_days, r.impressions_differing_days) == (0, 1, 0)
+    assert r.matching_days == same.matching_days - 1 and r.clicks_diff_total < 0
