@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import earlier_ranges, store_in_order
+from tidemark.operators.windows import earlier_ranges, global_row_number, store_in_order
 
 
 def seconds_between(a: Column, b: Column) -> Column:
@@ -110,3 +110,17 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, lts: str, rts: str, ri
     if previous:
         found.append(of_same_key("_left_row", "_t").alias(previous))
     return joined.select("_left.*", *found)
+
+
+def count_until(points: DataFrame, rows: DataFrame, by: str, at: str, time: str, point_id: str) -> DataFrame:
+    """``points`` with ``seen``, the number of ``rows`` of the same key with ``time <= at``, and ``latest``, the last such time.
+
+    Rows are numbered in the order of key and time, so a count is the difference of two numbers and no key's
+    rows are paired with its points. Points without a key have seen nothing.
+    """
+    numbered = global_row_number(rows.filter(F.col(by).isNotNull()).select(by, time), [by, time], "_n")
+    numbered = numbered.withColumn("_order", F.lpad(F.col("_n").cast("string"), 20, "0"))
+    firsts = numbered.groupBy(by).agg(F.min("_n").alias("_first"))
+    found = asof_join(points, numbered, by, at, time, "_order", point_id, out="_last", right_cols=["_n", time])
+    return found.join(firsts, by, "left").select(
+        *points.columns, F.coalesce(F.col("_last._n") - F.col("_first") + 1, F.lit(0)).alias("seen"), F.col("_last")[time].alias("latest"))

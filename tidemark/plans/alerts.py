@@ -24,14 +24,19 @@ def alert_slice(alerts: DataFrame, bookmark: str | None, start_date: str = FIRST
     return alerts.filter(F.to_date("created_at").between(first, last))
 
 
+def named_charges(fraud_alerts: DataFrame, chargeback_alerts: DataFrame) -> DataFrame:
+    """The ``charge`` that each alert names and when it was raised; NULL where the time can't be read."""
+    return fraud_alerts.select(F.col("transaction_id").alias("charge"), F.col("created_at").alias("alerted_at")).unionByName(
+        chargeback_alerts.select(F.col("charge_id").alias("charge"),
+                                 F.try_to_timestamp("created_at", F.lit("yyyy-MM-dd HH:mm:ss")).alias("alerted_at")))
+
+
 def alert_coverage(disputes: DataFrame, charges: DataFrame, fraud_alerts: DataFrame, chargeback_alerts: DataFrame) -> DataFrame:
     """Chargebacks per card brand and week, and the share whose charge had an alert before the dispute.
 
     Only each charge's first alert matters, so alerts are reduced to one row per charge before the join.
     """
-    alerts = fraud_alerts.select(F.col("transaction_id").alias("charge"), F.col("created_at").alias("alerted_at")).unionByName(
-        chargeback_alerts.select(F.col("charge_id").alias("charge"),
-                                 F.try_to_timestamp("created_at", F.lit("yyyy-MM-dd HH:mm:ss")).alias("alerted_at")))
+    alerts = named_charges(fraud_alerts, chargeback_alerts)
     first = alerts.filter("charge is not null").groupBy("charge").agg(F.min("alerted_at").alias("alerted_at"))
     paid = charges.select(F.col("id").alias("charge"), F.col("amount").alias("charge_amount"), "payment_method_details")
     found = (disputes.select("charge", "created").join(paid, "charge", "left")

@@ -49,6 +49,12 @@ def channel_ltv_cohorts(events: DataFrame, charges: DataFrame, subs: DataFrame,
         (total("cents") / 100).cast(MONEY).alias("cumulative_revenue_usd"), (total("cents") / 100 / F.col("profiles")).alias("ltv_usd"))
 
 
+def paid_renewals(charges: DataFrame, subs: DataFrame, end: Column) -> DataFrame:
+    """``matched_sub_id`` and how many renewals that subscription had ``paid`` by ``end``; none without any."""
+    renewals = real_charges(charges).filter((F.col("status") == SUCCEEDED) & (F.col("description") == RENEWAL) & (F.col("created") <= end))
+    return matched_subscription_ids(renewals.select("id", "customer", "created"), subs).groupBy("matched_sub_id").agg(F.count("*").alias("paid"))
+
+
 def renewal_retention(subs: DataFrame, charges: DataFrame, as_of: str | None = None) -> DataFrame:
     """Of the subscriptions whose n-th renewal was due by ``as_of``, how many had paid n renewals.
 
@@ -58,8 +64,7 @@ def renewal_retention(subs: DataFrame, charges: DataFrame, as_of: str | None = N
     one by one, so the listing grows with the calendar only.
     """
     end = F.lit(as_of or charges.agg(F.max("created").cast("string")).first()[0]).cast("timestamp")
-    renewals = real_charges(charges).filter((F.col("status") == SUCCEEDED) & (F.col("description") == RENEWAL) & (F.col("created") <= end))
-    paid = matched_subscription_ids(renewals.select("id", "customer", "created"), subs).groupBy("matched_sub_id").agg(F.count("*").alias("paid"))
+    paid = paid_renewals(charges, subs, end)
     days = F.create_map(*[F.lit(x) for pair in DAYS_OF_INTERVAL.items() for x in pair])[F.col("plan_interval")]
     started = flatten_subscription_json(subs).filter("plan_interval_count >= 1").select(
         F.col("id").alias("matched_sub_id"), F.trunc("created", "month").alias("cohort_month"), F.col("plan_interval").alias("billing_interval"),
