@@ -1,5 +1,6 @@
 """Chat formatting, fingerprints and the similarity join against plain Python."""
 
+import json
 import random
 from collections import Counter
 
@@ -21,6 +22,20 @@ def test_layouts_become_turns_and_survive_formatting(spark):
     assert [r["turns"] for r in found[4:]] == [None] * 3
 
 
+def test_fields_without_meaning_do_not_hide_a_layout(spark):
+    # Made-up records; all but the last three say the same.
+    turns = [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]
+    tagged = [turns[0] | {"name": "Ann", "x-y <z>": [[1]]}, turns[1] | {"meta": {"a": {"b": [{"c": None}]}}, "weight": 0.5}]
+    records = [{"id": 1, "messages": turns}, {"messages": tagged, "zone": {"tags": ["x"], "at": {}}}, {"a": None, "prompt": "a", "completion": "b", "z": True},
+               {"question": "a", "answer": "b", "id": "q"}, {"id": 1}, {"message": turns}, {"prompts": "a", "completion": "b"}]
+    added = {"{answer,question}": "array(struct('user' as role, from_json(r, 'question string').question as text), struct('assistant' as role, from_json(r, 'answer string').answer as text))"}
+    table = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "n int, record string")
+    found = lambda layouts: [r["turns"] and [tuple(t) for t in r["turns"]] for r in chat.canonical_turns(table, layouts=layouts).orderBy("n").collect()]
+    same = [("user", "a"), ("assistant", "b")]
+    assert found(chat.LAYOUTS | added) == [same] * 4 + [None] * 3
+    assert found(chat.LAYOUTS) == [same] * 3 + [None] * 4
+
+
 def test_very_long_turns_keep_their_text(spark):
     size = 20_000_100  # made-up turns of one repeated letter
     rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.repeat(F.lit("a"), F.lit(size)).alias("text"))

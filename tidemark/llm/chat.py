@@ -7,6 +7,7 @@ a declarative mapping that says where role and text of the turns are. Everything
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,31 +43,46 @@ CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 LEARNED_ROLE = "assistant"
 
 
-def layout_paths(record: Column) -> Column:
-    """The nested field paths of a JSON record without its value types; NULL if it is not valid JSON.
+NESTING = 16  # levels that a field without meaning for any layout may have
+
+
+def without_other_fields(shape: Column, fields: Iterable[str]) -> Column:
+    """A record's schema without the fields, at any depth, whose names are not in ``fields``."""
+    inside = "[^<>]*+"
+    for _ in range(NESTING):
+        inside = f"(?:[^<>]++|<{inside}>)*+"
+    plain = F.regexp_replace(shape, "`(?:[^`]|``)*+`", "other")  # only names with special characters are quoted
+    kept = F.regexp_replace(plain, rf"(?<=[<, ])(?!(?:{'|'.join(fields)}):)\w++: [A-Z_]++(?:\([0-9, ]*+\)|<{inside}>)?+(?:, )?+", "")
+    return F.regexp_replace(kept, ", >", ">")
+
+
+def layout_paths(record: Column, fields: Iterable[str]) -> Column:
+    """The nested field paths of a JSON record, as far as they have names in ``fields``; NULL if it is not valid JSON.
 
     Text values are emptied first, as a variant holds neither very long strings nor very long records.
     """
     inside = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
     emptied = F.regexp_replace(record, rf'(?s)"(?:({inside})(?="\s*+:)|{inside})"', '"$1"')
-    shape = F.schema_of_variant(F.try_parse_json(emptied))
+    shape = without_other_fields(F.schema_of_variant(F.try_parse_json(emptied)), fields)
     no_types = F.regexp_replace(shape, r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9, ]*\))?", "")
     nested = F.regexp_replace(F.regexp_replace(no_types, "OBJECT<", "{"), "ARRAY<", "[")
     # Brackets close in the order they opened, and every list of a known layout holds records.
     return F.regexp_replace(F.regexp_replace(F.regexp_replace(nested, ">>>", "}]}"), ">", "}"), " ", "")
 
 
-def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
-    """``records`` with ``layout`` (hash of the field paths) and ``turns``.
+def canonical_turns(records: DataFrame, record: str = "record", layouts: Mapping[str, str] = LAYOUTS) -> DataFrame:
+    """``records`` with ``layout`` (hash of the field paths) and ``turns``, which replace columns of these names.
 
-    ``turns`` is NULL for text that is not JSON and for a layout without a mapping. NULL role or text of a
-    turn becomes empty. The layout's hash is returned either way, so that unknown ones can be counted.
+    ``layouts`` maps field paths to turns, as ``LAYOUTS`` does; pass ``LAYOUTS | {...}`` to add some. Fields that no
+    layout names, such as ids, don't matter. ``turns`` is NULL for text that is not JSON and for a layout without a
+    mapping. NULL role or text of a turn becomes empty. The layout's hash is returned either way, so that unknown
+    ones can be counted.
     """
-    keyed = records.withColumn("layout", F.xxhash64(layout_paths(F.col(record))))
-    keyed = keyed.withColumn("layout", F.when(layout_paths(F.col(record)).isNotNull(), F.col("layout")))
+    paths = layout_paths(F.col(record), sorted(set(re.findall(r"\w+", " ".join(layouts)))))
+    keyed = records.withColumn("layout", F.when(paths.isNotNull(), F.xxhash64(paths)))
     mapped = F.lit(None).cast(TURNS)
     name = "`" + record.replace("`", "``") + "`"
-    for paths, turns in LAYOUTS.items():
+    for paths, turns in layouts.items():
         mapped = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(re.sub(r"from_json\(r, ('[^']*')\)", lambda m: f"from_json({name}, {m[1]}, {ANY_LENGTH})", turns))).otherwise(mapped)
     filled = F.transform(mapped, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
     return keyed.withColumn("turns", filled)
