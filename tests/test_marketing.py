@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidemark.plans import marketing
+from tidemark.plans import installs, marketing
 from tidemark.sources.tables import Tables
 
 CASES = [
@@ -87,6 +87,18 @@ def test_performance_keeps_spend_and_attributed_revenue(spark, tables_dir, attri
     assert rep.count() == perf.filter(F.col("ad_name").isNotNull()).select("ad_name").distinct().count()
 
 
+def test_performance_keeps_all_installs(spark, tables_dir, attribution):
+    t = Tables(spark, tables_dir)
+    days = installs.install_stats(t.installs)
+    tables = (t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution)
+    perf, without = marketing.marketing_performance(*tables, days), marketing.marketing_performance(*tables)
+    sums = lambda df: tuple(map(float, df.agg(F.sum("installs"), F.sum("install_cost_usd")).first()))
+    assert sums(perf) == pytest.approx(sums(days))
+    assert perf.agg(F.sum("spend_usd"), F.sum("revenue_usd"), F.sum("clicks")).first() == without.agg(F.sum("spend_usd"), F.sum("revenue_usd"), F.sum("clicks")).first()
+    placed = perf.filter("installs > 0 AND facebook_campaign_id IS NOT NULL").select("date", "facebook_ad_id")
+    assert placed.exceptAll(days.select("date", "ad_id")).count() == 0
+
+
 def test_performance_puts_campaign_day_results_on_the_first_ad(spark):
     # Made-up statistics: two ads of campaign c1 on one day; attributed sessions on that day (one of
     # them unpaid), on a day without statistics, and without a campaign. Ad a1 was renamed since.

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.funnels import user_agent_source
-from tidemark.functions.money import sum_usd
+from tidemark.functions.money import MONEY
 from tidemark.functions.payments import SUCCEEDED
-from tidemark.plans.funnels import conversion_rows, funnel_conversions
+from tidemark.plans.funnels import conversions_with_charge
 from tidemark.plans.marketing import url_param
+from tidemark.sources.sinks import write_mart
 from tidemark.sources.tables import Tables
 
 LESSON_STARTED = "course_lesson_started"
@@ -203,13 +204,17 @@ def user_journeys(sessions: DataFrame, events: DataFrame, charges: DataFrame, ff
 
 def funnel_performance(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, ff_subs: DataFrame,
                        charges: DataFrame, events: DataFrame) -> DataFrame:
+    """The report of ``performance_of`` over freshly built conversions, which are stored as it reads them several times."""
+    return performance_of(write_mart(conversions_with_charge(sessions, funnels, psp_subs, ff_subs, charges), "conversions"), sessions, events)
+
+
+def performance_of(conv: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per date, funnel and user-agent source over the conversion mart's rows: sessions, users,
     flag sums and rates per distinct session, revenue, mean hours to convert and app engagement.
 
     A session has a row for each subscription and charge that belong together. Each charge counts once in a
     group's revenue, and each profile's events once in its engagement.
     """
-    conv = funnel_conversions(sessions, funnels, psp_subs, ff_subs, charges)
     ua = sessions.select(F.col("id").alias("session_id"), user_agent_source().alias("user_agent_source")).distinct()
     ev = events.filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("profile_id")).agg(
         F.count(F.lit(1)).alias("_events"))
@@ -222,10 +227,8 @@ def funnel_performance(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFr
         F.avg("time_to_conversion_hours").alias("avg_hours_to_convert"),
         F.countDistinct(F.when(F.col("_events").isNotNull(), F.col("profile_id"))).alias("engaged_users"))
     group = ["session_date", "funnel_id", "user_agent_source"]
-    paid = (conversion_rows(sessions, funnels, psp_subs, ff_subs, charges).filter("ch_id is not null")
-            .select(F.col("s.id").alias("session_id"), F.to_date("s.created_at").alias("session_date"), F.col("s.funnel_id").alias("funnel_id"), "ch_id", "ch_amount")
-            .join(ua, "session_id", "left").select(*group, "ch_id", "ch_amount").distinct()
-            .groupBy(*group).agg(sum_usd("ch_amount").alias("revenue_usd")))
+    paid = (rows.filter("charge_id is not null").select(*group, "charge_id", "revenue_usd").distinct()
+            .groupBy(*group).agg(F.sum("revenue_usd").cast(MONEY).alias("revenue_usd")))
     engaged = (rows.filter("_events is not null").select(*group, "profile_id", "_events").distinct()
                .groupBy(*group).agg(F.sum("_events").alias("_events")))
     for once in (paid, engaged):

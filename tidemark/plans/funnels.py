@@ -81,6 +81,12 @@ def converted_charges(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFra
 def funnel_conversions(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, funnel_subs: DataFrame,
                        charges: DataFrame) -> DataFrame:
     """The conversion mart: one row per session and combination of subscriptions and first-day charge."""
+    return conversions_with_charge(sessions, funnels, psp_subs, funnel_subs, charges).drop("charge_id")
+
+
+def conversions_with_charge(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFrame, funnel_subs: DataFrame,
+                            charges: DataFrame) -> DataFrame:
+    """The conversion mart's rows with the ``charge_id`` of each, for reports that count a charge once."""
     rows = conversion_rows(sessions, funnels, psp_subs, funnel_subs, charges)
     sub = F.col("fs_id").isNotNull()
     paid = F.col("ch_id").isNotNull()
@@ -99,7 +105,7 @@ def funnel_conversions(sessions: DataFrame, funnels: DataFrame, psp_subs: DataFr
         cents_to_usd("ch_amount").alias("revenue_usd"), F.col("ch_currency").alias("currency"),
         hours_between(F.col("s.created_at"), F.col("fs_created_at")).alias("time_to_conversion_hours"),
         F.col("fs_status").alias("subscription_status"), F.col("ch_created").alias("conversion_timestamp"),
-        F.to_date("ch_created").alias("conversion_date"))
+        F.to_date("ch_created").alias("conversion_date"), F.col("ch_id").alias("charge_id"))
 
 
 def conversion_summary(conv: DataFrame) -> DataFrame:

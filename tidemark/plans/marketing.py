@@ -22,6 +22,7 @@ from tidemark.functions.money import MONEY
 from tidemark.functions.payments import flatten_subscription_json
 from tidemark.plans.ads import ad_daily_stats
 from tidemark.plans.events import profile_first_touch_channel
+from tidemark.plans.installs import install_stats
 from tidemark.plans.revenue import credit_charge_once, subscription_first_charge
 from tidemark.plans.staging import platform_time
 from tidemark.sources.sinks import write_mart
@@ -199,14 +200,17 @@ def _div(n: Column, d: Column, scale: float = 1.0, digits: int | None = None) ->
 
 
 def marketing_performance(insights: DataFrame, campaigns: DataFrame, adsets: DataFrame, ads: DataFrame,
-                          attribution: DataFrame) -> DataFrame:
+                          attribution: DataFrame, install_days: DataFrame | None = None) -> DataFrame:
     """Per date, campaign, ad set and ad: spend and platform counts beside attributed results.
 
     Attributed profiles, conversions (rows with revenue) and revenue are known per campaign and session
     day. They stand whole on the campaign-day's first ad (least ad id), so sums over ads equal what was
     attributed. A campaign-day with attributed results but no statistics gets one row with NULL ad keys;
     results without a campaign are left out. Names prefer the current metadata, and the funnel is the one
-    most of the campaign's sessions went through. Installs are 0: no install feed is loaded.
+    most of the campaign's sessions went through.
+
+    ``install_days`` holds installs and their cost per date and ad; without it both are 0. They stand on the
+    ad's row of that day. Installs of an ad without statistics, or of no ad, get rows without a campaign.
     """
     sums = ["impressions", "clicks", "unique_clicks", "video_3_sec_plays", "thru_plays", "fb_registrations", "fb_purchases", "fb_leads"]
     # A campaign-day holds one row per ad here, a number the ad platform bounds.
@@ -223,7 +227,14 @@ def marketing_performance(insights: DataFrame, campaigns: DataFrame, adsets: Dat
             .agg(F.count(F.lit(1)).alias("attributed_profiles"), F.countDistinct("profile_id").alias("attributed_users"),
                  F.count("revenue_usd").alias("conversions"), F.sum("revenue_usd").cast(MONEY).alias("revenue_usd"))
             .withColumn("_first", F.lit(True)))
-    rows = stats.join(attr, ["date", "facebook_campaign_id", "_first"], "full").na.fill(0, ["spend_usd", "revenue_usd", *sums, *results])
+    rows = stats.join(attr, ["date", "facebook_campaign_id", "_first"], "full")
+    if install_days is None:
+        rows = rows.withColumns({"installs": F.lit(0).cast("bigint"), "install_cost_usd": F.lit(0.0)})
+    else:
+        once = Window.partitionBy("date", "facebook_ad_id").orderBy("facebook_campaign_id", "facebook_adset_id")
+        ad_days = rows.withColumn("_first", F.col("facebook_ad_id").isNotNull() & (F.row_number().over(once) == 1))
+        rows = ad_days.join(install_days.withColumnRenamed("ad_id", "facebook_ad_id").withColumn("_first", F.lit(True)), ["date", "facebook_ad_id", "_first"], "full")
+    rows = rows.na.fill(0, ["spend_usd", "revenue_usd", "installs", "install_cost_usd", *sums, *results])
 
     def current(table: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
         return latest_per(table, F.col("id"), list(fields)).select(F.col("_key").alias(key), *[F.col(f).alias(n) for f, n in fields.items()])
@@ -243,7 +254,7 @@ def marketing_performance(insights: DataFrame, campaigns: DataFrame, adsets: Dat
         F.coalesce("_campaign", "_s_campaign").alias("campaign_name"), F.coalesce("_adset", "_s_adset").alias("adset_name"),
         F.coalesce("_ad", "_s_ad").alias("ad_name"), "campaign_objective", "campaign_status", "adset_status", "ad_status",
         "funnel_id", "funnel_title", F.col("spend_usd").cast(MONEY).alias("spend_usd"), *sums,
-        F.lit(0).cast("bigint").alias("installs"), *results, F.col("revenue_usd").cast(MONEY).alias("revenue_usd"),
+        "installs", "install_cost_usd", *results, F.col("revenue_usd").cast(MONEY).alias("revenue_usd"),
         per("spend_usd", "impressions", 1000.0).alias("cpm"), per("spend_usd", "clicks").alias("cpc"),
         per("clicks", "impressions").alias("ctr"), per("video_3_sec_plays", "impressions").alias("hook_rate"),
         per("thru_plays", "video_3_sec_plays").alias("hold_rate"),
@@ -252,7 +263,7 @@ def marketing_performance(insights: DataFrame, campaigns: DataFrame, adsets: Dat
         per("fb_purchases", "clicks").alias("clicks_to_purchase_rate"),
         per("spend_usd", "fb_registrations").alias("cost_per_registration"),
         per("spend_usd", "fb_purchases").alias("cost_per_first_purchase"),
-        per("spend_usd", "conversions").alias("cost_per_conversion"),
+        per("spend_usd", "conversions").alias("cost_per_conversion"), per("install_cost_usd", "installs").alias("cost_per_install"),
         per("revenue_usd", "conversions").alias("revenue_per_conversion"), per("revenue_usd", "spend_usd").alias("roas"))
 
 
@@ -310,7 +321,7 @@ def run_marketing_performance(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     # Results and dominant funnels both read the attribution: written once, read twice.
     attribution = write_mart(attribution_of(t), "marketing_attribution")
-    return marketing_performance(t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution)
+    return marketing_performance(t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution, install_stats(t.installs))
 
 
 def run_creative_report(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.plans import ads, engagement, events, funnels, marketing, master, payments, staging
+from tidemark.plans import ads, engagement, events, funnels, installs, marketing, master, payments, staging
 from tidemark.session import run_dir
 from tidemark.sources import tap
 from tidemark.sources.sinks import write_mart
@@ -53,14 +53,14 @@ def daily_refresh(spark, root: str, folder: str | None = None, as_of: str | None
     step("master_charges", lambda: master.charge_report(charges))
     step("payments_daily", lambda: master.payments_daily(rows))
     step("risk_metrics", lambda: payments.risk_metrics(t.charges))
-    step("funnel_conversions", lambda: funnels.funnel_conversions(
-        t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges))
-    step("funnel_performance", lambda: engagement.funnel_performance(
-        t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges, t.app_events))
+    conversions = write_mart(funnels.conversions_with_charge(
+        t.funnel_sessions, t.funnels, t.psp_subscriptions, t.funnel_subscriptions, t.charges), "conversions")
+    step("funnel_conversions", lambda: conversions.drop("charge_id"))
+    step("funnel_performance", lambda: engagement.performance_of(conversions, t.funnel_sessions, t.app_events))
     step("session_attribution", lambda: events.session_attribution(t.funnel_sessions, t.funnels, t.app_events))
     attribution = step("marketing_attribution", lambda: marketing.attribution_of(t))
     step("marketing_performance", lambda: marketing.marketing_performance(
-        t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution))
+        t.ad_insights, t.ad_campaigns, t.ad_sets, t.ads, attribution, installs.install_stats(t.installs)))
     step("onboarding_analytics", lambda: funnels.onboarding_analytics(t.onboarding_replies, t.funnels))
 
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
