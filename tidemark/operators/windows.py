@@ -38,3 +38,12 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "
         "_range", F.coalesce(F.sum("_n").over(earlier_ranges()), F.lit(0)).alias("_before"))
     return (stored.join(F.broadcast(before), "_range")
             .withColumn(out, F.col("_before") + F.col("_row") + 1).drop("_range", "_row", "_before"))
+
+
+def previous_rows(stored: DataFrame, fields: Sequence[str], out: str) -> DataFrame:
+    """``stored`` (from ``store_in_order``) with ``fields`` of the row before each as struct ``out``; NULL for the first row."""
+    last = stored.groupBy("_range").agg(F.max_by(F.struct(*fields), "_row").alias("_last"))
+    ends = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_end"))
+    before = F.lag(F.struct(*fields)).over(Window.partitionBy("_range").orderBy("_row"))
+    return (stored.join(F.broadcast(ends), "_range").withColumn(out, before)
+            .withColumn(out, F.when(F.col("_row") == 0, F.col("_end")).otherwise(F.col(out))).drop("_range", "_row", "_end"))
