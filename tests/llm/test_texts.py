@@ -1,9 +1,11 @@
 """Chat formatting, fingerprints and the similarity join against plain Python."""
 
+import hashlib
 import json
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import chat, jaccard_join, sketches
@@ -64,6 +66,28 @@ def test_fingerprints_estimate_resemblance_and_merge(spark):
     assert abs(one["n"] - 2_990) < 900 and abs(one["c"] - 0.75) < 0.2
 
 
+@pytest.mark.parametrize("rows_per_range", [7, 4_000])
+def test_edited_texts_with_far_apart_ids(spark, rows_per_range):
+    rng = random.Random(8)
+    ids = [rng.randrange(-2**61, 2**61) for _ in range(100)] + [5, 5, 6, None]
+    docs = [(i, rng.choice([None, "", "été 😀 " * rng.randrange(9), " ".join(str(rng.randrange(50)) for _ in range(rng.randrange(60)))])) for i in ids]
+    ordered = sorted((-2**62 if i is None else i, t or "") for i, t in docs)
+    edited = Counter()
+    for (i, t), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        quarter = len(t) // 4
+        edited[None if i == -2**62 else i, len(t), t[:len(t) - quarter] + after[:quarter], after] += 1
+    found = sketches.compare_edits(spark.createDataFrame(docs, "doc_id long, text string"), rows_per_range=rows_per_range).collect()
+    assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in found) == Counter(
+        {(i, n, hashlib.sha256(e.encode()).hexdigest()): c for (i, n, e, _), c in edited.items()})
+    # These sets are smaller than a fingerprint, so that estimates are exact.
+    texts, near = {i: t for i, t in ordered}, {r["doc_id"]: r for r in found}
+    alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for i, _, e, after in edited:
+        if i not in (5, None):
+            own = _shingles(texts[i], 5)
+            assert (near[i]["near_edited"], near[i]["near_next"]) == pytest.approx((alike(own, _shingles(e, 5)), alike(own, _shingles(after, 5))))
+
+
 def _links(docs, size, percent):
     sets, lists, parent = {k: _shingles(t or "", size) for k, t in docs}, {}, {k: k for k, _ in docs}
 

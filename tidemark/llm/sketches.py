@@ -7,6 +7,7 @@ shingles without the texts. Everything is a built-in expression.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from tidemark.llm.shingles import let, run_hashes
 
 SKETCH_SIZE = 128
 HASH_BITS = 40
-IDS_PER_RANGE = 4_000
+ROWS_PER_RANGE = 4_000
+MOST_RANGES = 10_000  # with more rows than these ranges hold, ranges get longer
 
 
 def text_sketch(text: Column, k: int = SKETCH_SIZE) -> Column:
@@ -51,15 +53,28 @@ def fingerprint(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), HASH_BITS // 4, "0")), "")
 
 
-def with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
+def in_ranges(docs: DataFrame, place: Column, rows_per_range: int) -> DataFrame:
+    """``docs`` with ``place`` and its ``range``: ranges follow the order of places and hold about equally many rows.
+
+    They are cut at quantiles, so gaps between the places don't matter.
+    """
+    placed = docs.withColumn("place", place)
+    ranges = min(placed.count() // rows_per_range + 1, MOST_RANGES)
+    cuts = placed.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    return Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(placed)
+
+
+def with_next(docs: DataFrame, key: str, text: str, rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, Window]:
     """``docs`` with ``next_text`` in ascending ``key`` order (the first row's after the last) and the window used.
 
-    Rows are split by ranges of ``IDS_PER_RANGE`` ids. The first row of each range also goes to the range
-    before it, as its end; those rows have ``guest`` set. The table of first ids has a row per range. NULL
-    ids count as the lowest.
+    Rows are split by ranges of ids. The first row of each range also goes to the range before it, as its end;
+    those rows have ``guest`` set. The table of first ids has a row per range. NULL ids count as the lowest, and
+    rows of one id follow each other by text.
     """
-    order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 62)))
-    rows = docs.select(F.col(key).alias("key"), order.alias("place"), F.floor(order / IDS_PER_RANGE).alias("range"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    place = F.coalesce(F.col("key").cast("long"), F.lit(-(1 << 62)))
+    ranged = in_ranges(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), place, rows_per_range)
+    rows = ranged.select("key", "place", "range", F.coalesce("text", F.lit("")).alias("text"))
     firsts = rows.groupBy("range").agg(F.min("place").alias("place"))
     ranges, every = Window.orderBy("range"), Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     guests = firsts.select("place", F.coalesce(F.lag("range").over(ranges), F.last("range").over(every)).alias("into"), F.lag("range").over(ranges).isNull().alias("wraps"))
@@ -67,13 +82,16 @@ def with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
     extra = F.struct(F.col("into").alias("range"), F.when(F.col("wraps"), 2).otherwise(1).alias("guest"))
     spots = F.when(F.col("into").isNull(), F.array(own)).otherwise(F.array(own, extra))
     placed = rows.join(F.broadcast(guests), "place", "left").select("key", "place", "text", F.inline(spots))
-    window = Window.partitionBy("range").orderBy("guest", "place")
+    window = Window.partitionBy("range").orderBy("guest", "place", "text")
     return placed.withColumn("next_text", F.lead("text").over(window)), window
 
 
-def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of each text and of an edited copy, whose last quarter comes from the next text's beginning."""
-    rows, window = with_next(docs, key, text)
+def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Fingerprints of each text and of an edited copy, whose last quarter comes from the next text's beginning.
+
+    NULL texts count as empty. Every row is returned, also those with a repeated or NULL id.
+    """
+    rows, window = with_next(docs, key, text, rows_per_range)
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - int(floor(length(text) / 4)))"), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
     sketched = rows.withColumn("sketch", text_sketch(F.col("text"))).withColumn("next_sketch", F.lead("sketch").over(window)).filter("guest = 0")
