@@ -12,6 +12,7 @@ CASES = [
     ("ad_name_variants", ads.run_ad_name_variants, ads.AD_NAME_VARIANTS_SQL),
     ("ad_family_totals", ads.run_ad_family_totals, ads.AD_FAMILY_TOTALS_SQL),
     ("compare_action_aliases", ads.run_compare_action_aliases, ads.COMPARE_ACTION_ALIASES_SQL),
+    ("ad_kpis", ads.run_ad_kpis, ads.AD_KPIS_SQL),
 ]
 
 

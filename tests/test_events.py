@@ -15,6 +15,8 @@ CASES = [
     ("resolve_event_identity", events.run_resolve_event_identity, events.RESOLVE_EVENT_IDENTITY_SQL),
     ("event_extract", events.run_event_extract, events.EVENT_EXTRACT_SQL),
     ("attribution_coverage", events.run_attribution_coverage, events.ATTRIBUTION_COVERAGE_SQL),
+    ("user_engagement", events.run_user_engagement, events.USER_ENGAGEMENT_SQL),
+    ("session_attribution", events.run_session_attribution, events.SESSION_ATTRIBUTION_SQL),
 ]
 
 

@@ -72,6 +72,27 @@ def test_typed_tables_take_latest_line_per_id(spark, log_root):
     assert got == want
 
 
+def _recent_alert(rec):
+    """Whether a chargeback alert is real and not known to be older than the default start."""
+    at = rec.get("created_at")
+    return rec.get("is_demo") is not True and not (re.fullmatch(r"\d{4}(-\d\d){2} \d\d(:\d\d){2}", at or "") and at < "2025-09-01 00:00:00")
+
+
+@pytest.mark.parametrize("stream,key,load,fields,wanted", [
+    ("session_replies", "id", ingest.run_load_session_replies, ["session_id", "data"], lambda r: r["id"] != ""),
+    ("products", "id", ingest.run_load_products, ["name", "description", "type", "active"], lambda r: True),
+    ("chargeback_alerts", "external_id", ingest.run_normalize_chargeback_alerts,
+     ["created_at", "is_demo", "is_duplicated", "is_manual", "alert_age", "alert_cost", "amount", "currency", "charge_id", "status"], _recent_alert)])
+def test_loaded_fields_match_python_parse(spark, log_root, stream, key, load, fields, wanted):
+    recs, _ = _python_parse(log_root)
+    want = {}
+    for _, (name, rec) in sorted(recs.items()):
+        if name == stream and rec and rec.get(key) is not None and wanted(rec):
+            want[rec[key]] = [rec.get(f) for f in fields]
+    got = {r[key]: [json.loads(r[f]) if f == "data" and r[f] else r[f] for f in fields] for r in load(spark, log_root).collect()}
+    assert want and got == want
+
+
 def test_upsert_replay_changes_nothing(spark, sf_dir):
     lines = spark.read.parquet(os.path.join(sf_dir, "tap_messages.parquet"))
     path = tempfile.mkdtemp(prefix="upsert-", dir=tempfile.gettempdir()) + "/refunds"

@@ -17,6 +17,9 @@ CASES = [
     ("trailing_chargeback_rate", payments.run_trailing_chargeback_rate, payments.TRAILING_CHARGEBACK_RATE_SQL),
     ("failure_breakdown", payments.run_failure_breakdown, payments.FAILURE_BREAKDOWN_SQL),
     ("subscription_dynamics", payments.run_subscription_dynamics, payments.SUBSCRIPTION_DYNAMICS_SQL),
+    ("daily_risk_counts", payments.run_daily_risk_counts, payments.DAILY_RISK_COUNTS_SQL),
+    ("risk_metrics", payments.run_risk_metrics, payments.RISK_METRICS_SQL),
+    ("retry_history", payments.run_retry_history, payments.RETRY_HISTORY_SQL),
 ]
 
 

@@ -325,3 +325,13 @@ SELECT date, family, action_type, alias_value,
        coalesce(max(CASE WHEN is_first THEN alias_value END) OVER (PARTITION BY date, family), 0.0) AS counted_value
 FROM s
 """
+
+AD_KPIS_SQL = f"""
+SELECT date, facebook_campaign_id, facebook_adset_id, facebook_ad_id, campaign_name, adset_name, ad_name,
+       1000 * CAST(spend_usd AS DOUBLE) / nullif(impressions, 0) AS cpm, CAST(spend_usd AS DOUBLE) / nullif(clicks, 0) AS cpc,
+       clicks / nullif(impressions, 0) AS ctr, video_3_sec_plays / nullif(impressions, 0) AS hook_rate,
+       thru_plays / nullif(video_3_sec_plays, 0) AS hold_rate, fb_registrations / nullif(clicks, 0) AS clicks_to_regs_rate,
+       fb_purchases / nullif(fb_registrations, 0) AS regs_to_purchase_rate, fb_purchases / nullif(clicks, 0) AS clicks_to_purchase_rate,
+       CAST(spend_usd AS DOUBLE) / nullif(fb_registrations, 0) AS cost_per_registration, CAST(spend_usd AS DOUBLE) / nullif(fb_purchases, 0) AS cost_per_ftd
+FROM ({AD_DAILY_STATS_SQL})
+"""

@@ -361,3 +361,14 @@ SELECT field, filled_sessions, total_sessions,
   CASE WHEN total_sessions > 0 THEN filled_sessions / total_sessions END AS fill_rate
 FROM a UNPIVOT (filled_sessions FOR field IN (utm_source, utm_medium, utm_campaign, fbclid, gclid, initial_referrer,
   any_click_id))"""
+
+USER_ENGAGEMENT_SQL = """
+SELECT user_id, count(*) AS event_count, count(DISTINCT event_type) AS distinct_event_types, min(event_time) AS first_event_at, max(event_time) AS last_event_at
+FROM app_events WHERE user_id <> '' GROUP BY user_id
+"""
+
+SESSION_ATTRIBUTION_SQL = f"""
+SELECT s.id AS session_id, s.profile_id, s.funnel_id, f.title AS funnel_title, f.environment AS funnel_environment, s.created_at, s.country, s.origin,
+       t.ff_session_id IS NOT NULL AS has_web_touch, t.* EXCLUDE (ff_session_id)
+FROM funnel_sessions s LEFT JOIN funnels f ON f.id = s.funnel_id LEFT JOIN ({SESSION_FIRST_TOUCH_SQL}) t ON t.ff_session_id = s.id
+"""

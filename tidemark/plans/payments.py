@@ -578,3 +578,43 @@ SELECT days.date, coalesce(n.k, 0) AS new_subscriptions, coalesce(x.k, 0) AS can
        coalesce(n.k, 0) - coalesce(x.k, 0) AS net_subscriptions
 FROM days LEFT JOIN n USING (date) LEFT JOIN x USING (date)
 """
+
+DAILY_RISK_COUNTS_SQL = """
+WITH c AS (
+  SELECT *, lower(json_extract_string(payment_method_details, '$.card.brand')) AS brand, json_extract_string(outcome, '$.risk_level') AS risk,
+         status = 'succeeded' AS ok, failure_code IN ('fraudulent', 'merchant_blacklist', 'stolen_card', 'lost_card') AS fraud
+  FROM charges WHERE amount NOT IN (100, 200))
+SELECT CAST(created AS DATE) AS date, count(*) FILTER (refunded) AS refund_count, coalesce(sum(amount_refunded), 0) / 100 AS refund_amount_usd,
+       count(*) FILTER (ok) AS successful_count, coalesce(sum(amount) FILTER (ok), 0) / 100 AS successful_amount_usd,
+       count(*) FILTER (risk = 'elevated') AS elevated_risk_count, count(*) FILTER (risk = 'highest') AS highest_risk_count,
+       count(*) FILTER (risk IN ('elevated', 'highest')) AS high_risk_count,
+       coalesce(sum(amount) FILTER (risk IN ('elevated', 'highest')), 0) / 100 AS high_risk_amount_usd,
+       count(*) FILTER (json_extract_string(outcome, '$.type') = 'blocked') AS blocked_count,
+       count(*) FILTER (fraud) AS fraud_declined_count, coalesce(sum(amount) FILTER (fraud), 0) / 100 AS fraud_declined_amount_usd,
+       count(*) FILTER (disputed) AS disputed_count, coalesce(sum(amount) FILTER (disputed), 0) / 100 AS disputed_amount_usd,
+       coalesce(avg(CAST(json_extract_string(outcome, '$.risk_score') AS INTEGER)), 0) AS avg_risk_score,
+       count(*) FILTER (disputed AND brand = 'mastercard') AS chb_count_mastercard,
+       coalesce(sum(amount) FILTER (disputed AND brand = 'mastercard'), 0) / 100 AS chb_amount_mastercard,
+       count(*) FILTER (disputed AND brand = 'visa') AS chb_count_visa,
+       coalesce(sum(amount) FILTER (disputed AND brand = 'visa'), 0) / 100 AS chb_amount_visa,
+       count(*) FILTER (disputed AND brand NOT IN ('mastercard', 'visa')) AS chb_count_other,
+       coalesce(sum(amount) FILTER (disputed AND brand NOT IN ('mastercard', 'visa')), 0) / 100 AS chb_amount_other,
+       count(*) FILTER (ok AND brand = 'mastercard') AS mc_successful_count, count(*) FILTER (ok AND brand = 'visa') AS visa_successful_count
+FROM c GROUP BY ALL
+"""
+
+RISK_METRICS_SQL = f"""
+SELECT d.* EXCLUDE (successful_count, successful_amount_usd), r.* EXCLUDE (date), successful_count AS total_successful_charges,
+       successful_amount_usd AS total_successful_amount_usd, high_risk_count + fraud_declined_count AS efw_proxy_count,
+       high_risk_count + fraud_declined_count + chb_count_visa AS vamp_count,
+       CASE WHEN visa_successful_count > 0 THEN (high_risk_count + fraud_declined_count + chb_count_visa) / visa_successful_count END AS vamp_rate,
+       0 AS rdr_count, 0.0 AS rdr_amount_usd, CASE WHEN successful_amount_usd > 0 THEN refund_amount_usd / successful_amount_usd END AS refund_rate
+FROM ({DAILY_RISK_COUNTS_SQL}) d JOIN ({TRAILING_CHARGEBACK_RATE_SQL}) r USING (date)
+"""
+
+RETRY_HISTORY_SQL = f"""
+WITH c AS (SELECT *, {_FAILURE_CASE} AS category FROM charges WHERE amount NOT IN (100, 200)),
+h AS (SELECT payment_intent, list({{'charge_id': id, 'created_at': created, 'status': status, 'failure_category': category}} ORDER BY created, id) AS attempts
+      FROM c WHERE payment_intent IS NOT NULL GROUP BY ALL)
+SELECT id AS charge_id, payment_intent AS payment_intent_id, coalesce(attempts, []) AS retry_history FROM c LEFT JOIN h USING (payment_intent)
+"""
