@@ -48,3 +48,11 @@ def test_spikes_compare_with_the_week_before(spark):
     hours = spark.createDataFrame(rows, "h string, attempts long, failures long").selectExpr("CAST(h AS timestamp) AS hour_start", "attempts", "failures")
     found = [tuple(r)[4:] for r in failure_alerts.failure_spikes(hours).orderBy("hour_start").collect()]
     assert found == [(0, None, False), (100, 0.1, True), (20, 0.25, False), (0, None, False)]
+
+
+def test_state_is_updated_by_many_tasks(spark, tmp_path):
+    query = failure_alerts.start(spark, os.path.join(data_root(), "sf0.001", "charges.parquet"), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))

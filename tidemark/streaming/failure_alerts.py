@@ -53,7 +53,8 @@ def start(spark: SparkSession, source: str, hours_path: str, checkpoint: str, fi
     minute. The next start with the same ``checkpoint`` goes on where this one stopped.
     """
     def store(changed: DataFrame, batch: int) -> None:
-        changed.coalesce(1).write.mode("overwrite").parquet(f"{hours_path}/batch={batch}")
+        # One small file a batch; ``coalesce`` would also update all parts of the state in a single task.
+        changed.repartition(1).write.mode("overwrite").parquet(f"{hours_path}/batch={batch}")
 
     w = (hourly_outcomes(stream_table(spark, source, "charges", files_per_batch)).writeStream.outputMode("update")
          .foreachBatch(store).option("checkpointLocation", checkpoint))
