@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tidemark.plans import ingest
@@ -171,6 +172,21 @@ def test_copies_are_equal_as_json(spark):
     assert {r["record_key"]: r["identical_copies"] for r in tap.duplicate_stream_records(lines).collect()} == {"a": True, "b": False}
 
 
+def test_records_of_one_stream_are_spread_over_tasks(spark):
+    # Made-up records of a single stream, each on two lines; a large log is never broadcast on its own.
+    lines = _log(spark, *(f'{{"type":"RECORD","stream":"s","record":{{"id":"{i % 100}"}}}}' for i in range(200)))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = tap.duplicate_stream_records(lines).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 100 and len({r["task"] for r in found}) > 1
+
+
 def test_declared_key_holds_in_later_batches(spark, tmp_path):
     first = '{"type":"SCHEMA","stream":"s","key_properties":["code"]}'
     record = '{"type":"RECORD","stream":"s","record":{"code":"k","id":"%s"}}'

@@ -212,18 +212,22 @@ def keyed_records(lines: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Every parsed record with its stream key as text; records without a key are left out.
 
     ``keys`` are the streams' key fields as ``schema_keys`` gives them, by default those declared in ``lines``.
+    They are one row per stream and go to every task: joined by shuffle, all records of a stream would meet in one.
     """
     keys = (schema_keys(lines) if keys is None else keys).select("stream", "key_field")
     r = records(lines).withColumn("_m", F.from_json("record", "map<string,string>"))
-    r = r.join(keys, "stream", "left")
+    r = r.join(F.broadcast(keys), "stream", "left")
     return (r.withColumn("record_key", record_key(F.col("stream"), F.col("_m"), F.col("key_field")))
             .filter(F.col("record_key").isNotNull())
             .drop("_m", "key_field"))
 
 
 def duplicate_stream_records(lines: DataFrame) -> DataFrame:
-    """Stream keys on two or more lines, and whether all those records are equal as parsed JSON."""
+    """Stream keys on two or more lines, and whether all those records are equal as parsed JSON.
+
+    Records are compared by their SHA-256 digests, so that tasks hold no whole records.
+    """
     return (keyed_records(lines).groupBy("stream", "record_key")
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 (F.count_distinct("record") == 1).alias("identical_copies"))
+                 (F.count_distinct(F.sha2("record", 256)) == 1).alias("identical_copies"))
             .filter(F.col("line_count") >= 2))
