@@ -5,6 +5,7 @@ import json
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,27 @@ def test_join_of_large_sets_equals_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _links(docs, 5, 80)
 
 
+def test_texts_that_only_share_phrases_meet_on_few_lists(spark):
+    rng = random.Random(3)
+    docs = [(i, " ".join(str(rng.randrange(30)) for _ in range(200))) for i in range(400)]  # made-up texts; most phrases recur in others
+    lists = [r[0] for r in jaccard_join.describe_sets(spark.createDataFrame(docs, "doc_id long, text string"), 90, 3).select("lists").collect()]
+    members = Counter(part for own in lists for part in own)
+    assert all(lists) and sum(n for n in members.values() if n > 1) < 0.02 * sum(members.values())
+
+
+def test_sets_at_the_threshold_meet_on_a_list():
+    rng, counts = np.random.default_rng(4), np.arange(1 << jaccard_join.COUNT_BITS) % 50
+    for percent in (80, 90):
+        first = jaccard_join.list_boundary(percent)
+        for size in [*range(first, 3 * first), 8 * first - 1, 8 * first, 8 * first + 1, 1_000]:
+            large = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+            fewer = rng.permutation(large)[:(size * percent + 99) // 100]
+            changed = size * (100 - percent) // (100 + percent)
+            swapped = np.concatenate([rng.permutation(large)[changed:], rng.integers(0, 1 << 64, changed, dtype=np.uint64)])
+            for other in (fewer, swapped):
+                assert set(jaccard_join.region_lists(large, counts, percent)) & set(jaccard_join.region_lists(np.unique(other), counts, percent))
+
+
 def test_kept_rows_keep_columns_with_any_name(spark):
     rows = spark.createDataFrame([(1, "a b c", 7), (2, "a b c", 8), (3, None, 9)], "first long, text string, doc_id long")
     assert sorted(map(tuple, jaccard_join.keep_one(rows, 80, 5, key="first").collect()), key=str) == [(1, "a b c", 7), (3, None, 9)]

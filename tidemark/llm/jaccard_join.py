@@ -2,10 +2,12 @@
 
 Documents with equal sets count once. Small sets list every subset that is left when as many shingles are
 taken away as the threshold lets two linked sets differ by: two sets link exactly if they share a large
-enough subset, so no comparison follows. For large sets that would be too many; each is put on the inverted
-lists of its rarest shingles, one more than it may lack of those of a linked set, so that linked sets meet on
-some list. Sets on a list are candidates and compared in full. The boundary is the size from which subsets
-cost more than lists. Shingles are counted over all documents in a table of fixed size.
+enough subset, so no comparison follows. For large sets that would be too many; each is cut into regions by
+its shingles' hashes, more regions than linked sets have differing shingles, so that linked sets have whole regions
+in common. A set is put on the lists of its rarest regions, one more than may differ, and so meets each linked set
+on some list. Other texts share a shingle now and then, but seldom a region. Sets on a list are candidates and
+compared in full. The boundary is the size from which subsets cost more than lists. A region is as rare as its
+rarest shingle; shingles are counted over all documents in a table of fixed size.
 
 Members of a list are first compared with one of them only. What that links is one component, and only
 documents of different components are then compared with each other, so large groups of near copies cost
@@ -36,14 +38,15 @@ PERCENT = 90
 LIST_COST = 8  # of a list entry and the comparison it may cause, in subsets
 COUNT_BITS = 20  # shingles are counted by so many bits of their hash
 COUNT_BLOCKS = 64
+LIST_BITS = 40  # of a list's number; sets that meet by chance are told apart when they are compared
 BROADCAST_ROWS = 1_000_000
 
-SETS = "doc_id long, n int, set_key string, parity array<long>, rare array<long>, subsets array<long>, subset_sizes array<int>"
+SETS = "doc_id long, n int, set_key string, parity array<long>, lists array<long>, subsets array<long>, subset_sizes array<int>"
 
 
-def lists_of(size: int, percent: int) -> int:
-    """One more than the shingles that a set of ``size`` may lack of those of a linked set."""
-    return size - (size * percent + 99) // 100 + 1
+def most_apart(sizes: int, percent: int) -> int:
+    """How many shingles may be in only one of two linked sets, if their sizes add up to ``sizes``."""
+    return sizes * (100 - percent) // (100 + percent)
 
 
 def subsets_of(size: int, percent: int) -> int:
@@ -54,7 +57,7 @@ def subsets_of(size: int, percent: int) -> int:
 @lru_cache(maxsize=8)
 def list_boundary(percent: int) -> int:
     """The first size for which lists cost less than subsets."""
-    return next(s for s in range(1, 10_000) if subsets_of(s, percent) > LIST_COST * lists_of(s, percent))
+    return next(s for s in range(1, 10_000) if subsets_of(s, percent) > LIST_COST * (most_apart(2 * s, percent) + 1))
 
 
 def count_slots(shingles: np.ndarray) -> np.ndarray:
@@ -79,12 +82,28 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.frombuffer(b"".join(r["counts"] for r in sorted(blocks, key=lambda r: r["block"])) or bytes(8 << COUNT_BITS), np.int64)
 
 
-def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> list[int]:
-    """The shingles under which a set that can link with a large one is listed, in one order for all sets."""
-    if len(shingles) * 100 < list_boundary(percent) * percent:
-        return []
-    order = np.lexsort((shingles, counts[count_slots(shingles)]))
-    return shingles[order[:lists_of(len(shingles), percent)]].view(np.int64).tolist()
+def region_lists(shingles: np.ndarray, counts: np.ndarray, percent: int) -> list[int]:
+    """The lists on which a set that can link with a large one meets all sets it links with.
+
+    The larger of two linked sets decides into how many regions both are cut: as many for all sizes from one
+    doubling of the boundary to the next. Sets that can link with larger ones beyond the next are cut for these too.
+    """
+    size, low, keys = len(shingles), list_boundary(percent), []
+    largest, spread, rarity = size * 100 // percent, mixed(shingles), counts[count_slots(shingles)]
+    while low <= largest:
+        high = 2 * low - 1
+        if size <= high:
+            regions = (most_apart(2 * high, percent) + 1) * 5 // 4 + 1
+            place = (shingles >> np.uint64(32)) * np.uint64(regions) >> np.uint64(32)  # ascends with the shingles
+            starts = np.flatnonzero(np.diff(place, prepend=np.uint64(regions)))
+            filled = place[starts]
+            empty = np.setdiff1d(np.arange(regions, dtype=np.uint64), filled)
+            content = np.concatenate([np.add.reduceat(spread, starts), np.zeros(len(empty), np.uint64)])
+            rare = np.concatenate([np.minimum.reduceat(rarity, starts), np.full(len(empty), np.iinfo(np.int64).max)])
+            lists = mixed(content + mixed(np.concatenate([filled, empty]) + np.uint64(regions << 32))) >> np.uint64(64 - LIST_BITS)
+            keys.append(lists[np.lexsort((lists, rare))[:most_apart(size + min(high, largest), percent) + 1]])
+        low = high + 1
+    return np.concatenate(keys).view(np.int64).tolist() if keys else []
 
 
 def parity_sketch(shingles: np.ndarray) -> list[int]:
@@ -120,8 +139,8 @@ def describe_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, words)
                 subsets = subset_keys(s, percent) if 0 < len(s) < boundary else ([], [])
-                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity_sketch(s), rarest(s, counts.value, percent), *subsets))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "parity", "rare", "subsets", "subset_sizes"])
+                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity_sketch(s), region_lists(s, counts.value, percent), *subsets))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "parity", "lists", "subsets", "subset_sizes"])
 
     return docs.mapInPandas(describe, SETS)
 
@@ -173,11 +192,6 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return F.when(near, flipped * (100 + percent) <= sizes * (100 - percent)).otherwise(False)
 
 
-def may_meet_first(a: str, b: str, percent: int) -> Column:
-    """Whether a shingle can be the rarest one that two linked sets share: both must have enough left from there on."""
-    return (100 + percent) * F.least(f"{a}.rest", f"{b}.rest") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
-
-
 def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) for each row of ``docs``.
 
@@ -213,9 +227,8 @@ def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str, pat
     ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b")).write.parquet(f"{path}/small_links")
 
     # Large sets: lists with at least two members, and the one that the others are compared with first.
-    # Dealt by shingle once, for both finding the shared ones and joining them.
-    entries = unique.select("doc_id", "n", F.posexplode("rare").alias("rest", "part")).select(
-        "doc_id", "part", (F.col("n") - F.col("rest")).alias("rest")).repartition("part")
+    # Dealt by list once, for both finding the shared ones and joining them.
+    entries = unique.select("doc_id", F.explode("lists").alias("part")).repartition("part")
     shared = entries.groupBy("part").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
     entries.join(shared.drop("last"), "part").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
@@ -231,15 +244,19 @@ def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str, pat
     links = spark.read.parquet(f"{path}/small_links").unionByName(spark.read.parquet(f"{path}/first_links"))
     parts = connected_components(links)
     # Stored first: a join of stored tables can be split where one head has very many members.
-    listed.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{path}/components")
+    ids = listed.select("doc_id").distinct().join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    ids.select("doc_id", F.coalesce("component", "doc_id").alias("component")).write.parquet(f"{path}/components")
     placed = spark.read.parquet(f"{path}/components")
     heads = placed.join(lists.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
     heads.write.parquet(f"{path}/heads")
     lists.join(placed, "doc_id").join(small(spark.read.parquet(f"{path}/heads")), "head").write.parquet(f"{path}/placed")
     placed = spark.read.parquet(f"{path}/placed")
+    # Sketches are only joined to members of lists that hold several components.
     mixed_lists = placed.filter("component != head_component").select("part").distinct()
-    outside, inside = placed.filter("component != head_component").alias("l"), placed.join(mixed_lists, "part").filter("doc_id != head").alias("r")
-    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & may_meet_first("l", "r", percent) & may_link("l", "r", percent))
+    placed.join(mixed_lists, "part").filter("doc_id != head").join(listed, "doc_id").write.parquet(f"{path}/mixed")
+    inside = spark.read.parquet(f"{path}/mixed")
+    outside, inside = inside.filter("component != head_component").alias("l"), inside.alias("r")
+    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & may_link("l", "r", percent))
     rest = apart.select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b"))
     similar_pairs(rest, rows, percent, words, f"{path}/second").write.parquet(f"{path}/second_links")
 
