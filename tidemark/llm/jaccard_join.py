@@ -5,7 +5,8 @@ taken away as the threshold lets two linked sets differ by: two sets link exactl
 enough subset, so no comparison follows. For large sets that would be too many; each is cut into regions by
 its shingles' hashes, more regions than linked sets have differing shingles, so that linked sets have whole regions
 in common. A set is put on the lists of its rarest regions, one more than may differ, and so meets each linked set
-on some list. Other texts share a shingle now and then, but seldom a region. Sets on a list are candidates and
+on some list. Other texts share a shingle now and then, but seldom a region. For low thresholds regions would hold
+too few shingles; there the lists are those of a set's rarest shingles. Sets on a list are candidates and
 compared in full. The boundary is the size from which subsets cost more than lists. A region is as rare as its
 rarest shingle; shingles are counted over all documents in a table of fixed size.
 
@@ -39,6 +40,7 @@ LIST_COST = 8  # of a list entry and the comparison it may cause, in subsets
 COUNT_BITS = 20  # shingles are counted by so many bits of their hash
 COUNT_BLOCKS = 64
 LIST_BITS = 40  # of a list's number; sets that meet by chance are told apart when they are compared
+REGION_PERCENT = 90  # from here on regions hold enough shingles to be rarer than single ones
 BROADCAST_ROWS = 1_000_000
 
 SETS = "doc_id long, n int, set_key string, parity array<long>, lists array<long>, subsets array<long>, subset_sizes array<int>"
@@ -49,6 +51,11 @@ def most_apart(sizes: int, percent: int) -> int:
     return sizes * (100 - percent) // (100 + percent)
 
 
+def lists_of(size: int, percent: int) -> int:
+    """One more than the shingles that a set of ``size`` may lack of those of a linked set."""
+    return size - (size * percent + 99) // 100 + 1
+
+
 def subsets_of(size: int, percent: int) -> int:
     """Number of subsets that a set of ``size`` would list."""
     return sum(comb(size, d) for d in range(size * (100 - percent) // 100 + 1))
@@ -106,6 +113,14 @@ def region_lists(shingles: np.ndarray, counts: np.ndarray, percent: int) -> list
     return np.concatenate(keys).view(np.int64).tolist() if keys else []
 
 
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> list[int]:
+    """The shingles under which a set that can link with a large one is listed, in one order for all sets."""
+    if len(shingles) * 100 < list_boundary(percent) * percent:
+        return []
+    order = np.lexsort((shingles, counts[count_slots(shingles)]))
+    return shingles[order[:lists_of(len(shingles), percent)]].view(np.int64).tolist()
+
+
 def parity_sketch(shingles: np.ndarray) -> list[int]:
     """For each of at least as many slots as the set has shingles, whether an odd number fall there."""
     slots = 1 << max(8, (len(shingles) - 1).bit_length())
@@ -133,13 +148,15 @@ def describe_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Size, identity, list keys and a parity sketch of each document's shingle set."""
     boundary, counts = list_boundary(percent), docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
 
+    keys = region_lists if percent >= REGION_PERCENT else rarest
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, words)
                 subsets = subset_keys(s, percent) if 0 < len(s) < boundary else ([], [])
-                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity_sketch(s), region_lists(s, counts.value, percent), *subsets))
+                rows.append((doc, len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), parity_sketch(s), keys(s, counts.value, percent), *subsets))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "parity", "lists", "subsets", "subset_sizes"])
 
     return docs.mapInPandas(describe, SETS)
@@ -192,6 +209,11 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return F.when(near, flipped * (100 + percent) <= sizes * (100 - percent)).otherwise(False)
 
 
+def may_meet_first(a: str, b: str, percent: int) -> Column:
+    """Whether a shingle can be the rarest one that two linked sets share: both must have enough left from there on."""
+    return (100 + percent) * F.least(f"{a}.rest", f"{b}.rest") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) for each row of ``docs``.
 
@@ -227,8 +249,10 @@ def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str, pat
     ).select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b")).write.parquet(f"{path}/small_links")
 
     # Large sets: lists with at least two members, and the one that the others are compared with first.
-    # Dealt by list once, for both finding the shared ones and joining them.
-    entries = unique.select("doc_id", F.explode("lists").alias("part")).repartition("part")
+    # Dealt by list once, for both finding the shared ones and joining them. Regions have no order, so nothing is left after them.
+    regions = percent >= REGION_PERCENT
+    entries = unique.select("doc_id", "n", F.posexplode("lists").alias("rest", "part")).select("doc_id", "part", (F.col("n") - F.col("rest")).alias("rest"))
+    entries = (entries.drop("rest") if regions else entries).repartition("part")
     shared = entries.groupBy("part").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
     entries.join(shared.drop("last"), "part").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
@@ -244,19 +268,21 @@ def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str, pat
     links = spark.read.parquet(f"{path}/small_links").unionByName(spark.read.parquet(f"{path}/first_links"))
     parts = connected_components(links)
     # Stored first: a join of stored tables can be split where one head has very many members.
-    ids = listed.select("doc_id").distinct().join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    ids.select("doc_id", F.coalesce("component", "doc_id").alias("component")).write.parquet(f"{path}/components")
+    members_of_lists = listed.select("doc_id").distinct() if regions else listed
+    members_of_lists.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{path}/components")
     placed = spark.read.parquet(f"{path}/components")
     heads = placed.join(lists.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.col("doc_id").alias("head"), F.col("component").alias("head_component"))
     heads.write.parquet(f"{path}/heads")
     lists.join(placed, "doc_id").join(small(spark.read.parquet(f"{path}/heads")), "head").write.parquet(f"{path}/placed")
     placed = spark.read.parquet(f"{path}/placed")
-    # Sketches are only joined to members of lists that hold several components.
     mixed_lists = placed.filter("component != head_component").select("part").distinct()
-    placed.join(mixed_lists, "part").filter("doc_id != head").join(listed, "doc_id").write.parquet(f"{path}/mixed")
-    inside = spark.read.parquet(f"{path}/mixed")
-    outside, inside = inside.filter("component != head_component").alias("l"), inside.alias("r")
-    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & may_link("l", "r", percent))
+    inside = placed.join(mixed_lists, "part").filter("doc_id != head")
+    if regions:  # near copies share most regions, so sketches are only joined where lists hold several components
+        inside.join(listed, "doc_id").write.parquet(f"{path}/mixed")
+        inside = placed = spark.read.parquet(f"{path}/mixed")
+    outside, inside = placed.filter("component != head_component").alias("l"), inside.alias("r")
+    meet = F.lit(True) if regions else may_meet_first("l", "r", percent)
+    apart = outside.join(inside, (F.col("l.part") == F.col("r.part")) & (F.col("l.component") != F.col("r.component")) & meet & may_link("l", "r", percent))
     rest = apart.select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b"))
     similar_pairs(rest, rows, percent, words, f"{path}/second").write.parquet(f"{path}/second_links")
 
