@@ -1,6 +1,7 @@
 """Token counts, token files and packing against the tokenizers library itself."""
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm import packing, token_counts, token_files
-from tidemark.llm.encoding import TextEncoder, tokenizer_path
+from tidemark.llm.encoding import BYTE_LEVEL_PIECES, SEPARATOR_CONTROLS, WHITE_SPACE, TextEncoder, tokenizer_path
 
 # Made-up texts with what tokenizers treat specially.
 ODD = [None, "", " ", "a  b\n\n c", "it's DON'T we'll 12,5 3km ...", "<|endoftext|> x<|endoftext|>", "ŒUVRE İstanbul ΣΑΣ été,", "\x1ca\x1db c\x1e",
@@ -34,6 +35,13 @@ def test_counts_of_odd_texts(spark):
     assert token_counts.count_tokens(_docs(spark, []), tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
+def test_frequent_pieces_are_cut_like_the_looked_up_ones(spark):
+    # Made-up texts: white space of every kind, and characters that only some definitions count as such.
+    texts = ODD + [f"a{c}{c} b  {c}" for c in WHITE_SPACE.replace("-", "\n\x0b\x0c\u2001\u2009") + SEPARATOR_CONTROLS + "\u180e\u200b\ufeff"]
+    cut = {p for t in texts if t for p in re.findall(BYTE_LEVEL_PIECES, t) if len(p) <= 40}
+    assert set(token_counts.frequent_pieces(_docs(spark, texts))) == cut
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << min(bits, 31), 1_000).astype("<u4")

Token counts: find frequent pieces with Java's own white-space classes

Symptom: op1_token_counts spent half of its CPU time in the JVM, before it counted a single token.
Evidence: The search for frequent pieces took 158 of 324 task seconds over 0.51 GB. Cutting 0.1 GB of texts took 16 s with a pattern that lists every white-space character, and 1.6 s with the engine's Unicode \s, which stands for the same characters.
Fix: The search cuts texts with \s and \S in Unicode mode. A test compares its pieces with those that the workers look up.
Effect: at 0.6 GB of input CPU 634 -> 500 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6084 -> 3398 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 89 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 323 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,12 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.encoding import BYTE_LEVEL_PIECES, text_encoder, tokenizer_path
+from tidemark.llm.encoding import text_encoder, tokenizer_path
 from tidemark.llm.workers import prepare_workers
 
 FREQUENT_PIECES = 8_192
 TRACKED_PIECES = 16_384
 CONTEXT_TOKENS = 1_024
+# Cuts like BYTE_LEVEL_PIECES. Java's own Unicode white space is many times faster than a class that lists it.
+JAVA_PIECES = r"(?U) ?\S+|\s+(?!\S)|\s+"
 
 
 class PieceLengths(dict):
@@ -39,7 +41,7 @@ def frequent_pieces(docs: DataFrame, text: str = "text", size: int = FREQUENT_PI
     """
     tasks = max(1, docs.rdd.getNumPartitions())
     pieces = docs.select((F.spark_partition_id() % math.isqrt(tasks)).alias("grp") if tasks > 3 else F.lit(0).alias("grp"),
-                         F.explode(F.regexp_extract_all(F.col(text), F.lit(BYTE_LEVEL_PIECES), F.lit(0))).alias("piece"))
+                         F.explode(F.regexp_extract_all(F.col(text), F.lit(JAVA_PIECES), F.lit(0))).alias("piece"))
     sketches = pieces.filter("length(piece) <= 40").groupBy("grp").agg(
         F.expr(f"approx_top_k_accumulate(piece, {TRACKED_PIECES})").alias("sketch"))
     top = sketches.groupBy((F.col("grp") >= 0).alias("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PIECES}), {size})").alias("top"))
