@@ -38,3 +38,18 @@ def test_negatives_equal_brute_force(spark, monkeypatch, per_block):
         found = hard_negatives.mine_negatives(table.unionByName(table.limit(30)), F.col("vec_id") % every == 0, positives, negatives, percent)
         assert sorted(map(tuple, found.collect())) == sorted(_mine(rows, every, positives, negatives, percent))
     assert hard_negatives.mine_negatives(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_index_keeps_what_can_reach_the_threshold_and_drops_most_of_the_rest():
+    random = np.random.default_rng(5)
+    # Made-up vectors with most of their length in the last components; one row has none at all.
+    rows, anchors = (np.rint(random.normal(size=(n, 20)) * np.linspace(1, 60, 20)) for n in (500, 3))
+    rows[7] = 0
+    norms = hard_negatives.leading_norms(rows)
+    for part in (0.7, 0.4, 0.0):
+        floor = part * norms[:, -1].max()
+        least = floor * np.linalg.norm(anchors, axis=1) if part else np.full(3, -np.inf)
+        found = hard_negatives.BandIndex(rows, norms, floor).search(anchors, least)
+        reaching = np.flatnonzero((rows @ anchors.T >= least).any(axis=1))
+        assert len(set(found)) == len(found) and set(reaching) <= set(found)
+        assert len(found) <= len(reaching) + 100

Hard negatives: the index search carries on only with rows that may still count

Symptom: op12_hard_negatives spent most of its CPU time in Python, in the search of the band lists.
Evidence: A profile of one block showed 84 % of the time in BandIndex.search. For every band it gathered norms and tested the bounds of all rows left, also of those whose scores no longer changed.
Fix: A row is tested only in bands whose list holds it, and leaves the partial scores when it is done or cannot reach the threshold. Lists are bitmaps. The rows found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 174 -> 150 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6712 -> 933 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 315 -> 52 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 180 -> 169 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -42,22 +42,24 @@ class BandIndex:
 
     def __init__(self, vectors: np.ndarray, norms: np.ndarray, least: float):
         self.vectors, self.norms = vectors, norms
-        self.omitted = (norms[:, 1:] < least).sum(axis=1)
-        self.lists = [np.flatnonzero(self.omitted <= band) for band in range(norms.shape[1] - 1)]
+        self.lists = norms[:, 1:].T >= least  # a bitmap of rows for each band
 
     def search(self, anchors: np.ndarray, least: np.ndarray) -> np.ndarray:
         """The rows that may reach the ``least`` score of some anchor."""
-        reach, partial = leading_norms(anchors), np.zeros((len(self.vectors), len(anchors)))
-        alive = self.omitted < len(self.lists)
+        reach, least = leading_norms(anchors), least * (1 - 1e-9) - 1e-6  # norms are rounded
+        rows, found = np.flatnonzero(self.lists[-1]), []
+        partial = np.zeros((len(rows), len(anchors)))
         for band in range(len(self.lists) - 1, -1, -1):
-            rows, part = self.lists[band], slice(band * BAND, (band + 1) * BAND)
-            rows = rows[alive[rows]]
-            partial[rows] += self.vectors[rows, part] @ anchors[:, part].T
-            rows = np.flatnonzero(alive)
-            missing = np.maximum(self.omitted[rows], band)
-            bound = partial[rows] + self.norms[rows, missing][:, None] * reach[:, missing].T
-            alive[rows] = (bound * (1 + 1e-9) + 1e-6 >= least).any(axis=1)  # norms are rounded
-        return np.flatnonzero(alive)
+            part = slice(band * BAND, (band + 1) * BAND)
+            partial += self.vectors[rows, part] @ anchors[:, part].T
+            bound = np.multiply.outer(self.norms[rows, band], reach[:, band])
+            bound += partial
+            possible = (bound >= least).any(axis=1)
+            # Rows that no further list holds are done; only the others need their partial scores.
+            listed = self.lists[band - 1, rows] if band else np.zeros(len(rows), bool)
+            found.append(rows[possible & ~listed])
+            rows, partial = rows[possible & listed], partial[possible & listed]
+        return np.concatenate(found)
 
 
 class Block:
