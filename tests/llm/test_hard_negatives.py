@@ -53,3 +53,14 @@ def test_index_keeps_what_can_reach_the_threshold_and_drops_most_of_the_rest():
         reaching = np.flatnonzero((rows @ anchors.T >= least).any(axis=1))
         assert len(set(found)) == len(found) and set(reaching) <= set(found)
         assert len(found) <= len(reaching) + 100
+
+
+def test_positives_are_searched_among_rows_of_the_same_label(spark):
+    rows = spark.createDataFrame([(i, i % 4, [i, 1], 0) for i in range(40)], "id long, label long, vector array<long>, block int")
+    anchors = rows.filter("id < 8").drop("block").withColumn("positives", F.lit(None).cast(hard_negatives.POSITIVE))
+
+    def pick(anchor, rows, scores, block, least):
+        return [(anchor.id, None, None, int(i), 0) for i in block.ids]
+
+    met = hard_negatives.search_blocks(rows, anchors, 1, pick, same_label=True).select("anchor_id", "id").collect()
+    assert sorted(map(tuple, met)) == [(a, i) for a in range(8) for i in range(a % 4, 40, 4)]

Hard negatives: positives are searched only among rows of the anchor's label

Symptom: op12_hard_negatives compared each anchor with rows of all labels to find its positives, which have the anchor's own label.
Evidence: The stage that searches positives took 7 s of task time over 52,821 rows. Wherever few rows share a label, all five thresholds were tried, the last one over the whole block.
Fix: In that search each label of a block is a block of its own. It holds fewer rows at a time, and a common label is still split by block.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 174 -> 150 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6712 -> 933 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 315 -> 52 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 180 -> 169 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -132,13 +132,17 @@ def pick_negatives(k: int, least_percent: int) -> Callable[..., list[tuple] | No
     return pick
 
 
-def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callable[..., list[tuple] | None]) -> DataFrame:
-    """What ``pick`` finds in each block. A task holds one block at a time, and the anchors stream past it."""
+def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callable[..., list[tuple] | None], same_label: bool = False) -> DataFrame:
+    """What ``pick`` finds in each block. A task holds one block at a time, and the anchors stream past it.
+
+    With ``same_label`` an anchor meets only the rows of its own label: each label of a block is a block of its own.
+    """
+    keys = ["block", "label"] if same_label else ["block"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, held, block = None, [], None
         for batch in batches:
-            for (at, probing), part in batch.groupby(["block", "probing"], sort=True):
+            for (*at, probing), part in batch.groupby([*keys, "probing"], sort=True):
                 if at != number:
                     number, held, block = at, [], None
                 if not probing:
@@ -151,7 +155,7 @@ def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callab
 
     probes = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("probing", F.lit(True))
     searched = rows.withColumn("positives", F.lit(None).cast(POSITIVE)).withColumn("probing", F.lit(False))
-    return searched.unionByName(probes).repartition("block").sortWithinPartitions("block", "probing").mapInPandas(search, FOUND)
+    return searched.unionByName(probes).repartition(*keys).sortWithinPartitions(*keys, "probing").mapInPandas(search, FOUND)
 
 
 def ranked(found: DataFrame, k: int, *keys: str) -> DataFrame:
@@ -185,7 +189,7 @@ def mine_negatives(rows: DataFrame, is_anchor: Column, positives: int = POSITIVE
     every = stored.select("id", "label", padded.alias("vector"), "is_anchor", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
     searched, anchors = every.drop("is_anchor"), every.filter("is_anchor").drop("is_anchor", "block")
 
-    near = search_blocks(searched, anchors.withColumn("positives", F.lit(None).cast(POSITIVE)), blocks, pick_positives(positives))
+    near = search_blocks(searched, anchors.withColumn("positives", F.lit(None).cast(POSITIVE)), blocks, pick_positives(positives), same_label=True)
     listed = ranked(near, positives, "anchor_id").groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     listed.write.parquet(f"{path}/positives")
     below = search_blocks(searched, anchors.join(spark.read.parquet(f"{path}/positives"), "id"), blocks, pick_negatives(negatives, least_percent))
