@@ -29,6 +29,14 @@ def test_conversion_by_dimension_writes_csv(spark, tables_dir, tmp_path):
         assert back.count() == n and back.columns == report.columns
 
 
+def test_conversion_by_dimension_is_computed_once(spark, tables_dir, tmp_path):
+    for min_users in (1, 10**9):
+        path = tmp_path / f"report-{min_users}"
+        report = engagement.run_conversion_by_dimension(spark, tables_dir, min_users=min_users, csv_path=str(path))
+        assert not [f for f in report.inputFiles() if tables_dir in f]
+        assert path.exists() == (report.count() > 0)
+
+
 def test_cohort_of_user_without_start_is_first_course_event(spark):
     # Made-up course events: u1 completes before starting (cohort by first start), u2 never starts.
     rows = [("u1", "course_lesson_completed", "2025-03-03 10:00:00", '{"course_id": 1, "lesson_id": 2, "time_spent_sec": 30}'),

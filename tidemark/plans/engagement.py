Conversion by session field: the report is computed once

Symptom: conversion_by_dimension shuffled more bytes than it read.
Evidence: The plan had 20 exchanges over 0.10 GB of input, because the export's row count, the export itself and the returned table each computed the whole report.
Fix: The finished report, one row per value of the field, is stored. The export and the returned table read it from there.
Effect: at 1 GB of input CPU 270 -> 184 s, shuffle 1.31 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 693 -> 364 s, shuffle 8.29 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 0.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 379 -> 379 MB; with hot keys, at 1 GB of input CPU 245 -> 194 s, shuffle 1.29 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -264,13 +264,16 @@ def run_step_funnel(spark, root: str, start: str | None = None, end: str | None
 
 def run_conversion_by_dimension(spark, root: str, group_by: str = "origin", start: str | None = None,
                                 end: str | None = None, min_users: int = 10, csv_path: str | None = None) -> DataFrame:
-    """The report, also exported as CSV with a header (nothing is written for an empty report)."""
+    """The report, also exported as CSV with a header (nothing is written for an empty report).
+
+    It is stored first, as the export reads it more than once.
+    """
     from tidemark.plans.events import export_csv
     from tidemark.session import run_dir
 
     t = Tables(spark, root)
-    report = conversion_by_dimension(t.funnel_sessions, t.app_events, t.charges, t.funnel_subscriptions,
-                                     group_by, start, end, min_users)
+    report = write_mart(conversion_by_dimension(t.funnel_sessions, t.app_events, t.charges, t.funnel_subscriptions,
+                                                group_by, start, end, min_users), "conversion_report")
     export_csv(report.orderBy(F.col("total_users").desc(), "funnel_dimension"),
                csv_path or run_dir(spark, "conversion_by_dimension"))
     return report
