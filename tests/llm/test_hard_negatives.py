@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,26 @@ def test_positives_are_searched_among_rows_of_the_same_label(spark):
 
     met = hard_negatives.search_blocks(rows, anchors, 1, pick, same_label=True).select("anchor_id", "id").collect()
     assert sorted(map(tuple, met)) == [(a, i) for a in range(8) for i in range(a % 4, 40, 4)]
+
+
+def test_negatives_are_not_searched_above_or_below_their_windows():
+    random = np.random.default_rng(8)
+    # Made-up vectors; the positives score far below the first thresholds, at zero, and below zero.
+    rows = pd.DataFrame({"id": range(300), "label": 1, "vector": [*np.rint(random.normal(size=(300, 16)) * 50)]})
+    positives = [[{"id": 900, "score": s} for s in scores] for scores in ((9_000, 4_000), (0,), (3_000, -500))]
+    anchors = pd.DataFrame({"id": [900, 901, 902], "label": 2, "vector": [*np.rint(random.normal(size=(3, 16)) * 50)], "positives": positives})
+    block, tried = hard_negatives.Block(rows), []
+    pick = hard_negatives.pick_negatives(5, 80)
+
+    def watched(anchor, at, scores, block, least):
+        tried.append(anchor.id)
+        return pick(anchor, at, scores, block, least)
+
+    found, expected = block.search(anchors, watched, hard_negatives.below_positives(80)), set()
+    for a in anchors.itertuples():
+        scored = sorted((-int(v @ a.vector), i) for i, v in zip(rows["id"], rows["vector"]))
+        for p in a.positives:
+            inside = [(i, -s) for s, i in scored if 80 * p["score"] <= -100 * s <= 100 * p["score"]][:5]
+            expected |= {(a.id, p["id"], p["score"], i, s) for i, s in inside}
+    assert set(found) == expected and len(found) == len(expected)
+    assert sorted(tried) == [900, 901, 902]

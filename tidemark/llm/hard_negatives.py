Hard negatives: thresholds start where an anchor's windows lie

Symptom: op12_hard_negatives searched each block up to four times before an anchor's negatives were complete.
Evidence: Thresholds start at 70 % of the highest possible score. In a profile nearly all anchors found too little at the first two, as their positives score lower, and some went on to thresholds far below their windows.
Fix: An anchor is left out while a threshold is above its lowest positive, and scores below all of its windows are not searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 174 -> 150 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6712 -> 933 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 315 -> 52 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 180 -> 169 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -71,27 +71,33 @@ class Block:
         self.norms = leading_norms(self.vectors)
         self.longest, self.indexes = self.norms[:, -1].max(), {}
 
-    def search(self, anchors: pd.DataFrame, pick: Callable[..., list[tuple] | None]) -> list[tuple]:
-        """What ``pick`` finds for each anchor at the first threshold at which it has enough."""
+    def search(self, anchors: pd.DataFrame, pick: Callable[..., list[tuple] | None], span: Callable[..., tuple[float, float]]) -> list[tuple]:
+        """What ``pick`` finds for each anchor at the first threshold at which it has enough.
+
+        ``span`` gives the lowest score that counts for an anchor, and the highest threshold at which it can have enough.
+        """
         found, vectors = [], np.stack(anchors["vector"]).astype(float)
         norms, anchors, waiting = np.sqrt((vectors ** 2).sum(axis=1)), list(anchors.itertuples(index=False)), np.arange(len(anchors))
+        lowest, highest = np.array([span(anchor) for anchor in anchors], float).T
         for level in LEVELS:
+            # At least half a point, as an anchor without length scores nothing anywhere.
+            least = np.maximum(np.maximum(level * self.longest * norms, 0.5) if level else -np.inf, lowest)
+            ready = waiting[least[waiting] <= highest[waiting]] if level else waiting
+            if not len(ready):
+                continue
             if level not in self.indexes:
                 self.indexes[level] = BandIndex(self.vectors, self.norms, level * self.longest)
-            # At least half a point, as an anchor without length scores nothing anywhere.
-            least = np.maximum(level * self.longest * norms[waiting], 0.5) if level else np.full(len(waiting), -np.inf)
-            rows = self.indexes[level].search(vectors[waiting], least)
-            scores = np.rint(self.vectors[rows] @ vectors[waiting].T).astype(np.int64)
-            still = []
-            for i, anchor in enumerate(waiting):
-                reached = scores[:, i] >= least[i]
-                picked = pick(anchors[anchor], rows[reached], scores[reached, i], self, least[i])
-                if picked is None:
-                    still.append(anchor)
-                else:
+            rows = self.indexes[level].search(vectors[ready], least[ready])
+            scores = np.rint(self.vectors[rows] @ vectors[ready].T).astype(np.int64)
+            done = []
+            for i, anchor in enumerate(ready):
+                reached = scores[:, i] >= least[anchor]
+                picked = pick(anchors[anchor], rows[reached], scores[reached, i], self, least[anchor])
+                if picked is not None:
                     found += picked
-            waiting = np.array(still, int)
-            if not still:
+                    done.append(anchor)
+            waiting = np.setdiff1d(waiting, done)
+            if not len(waiting):
                 break
         return found
 
@@ -132,7 +138,22 @@ def pick_negatives(k: int, least_percent: int) -> Callable[..., list[tuple] | No
     return pick
 
 
-def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callable[..., list[tuple] | None], same_label: bool = False) -> DataFrame:
+def any_score(anchor) -> tuple[float, float]:
+    return -np.inf, np.inf
+
+
+def below_positives(least_percent: int) -> Callable[..., tuple[float, float]]:
+    """The window of an anchor's lowest positive reaches lowest, and stays empty at thresholds above that positive."""
+
+    def span(anchor):
+        score = min(positive["score"] for positive in anchor.positives)
+        return least_percent * score // 100, score
+
+    return span
+
+
+def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callable[..., list[tuple] | None],
+                  span: Callable[..., tuple[float, float]] = any_score, same_label: bool = False) -> DataFrame:
     """What ``pick`` finds in each block. A task holds one block at a time, and the anchors stream past it.
 
     With ``same_label`` an anchor meets only the rows of its own label: each label of a block is a block of its own.
@@ -150,7 +171,7 @@ def search_blocks(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Callab
                 elif held or block:
                     block, held = block or Block(pd.concat(held)), []
                     for start in range(0, len(part), ANCHORS_AT_ONCE):
-                        found = block.search(part.iloc[start:start + ANCHORS_AT_ONCE], pick)
+                        found = block.search(part.iloc[start:start + ANCHORS_AT_ONCE], pick, span)
                         yield pd.DataFrame(found, columns=["anchor_id", "positive_id", "positive_score", "id", "score"]).astype("Int64")
 
     probes = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("probing", F.lit(True))
@@ -192,6 +213,7 @@ def mine_negatives(rows: DataFrame, is_anchor: Column, positives: int = POSITIVE
     near = search_blocks(searched, anchors.withColumn("positives", F.lit(None).cast(POSITIVE)), blocks, pick_positives(positives), same_label=True)
     listed = ranked(near, positives, "anchor_id").groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     listed.write.parquet(f"{path}/positives")
-    below = search_blocks(searched, anchors.join(spark.read.parquet(f"{path}/positives"), "id"), blocks, pick_negatives(negatives, least_percent))
+    below = search_blocks(searched, anchors.join(spark.read.parquet(f"{path}/positives"), "id"), blocks, pick_negatives(negatives, least_percent),
+                          below_positives(least_percent))
     return ranked(below, negatives, "anchor_id", "positive_id").select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
